@@ -1,15 +1,9 @@
-"""Keyed count series at three resolutions: hour cells, months and the year.
+"""Keyed count series at two resolutions (hourly counts and monthly totals).
 
-Everything is built bottom-up so that no single task ever sorts or collects
-more than one hour of one page at the first level:
-
-1. ``hour_cells`` groups accepted lines by ``(project, page, month, ts)``.  The
-   grouping spreads even the hottest page over its ~8,760 hourly files, folds
-   redelivered copies away (a set of ``(file_name, line_no, hits)``) and runs
-   map-side partial aggregation before the shuffle.
-2. ``month_series`` orders a page's cells of one month by time and
-   concatenates their (already sorted) hits.
-3. ``year_series`` concatenates a page's twelve month series by month.
+Inputs are accepted observations, one row per distinct dump line.  Totals and
+counts are plain hash aggregates, so they partially aggregate on the map side
+and a hot page never lands in one task as raw lines.  Only the series
+themselves (whose rows by definition hold every hit of a page) collect lists.
 
 Series are sparse: a missing hour or month adds no element, never a zero.
 """
@@ -22,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import KEY
+from ..sources.dumps import ACCEPTED_LINES_SQL
 
 MONTHS = 12
 
@@ -30,31 +25,13 @@ def _sum_longs(arr: Column) -> Column:
     return F.aggregate(arr, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
 
 
-def hour_cells(observations: DataFrame) -> DataFrame:
-    """One row per page and file hour: sorted hits, line count and hit total.
-
-    ``observations`` may hold copies of a line (same ``file_name, line_no``);
-    each line counts once.
-    """
-    cells = observations.groupBy(*KEY, "month", "ts").agg(
-        F.collect_set(F.struct("file_name", "line_no", "hits")).alias("cell")
-    )
-    hits = F.array_sort(F.transform("cell", lambda x: x["hits"]))
-    return cells.select(
-        *KEY, "month", "ts",
-        hits.alias("hits"),
-        F.size("cell").cast("bigint").alias("lines"),
-        _sum_longs(F.transform("cell", lambda x: x["hits"])).alias("total"),
-    )
-
-
-def month_series(cells: DataFrame) -> DataFrame:
+def month_series(observations: DataFrame) -> DataFrame:
     """``(project, page, month, counts)``: a month's hits ordered by time, then hits."""
-    grouped = cells.groupBy(*KEY, "month").agg(
+    grouped = observations.groupBy(*KEY, "month").agg(
         F.array_sort(F.collect_list(F.struct("ts", "hits"))).alias("c")
     )
     return grouped.select(
-        *KEY, "month", F.flatten(F.transform("c", lambda x: x["hits"])).alias("counts")
+        *KEY, "month", F.transform("c", lambda x: x["hits"]).alias("counts")
     )
 
 
@@ -68,10 +45,10 @@ def year_series(months: DataFrame) -> DataFrame:
     )
 
 
-def month_totals_from_cells(cells: DataFrame) -> DataFrame:
+def month_totals(observations: DataFrame) -> DataFrame:
     """``(project, page, month, total, lines)`` with partial sums before the shuffle."""
-    return cells.groupBy(*KEY, "month").agg(
-        F.sum("total").alias("total"), F.sum("lines").alias("lines")
+    return observations.groupBy(*KEY, "month").agg(
+        F.sum("hits").alias("total"), F.count(F.lit(1)).alias("lines")
     )
 
 
@@ -96,19 +73,19 @@ def monthly_curves(totals: DataFrame) -> DataFrame:
     )
 
 
-def key_profile(cells: DataFrame) -> DataFrame:
+def key_profile(observations: DataFrame) -> DataFrame:
     """Per page: accepted lines, total hits and the twelve month totals.
 
     A single hash aggregate with fixed-width results (no collected lists), so it
     partially aggregates on the map side and never holds a page's lines.  A
     month without lines has a null total in ``m01..m12``.
     """
-    aggs = [F.sum("lines").alias("observations"), F.sum("total").alias("total")]
+    aggs = [F.count(F.lit(1)).alias("observations"), F.sum("hits").alias("total")]
     aggs += [
-        F.sum(F.when(F.col("month") == m, F.col("total"))).alias(f"m{m:02d}")
+        F.sum(F.when(F.col("month") == m, F.col("hits"))).alias(f"m{m:02d}")
         for m in range(1, MONTHS + 1)
     ]
-    return cells.groupBy(*KEY).agg(*aggs)
+    return observations.groupBy(*KEY).agg(*aggs)
 
 
 def profile_curve(profile: DataFrame) -> Column:
@@ -152,3 +129,93 @@ def join_resolutions(working: DataFrame, curves: DataFrame) -> DataFrame:
 def union_months(frames: list[DataFrame]) -> DataFrame:
     """Stack datasets by column name, keeping repeated keys."""
     return reduce(DataFrame.unionByName, frames)
+
+
+def sustained_pages(profile: DataFrame, length_over: int = 4500, total_over: int = 30,
+                    marker: str = ".mw") -> DataFrame:
+    """Pages with sustained attention all year, from the per-page profile.
+
+    ``(project, page, curve, observations, total)``: more than ``length_over``
+    accepted lines, a total above ``total_over``, a line in every month and a
+    project without ``marker``.  Needs one aggregate and no collected lists.
+    """
+    return profile.where(
+        (F.col("observations") > length_over)
+        & ~F.col("project").contains(marker)
+        & profile_complete(profile)
+        & (F.col("total") > total_over)
+    ).select(*KEY, profile_curve(profile).alias("curve"), "observations", "total")
+
+
+# DuckDB statements of the same results, built on the accepted lines.
+
+MONTH_SERIES_SQL = ACCEPTED_LINES_SQL + """
+SELECT project, page, month, list(hits ORDER BY ts, hits) AS counts
+FROM accepted GROUP BY project, page, month
+"""
+
+YEAR_SERIES_SQL = ACCEPTED_LINES_SQL + """
+SELECT project, page, list(hits ORDER BY month, ts, hits) AS counts
+FROM accepted GROUP BY project, page
+"""
+
+MONTH_TOTALS_SQL = ACCEPTED_LINES_SQL + """
+SELECT project, page, month, sum(hits)::BIGINT AS total, count(*) AS lines
+FROM accepted GROUP BY project, page, month
+"""
+
+_CURVES_CTE = """
+, totals AS (
+  SELECT project, page, month, sum(hits)::BIGINT AS total FROM accepted
+  GROUP BY project, page, month
+),
+curves AS (
+  SELECT project, page, list(month ORDER BY month) AS months,
+         list(total ORDER BY month) AS curve
+  FROM totals GROUP BY project, page
+),
+years AS (
+  SELECT project, page, list(hits ORDER BY month, ts, hits) AS counts
+  FROM accepted GROUP BY project, page
+)
+"""
+
+MONTHLY_CURVES_SQL = ACCEPTED_LINES_SQL + _CURVES_CTE + """
+SELECT project, page, months, curve FROM curves
+"""
+
+FILTER_DENSE_SQL = ACCEPTED_LINES_SQL + _CURVES_CTE + """
+SELECT project, page, counts FROM years WHERE len(counts) > 4500
+"""
+
+EXCLUDE_PROJECTS_SQL = ACCEPTED_LINES_SQL + _CURVES_CTE + """
+SELECT project, page, counts FROM years WHERE NOT contains(project, '.mw')
+"""
+
+FILTER_TOTAL_SQL = ACCEPTED_LINES_SQL + _CURVES_CTE + """
+SELECT project, page, months, curve FROM curves WHERE list_sum(curve) > 30
+"""
+
+FILTER_COMPLETE_SQL = ACCEPTED_LINES_SQL + _CURVES_CTE + """
+SELECT project, page, months, curve FROM curves WHERE len(curve) = 12
+"""
+
+WORKING_SET_SQL = ACCEPTED_LINES_SQL + _CURVES_CTE + """
+SELECT project, page, counts FROM years
+WHERE len(counts) > 4500 AND NOT contains(project, '.mw')
+"""
+
+RESAMPLING_SET_SQL = ACCEPTED_LINES_SQL + _CURVES_CTE + """
+SELECT y.project, y.page, y.counts, c.curve
+FROM years y JOIN curves c ON y.project = c.project AND y.page = c.page
+WHERE len(y.counts) > 4500 AND NOT contains(y.project, '.mw')
+  AND len(c.curve) = 12 AND list_sum(c.curve) > 30
+"""
+
+SUSTAINED_PAGES_SQL = ACCEPTED_LINES_SQL + _CURVES_CTE + """
+SELECT y.project, y.page, c.curve, len(y.counts)::BIGINT AS observations,
+       list_sum(c.curve)::BIGINT AS total
+FROM years y JOIN curves c ON y.project = c.project AND y.page = c.page
+WHERE len(y.counts) > 4500 AND NOT contains(y.project, '.mw')
+  AND len(c.curve) = 12 AND list_sum(c.curve) > 30
+"""

@@ -87,16 +87,21 @@ def parse_lines(selected: DataFrame) -> DataFrame:
 
 
 def accepted_observations(dump_lines: DataFrame, year: int = 2014) -> DataFrame:
-    """Accepted lines of the year, copies included (drop them with ``distinct_lines``
-    or let ``series.hour_cells`` fold them away during its aggregation)."""
-    return parse_lines(select_year_dumps(dump_lines, year))
+    """One observation per accepted distinct line of the year.
+
+    Lines are parsed before copies are removed, so the de-duplicating shuffle
+    carries only the narrow parsed row.  It is keyed by ``(file_name,
+    line_no)``, which spreads evenly however hot a page is, and its map-side
+    partial aggregation already folds copies that share a partition.
+    """
+    return distinct_lines(parse_lines(select_year_dumps(dump_lines, year))).select(
+        "file_name", "line_no", "project", "page", "hits", "month", "ts"
+    )
 
 
 def parse_observations(dump_lines: DataFrame, year: int = 2014) -> DataFrame:
     """One observation per accepted distinct line of the year."""
-    return distinct_lines(accepted_observations(dump_lines, year)).select(
-        "file_name", "line_no", "project", "page", "hits", "month", "ts"
-    )
+    return accepted_observations(dump_lines, year)
 
 
 def rejected_lines(dump_lines: DataFrame, year: int = 2014) -> DataFrame:
@@ -168,3 +173,81 @@ def scan_or_empty(dump_lines: DataFrame, year: int = 2014) -> DataFrame:
         if m not in present:
             log.warning("no page-count files for %d-%02d; the month yields no rows", year, m)
     return out
+
+
+# DuckDB statement of the accepted lines, as a WITH list that later statements
+# extend: ``selected`` (distinct lines of the year's page-count files with month
+# and name time) and ``accepted`` (one observation per accepted line).
+ACCEPTED_LINES_SQL = r"""
+WITH selected AS (
+  SELECT DISTINCT file_name, line_no, line,
+         CAST(substr(file_name, 11, 2) AS INTEGER) AS month,
+         try_strptime(regexp_extract(file_name, 'pagecounts-([0-9]{8}-[0-9]{6})', 1),
+                      '%Y%m%d-%H%M%S') AS ts
+  FROM dump_lines
+  WHERE regexp_full_match(file_name, '2014/2014-(0[1-9]|1[0-2])/pagecounts-2014[^/]*')
+),
+pieces AS (
+  SELECT *, string_split(line, ' ') AS f FROM selected WHERE line IS NOT NULL
+),
+accepted AS (
+  SELECT file_name, line_no, f[1] AS project, f[2] AS page,
+         TRY_CAST(f[3] AS BIGINT) AS hits, month, ts
+  FROM pieces
+  WHERE len(f) = 4 AND regexp_full_match(f[3], '[+-]?[0-9]+')
+    AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL
+)
+"""
+
+PARSE_OBSERVATIONS_SQL = ACCEPTED_LINES_SQL + """
+SELECT file_name, line_no, project, page, hits, month, ts FROM accepted
+"""
+
+SCAN_MONTHS_SQL = ACCEPTED_LINES_SQL + """
+SELECT file_name, line_no, line, month, ts FROM selected
+"""
+
+DROP_NULLS_SQL = """
+SELECT DISTINCT file_name, line_no, line FROM dump_lines WHERE line IS NOT NULL
+"""
+
+SPLIT_FIELDS_SQL = """
+SELECT DISTINCT file_name, line_no, string_split(line, ' ') AS fields
+FROM dump_lines WHERE line IS NOT NULL
+"""
+
+FILTER_FIELD_COUNT_SQL = """
+SELECT DISTINCT file_name, line_no, line
+FROM dump_lines WHERE line IS NOT NULL AND len(string_split(line, ' ')) = 4
+"""
+
+SCAN_DUMP_FILES_SQL = """
+SELECT DISTINCT file_name, line_no, line
+FROM dump_lines WHERE regexp_full_match(file_name, '2014/[^/]*/pagecounts-[^/]*')
+"""
+
+REJECT_REPORT_SQL = ACCEPTED_LINES_SQL + """
+, reasons AS (
+  SELECT file_name, line_no,
+         CASE WHEN line IS NULL THEN 'null_line'
+              WHEN len(string_split(line, ' ')) <> 4 THEN 'field_count'
+              WHEN NOT regexp_full_match(string_split(line, ' ')[3], '[+-]?[0-9]+')
+                   OR TRY_CAST(string_split(line, ' ')[3] AS BIGINT) IS NULL THEN 'bad_hits'
+         END AS reason
+  FROM selected
+)
+SELECT file_name, reason, count(*) AS lines FROM reasons
+WHERE reason IS NOT NULL GROUP BY file_name, reason
+"""
+
+SCAN_OR_EMPTY_SQL = """
+WITH months AS (SELECT range::INTEGER AS month FROM range(1, 13)),
+sel AS (
+  SELECT DISTINCT file_name, line_no, CAST(substr(file_name, 11, 2) AS INTEGER) AS month
+  FROM dump_lines
+  WHERE regexp_full_match(file_name, '2014/2014-(0[1-9]|1[0-2])/pagecounts-2014[^/]*')
+),
+per AS (SELECT month, count(DISTINCT file_name) AS files, count(*) AS lines FROM sel GROUP BY month)
+SELECT m.month, coalesce(files, 0)::BIGINT AS files, coalesce(lines, 0)::BIGINT AS lines
+FROM months m LEFT JOIN per USING (month)
+"""
