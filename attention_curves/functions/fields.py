@@ -42,5 +42,5 @@ def reject_reason(line: Column, n_fields: int = 4) -> Column:
 
 def decimal_or_null(text: Column) -> Column:
     """A decimal number such as ``5`` or ``5.0`` (white space around allowed) as double."""
-    t = F.trim(text, " \t\r\n")
+    t = F.trim(text, F.lit(" \t\r\n"))
     return F.when(t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), t.try_cast("double"))

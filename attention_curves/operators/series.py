@@ -219,3 +219,22 @@ FROM years y JOIN curves c ON y.project = c.project AND y.page = c.page
 WHERE len(y.counts) > 4500 AND NOT contains(y.project, '.mw')
   AND len(c.curve) = 12 AND list_sum(c.curve) > 30
 """
+
+# The resampling set as a WITH list ending in ``rs(project, page, counts, curve)``.
+RESAMPLING_CTE_SQL = ACCEPTED_LINES_SQL + _CURVES_CTE + """
+, rs AS (
+  SELECT y.project, y.page, y.counts, c.curve
+  FROM years y JOIN curves c ON y.project = c.project AND y.page = c.page
+  WHERE len(y.counts) > 4500 AND NOT contains(y.project, '.mw')
+    AND len(c.curve) = 12 AND list_sum(c.curve) > 30
+)
+"""
+
+CURVE_FEATURES_SQL = RESAMPLING_CTE_SQL + """
+SELECT project, page, CAST(curve AS DOUBLE[]) AS features FROM rs
+"""
+
+SAMPLE_CURVES_SQL = RESAMPLING_CTE_SQL + """
+SELECT project, page, curve FROM rs
+WHERE CAST('0x' || substr(md5('917 ' || project || ' ' || page), 1, 8) AS BIGINT) % 10000 < 1000
+"""

@@ -8,16 +8,21 @@ the session's shared checkpoint folder (see ``attention_curves.session``).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import KEY
-from ..operators import reports, sampling, series, viewer
+from ..functions import dtw
+from ..operators import clustering, reports, sampling, series, viewer
 from ..session import work_dir
-from ..sources import dumps, export_csv, storage
+from ..sources import curves_csv, dumps, export_csv, storage
 from ..sources.tables import read_table
 from .preparation import Preparation, resampling_set_inline
 
+log = logging.getLogger(__name__)
+
 LENGTH_OVER = 4500
 TOTAL_OVER = 30
 
@@ -315,3 +320,136 @@ def update_centroids(spark: SparkSession, folder: str) -> DataFrame:
 
 def trending_requests(spark: SparkSession, folder: str) -> DataFrame:
     return viewer.trending_requests(_requests(spark, folder))
+
+
+# -- distances and clustering -----------------------------------------------
+
+def _members(spark: SparkSession, folder: str) -> DataFrame:
+    return curves_csv.members(read_table(spark, folder, "curve_lines"))
+
+
+def _model(spark: SparkSession, folder: str) -> list[list[float]]:
+    return clustering.read_centroids(read_table(spark, folder, "model_centroids"))
+
+
+def read_curves_csv(spark: SparkSession, folder: str) -> DataFrame:
+    return curves_csv.read_curves(read_table(spark, folder, "curve_lines"))
+
+
+def seed_centroids(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    return clustering.seed_centroids(_members(spark, folder), k)
+
+
+def dtw_distance(spark: SparkSession, folder: str) -> DataFrame:
+    pairs = read_table(spark, folder, "series_pairs")
+    return pairs.select("pair_id", dtw.distance(F.col("left_series"), F.col("right_series"))
+                        .alias("distance"))
+
+
+def fast_dtw_distance(spark: SparkSession, folder: str, radius: int = 1) -> DataFrame:
+    pairs = read_table(spark, folder, "series_pairs")
+    return pairs.select(
+        "pair_id",
+        dtw.distance(F.col("left_series"), F.col("right_series"), "fast_dtw", radius)
+        .alias("distance"),
+        dtw.distance(F.col("left_series"), F.col("right_series")).alias("exact_distance"))
+
+
+def dtw_assign(spark: SparkSession, folder: str) -> DataFrame:
+    return clustering.assign(_members(spark, folder), _model(spark, folder), "dtw")
+
+
+def assignment_cost(spark: SparkSession, folder: str) -> DataFrame:
+    model = read_table(spark, folder, "model_centroids").select("cluster_id")
+    per = clustering.assign(_members(spark, folder), _model(spark, folder), "dtw") \
+        .groupBy("cluster_id").agg(F.count(F.lit(1)).alias("members"),
+                                   F.sum("distance").alias("cost"))
+    return model.join(per, "cluster_id", "left").select(
+        "cluster_id", F.coalesce("members", F.lit(0)).cast("bigint").alias("members"),
+        F.coalesce("cost", F.lit(0.0)).alias("cost"))
+
+
+def metric_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    model = _model(spark, folder)
+    labelled = _members(spark, folder).select(
+        dtw.nearest_euclidean(F.col("curve"), model)["cluster_id"].alias("euclid_cluster"),
+        dtw.nearest_centroid(F.col("curve"), model)["cluster_id"].alias("dtw_cluster"))
+    return labelled.groupBy("euclid_cluster", "dtw_cluster").agg(
+        F.count(F.lit(1)).alias("members"))
+
+
+def centroids_converged(spark: SparkSession, folder: str) -> DataFrame:
+    start = _model(spark, folder)
+    run = clustering.kmeans(_members(spark, folder), start, max_rounds=1, metric="dtw")
+    changed = sum(1 for a, b in zip(start, run.centroids) if a != b)
+    return spark.createDataFrame([(changed, changed == 0)], "changed int, converged boolean")
+
+
+def dtw_kmeans_from_model(spark: SparkSession, folder: str, rounds: int = 2) -> DataFrame:
+    run = clustering.kmeans(_members(spark, folder), _model(spark, folder), rounds, "dtw")
+    return run.frame(spark)
+
+
+def euclidean_kmeans_lloyd(spark: SparkSession, folder: str, max_rounds: int = 100) -> DataFrame:
+    run = clustering.kmeans(_members(spark, folder), _model(spark, folder), max_rounds,
+                            "euclidean")
+    return _run_report(spark, run)
+
+
+def _run_report(spark: SparkSession, run: clustering.KMeansRun) -> DataFrame:
+    return spark.createDataFrame(
+        [(k, c, run.rounds, run.converged) for k, c in enumerate(run.centroids)],
+        "cluster_id int, centroid array<double>, rounds int, converged boolean")
+
+
+def dtw_cluster_curves(spark: SparkSession, folder: str, k: int = 3,
+                       max_rounds: int = 100) -> DataFrame:
+    members = _members(spark, folder)
+    seeds = [list(r["centroid"]) for r in
+             clustering.seed_centroids(members, k).orderBy("cluster_id").collect()]
+    return _run_report(spark, clustering.kmeans(members, seeds, max_rounds, "dtw"))
+
+
+def fast_dtw_kmeans(spark: SparkSession, folder: str, k: int = 3, max_rounds: int = 100,
+                    radius: int = 1) -> DataFrame:
+    members = _members(spark, folder)
+    seeds = [list(r["centroid"]) for r in
+             clustering.seed_centroids(members, k).orderBy("cluster_id").collect()]
+    run = clustering.kmeans(members, seeds, max_rounds, "fast_dtw", radius)
+    return _run_report(spark, run)
+
+
+def kmeans_fit(spark: SparkSession, folder: str, k: int = 4, max_iter: int = 200) -> DataFrame:
+    curves = sustained_pages(spark, folder)
+    centres = clustering.fit_euclidean(curves, k, max_iter)
+    sizes = clustering.centre_sizes(clustering.assign(curves, centres, "euclidean"), centres)
+    return spark.createDataFrame(
+        [(i, c, sizes[i]) for i, c in enumerate(centres)],
+        "cluster_id int, center array<double>, members bigint")
+
+
+def kmeans_predict(spark: SparkSession, folder: str) -> DataFrame:
+    curves = sustained_pages(spark, folder).withColumn("curve", F.col("curve").cast("array<double>"))
+    return clustering.assign(curves, _model(spark, folder), "euclidean").select(
+        *KEY, "cluster_id", "distance")
+
+
+def kmeans_cost_by_k(spark: SparkSession, folder: str) -> DataFrame:
+    return clustering.cost_by_k(sustained_pages(spark, folder))
+
+
+def cluster_and_export(spark: SparkSession, folder: str, k: int = 4, max_iter: int = 200,
+                       fraction: float = 0.1, seed: int = 917) -> DataFrame:
+    """Fit on every resampling curve, label a keyed 10% sample and export it as CSV."""
+    curves = sustained_pages(spark, folder)
+    centres = clustering.fit_euclidean(curves, k, max_iter)
+    log.info("fitted centres: %s", centres)
+    sample = sampling.sample_curves(curves, fraction, seed)
+    labelled = clustering.assign(
+        sample.withColumn("curve", F.col("curve").cast("array<double>")), centres, "euclidean")
+    flat = labelled.join(sample.withColumnRenamed("curve", "totals"), KEY).select(
+        "cluster_id", F.col("project").alias("project_name"), F.col("page").alias("page_name"),
+        *[F.col("totals")[i].alias(f"v{i + 1}") for i in range(12)])
+    path = work_dir(spark, "export")
+    export_csv.write_labelled_csv(flat, path)
+    return export_csv.read_labelled_csv(spark, path)
