@@ -19,6 +19,7 @@ from ..operators import clustering, reports, sampling, series, viewer
 from ..session import work_dir
 from ..sources import curves_csv, dumps, export_csv, storage
 from ..sources.tables import read_table
+from . import incremental
 from .preparation import Preparation, resampling_set_inline
 
 log = logging.getLogger(__name__)
@@ -453,3 +454,69 @@ def cluster_and_export(spark: SparkSession, folder: str, k: int = 4, max_iter: i
     path = work_dir(spark, "export")
     export_csv.write_labelled_csv(flat, path)
     return export_csv.read_labelled_csv(spark, path)
+
+
+# -- stored tables -------------------------------------------------------------
+
+def ingest_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Month series and quarantined rejects stored per month; the month series read back."""
+    prep = Preparation(work_dir(spark, "ingest"))
+    prep.build_months(_dump_lines(spark, folder))
+    return prep.month_series(spark)
+
+
+def write_read_series(spark: SparkSession, folder: str,
+                      months: tuple[int, ...] = (4, 5, 6)) -> DataFrame:
+    """Store the month series partitioned by month, then reload only ``months``."""
+    path = work_dir(spark, "month_series")
+    storage.write_series_partitioned(series.month_series(_observations(spark, folder)), path)
+    return storage.read_month_series(spark, path, list(months))
+
+
+def compact_series(spark: SparkSession, folder: str, files: int = 200) -> DataFrame:
+    """Year series written in at most ``files`` files and read back."""
+    path = work_dir(spark, "year_series")
+    written = storage.compact(year_series(spark, folder), path, files)
+    if written > files:
+        raise RuntimeError(f"{written} files written, more than {files}")
+    return spark.read.parquet(path)
+
+
+def replace_month(spark: SparkSession, folder: str, month: int = 3) -> DataFrame:
+    """Store all month series, then re-ingest one month in place; the table read back."""
+    prep = Preparation(work_dir(spark, "replace"))
+    lines = _dump_lines(spark, folder)
+    prep.build_months(lines)
+    fresh = series.month_series(dumps.accepted_observations(lines).where(F.col("month") == month))
+    storage.replace_month(fresh, prep.path("month_series"), month)
+    return prep.month_series(spark)
+
+
+def upsert_month_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the deliveries month by month into a stored totals table, replaying one."""
+    table = incremental.MonthTotalsTable(spark, work_dir(spark, "month_totals"))
+    lines = _dump_lines(spark, folder)
+    incremental.backfill(table, lines)
+    periods = incremental.delivery_batches(lines)
+    if periods:
+        replayed = lines.where(F.date_trunc("month", "arrived_at") == F.lit(periods[0]))
+        if table.merge(replayed):
+            raise RuntimeError("re-merging a delivered batch changed the table")
+    return table.read()
+
+
+def resume_preparation(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Finish the preparation stored under ``root``, reusing every complete stage.
+
+    Complete stages and months are kept, partial writes (staging folders) are
+    ignored and redone, and a second run after success must write nothing.
+    """
+    lines = _dump_lines(spark, folder)
+    prep = Preparation(root, length_over=LENGTH_OVER, total_over=TOTAL_OVER)
+    result = prep.run(lines)
+    log.info("resumed preparation wrote %s", prep.written)
+    again = Preparation(root, length_over=LENGTH_OVER, total_over=TOTAL_OVER)
+    again.run(lines)
+    if again.written:
+        raise RuntimeError(f"a finished preparation was rewritten: {again.written}")
+    return result
