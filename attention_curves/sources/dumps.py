@@ -24,7 +24,8 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(LINE_ID)
 
 
-def select_year_dumps(dump_lines: DataFrame, year: int = 2014) -> DataFrame:
+def select_year_dumps(dump_lines: DataFrame, year: int = 2014,
+                      keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Lines of the year's page-count files, stamped with folder month and name time.
 
     The literal prefix ``YEAR/YEAR-`` is a plain ``startswith`` so that Parquet
@@ -39,6 +40,7 @@ def select_year_dumps(dump_lines: DataFrame, year: int = 2014) -> DataFrame:
             "file_name", "line_no", "line",
             paths.folder_month(f).alias("month"),
             paths.name_time(f).alias("ts"),
+            *keep,
         )
     )
 
