@@ -1,0 +1,79 @@
+"""Bulk ingest of XZ-compressed dump files.
+
+Spark's text reader has no XZ codec (it would return the compressed bytes as
+text), so files are routed by extension: ``.xz`` files are listed with the
+``binaryFile`` source (paths only; the content column is never read), spread
+over tasks, and each task streams its files through ``lzma`` and emits lines
+in Arrow batches of bounded size.  A file is never held whole in memory.
+Paths are opened with ``pyarrow.fs``, which reads local, HDFS and S3 paths.
+"""
+
+from __future__ import annotations
+
+import io
+import lzma
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+LINES_SCHEMA = "file_name string, line_no bigint, line string"
+_ARROW_SCHEMA = pa.schema([("file_name", pa.string()), ("line_no", pa.int64()),
+                           ("line", pa.string())])
+
+
+def _open(path: str):
+    from pyarrow import fs as pafs
+    if path.startswith("file:"):
+        return open(path[len("file:"):], "rb")
+    filesystem, inner = pafs.FileSystem.from_uri(path)
+    return filesystem.open_input_stream(inner)
+
+
+def _emit(paths: Iterator[pa.RecordBatch], root: str, batch_lines: int):
+    for batch in paths:
+        for path in batch.column("path").to_pylist():
+            name = path[len(root):].lstrip("/") if path.startswith(root) else path
+            names, numbers, lines = [], [], []
+            with _open(path) as raw, lzma.open(raw) as text:
+                for n, data in enumerate(io.BufferedReader(text), start=1):
+                    if data.endswith(b"\n"):
+                        data = data[:-1]
+                    names.append(name)
+                    numbers.append(n)
+                    lines.append(data.decode("utf-8", errors="replace"))
+                    if len(lines) >= batch_lines:
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(names), pa.array(numbers, pa.int64()), pa.array(lines)],
+                            schema=_ARROW_SCHEMA)
+                        names, numbers, lines = [], [], []
+            if lines:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(names), pa.array(numbers, pa.int64()), pa.array(lines)],
+                    schema=_ARROW_SCHEMA)
+
+
+def read_xz_lines(spark: SparkSession, root: str, pattern: str = "**/*.xz",
+                  batch_lines: int = 65_536, tasks: int | None = None) -> DataFrame:
+    """Lines of the ``.xz`` files under ``root`` matching ``pattern``.
+
+    ``file_name`` is the path relative to ``root``; ``line_no`` the 1-based
+    position of the line in its file.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", pattern.rsplit("/", 1)[-1]).load(root).select("path"))
+    files = files.where(F.col("path").endswith(".xz"))
+    files = files.repartition(tasks, "path") if tasks else files.repartition("path")
+    qualified = files.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = qualified.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = fs.makeQualified(qualified).toString().rstrip("/") + "/"
+
+    def run(it):
+        return _emit(it, prefix, batch_lines)
+
+    return files.mapInArrow(run, LINES_SCHEMA)
