@@ -42,8 +42,50 @@ def _dp(x: np.ndarray, y: np.ndarray, mask: np.ndarray | None = None) -> np.ndar
 
 
 def dtw_block(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Exact DTW of each row pair of ``x (B, n)`` and ``y (B, m)``."""
-    return _dp(x, y)[:, -1, -1]
+    """Exact DTW of each row pair of ``x (B, n)`` and ``y (B, m)``.
+
+    Keeps two rows of the cost matrix, so memory is ``O(B * m)``.
+    """
+    b, n = x.shape
+    m = y.shape[1]
+    prev = np.full((b, m + 1), np.inf)
+    prev[:, 0] = 0.0
+    for i in range(n):
+        cost = np.abs(x[:, i:i + 1] - y)
+        cur = np.full((b, m + 1), np.inf)
+        for j in range(1, m + 1):
+            cur[:, j] = cost[:, j - 1] + np.minimum(np.minimum(prev[:, j], cur[:, j - 1]),
+                                                    prev[:, j - 1])
+        prev = cur
+    return prev[:, m]
+
+
+def nearest_k(queries: np.ndarray, candidates: np.ndarray, keys: list, k: int,
+              exclude_self: list | None = None, chunk: int = 65_536) -> list:
+    """For each query row, the ``k`` candidates of least DTW (ties by key).
+
+    Returns ``(query index, candidate index, distance)`` tuples.  Pairs are
+    evaluated in chunks of about ``chunk`` so memory stays bounded.
+    """
+    out = []
+    nc = len(candidates)
+    per = max(1, chunk // max(nc, 1))
+    order = sorted(range(nc), key=lambda c: keys[c])
+    rank_of = np.empty(nc, dtype=np.int64)
+    rank_of[order] = np.arange(nc)
+    for start in range(0, len(queries), per):
+        q = queries[start:start + per]
+        d = dtw_block(np.repeat(q, nc, axis=0), np.tile(candidates, (len(q), 1)))
+        d = d.reshape(len(q), nc)
+        for r in range(len(q)):
+            row = d[r].copy()
+            if exclude_self is not None and exclude_self[start + r] is not None:
+                row[exclude_self[start + r]] = np.inf
+            idx = np.lexsort((rank_of, row))
+            for c in idx[:k]:
+                if np.isfinite(row[c]):
+                    out.append((start + r, int(c), float(row[c])))
+    return out
 
 
 def _path(d: np.ndarray) -> np.ndarray:

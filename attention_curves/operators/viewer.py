@@ -208,3 +208,110 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY requests DESC,
              AS rank FROM w)
 SELECT day, rank::INTEGER AS rank, project, page, requests FROM ranked WHERE rank <= 3
 """
+
+
+def first_curves(labelled: DataFrame) -> DataFrame:
+    """One curve per exported page: valid, complete rows, the first by file and line."""
+    ok = labelled.where(~F.col("corrupt"))
+    for v in VALUES:
+        ok = ok.where(F.col(v).isNotNull())
+    first = F.min_by(F.array(*[F.col(v).cast("double") for v in VALUES]),
+                     F.struct("file_name", "line_no"))
+    return ok.groupBy(*TITLE).agg(first.alias("curve"))
+
+
+def similar_pages(labelled: DataFrame, requests: DataFrame, k: int = 5,
+                  requested_block: int = 256, candidate_block: int = 4096) -> DataFrame:
+    """For each requested exported page, the ``k`` other pages nearest by DTW.
+
+    Exact and without a table of pairs: requested pages and candidates are
+    hashed into blocks, each (requested block, candidate block) pair is
+    cogrouped into one task that evaluates its distances vectorised and keeps
+    only its ``k`` best per requested page, and a final ranking merges those
+    (at most ``k`` per candidate block).
+    """
+    from ..functions import dtw_kernels
+
+    curves = first_curves(labelled)
+    keys = request_counts(requests).select(F.col("project").alias("project_name"),
+                                           F.col("page").alias("page_name"))
+    asked = curves.join(keys, TITLE, "left_semi")
+    n_asked, n_all = asked.count(), curves.count()
+    if n_asked == 0:
+        return labelled.sparkSession.createDataFrame(
+            [], "project_name string, page_name string, rank int, similar_project string, "
+                "similar_page string, distance double")
+    rb = -(-n_asked // requested_block)
+    cb = -(-n_all // candidate_block)
+    h = F.xxhash64(*TITLE)
+    left = asked.withColumn("rb", F.pmod(h, F.lit(rb))).withColumn(
+        "cb", F.explode(F.sequence(F.lit(0), F.lit(cb - 1))))
+    right = curves.select(F.col("project_name").alias("cand_project"),
+                          F.col("page_name").alias("cand_page"),
+                          F.col("curve").alias("cand_curve"),
+                          F.pmod(h, F.lit(cb)).alias("cb")).withColumn(
+        "rb", F.explode(F.sequence(F.lit(0), F.lit(rb - 1))))
+
+    def best(lp, rp):
+        import numpy as np
+        import pandas as pd
+        if lp.empty or rp.empty:
+            return pd.DataFrame(columns=["project_name", "page_name", "similar_project",
+                                         "similar_page", "distance"])
+        q = np.array([np.asarray(c, dtype=float) for c in lp["curve"]])
+        c = np.array([np.asarray(v, dtype=float) for v in rp["cand_curve"]])
+        ckeys = list(zip(rp["cand_project"], rp["cand_page"]))
+        pos = {key: i for i, key in enumerate(ckeys)}
+        own = [pos.get(key) for key in zip(lp["project_name"], lp["page_name"])]
+        hits = dtw_kernels.nearest_k(q, c, ckeys, k, own)
+        return pd.DataFrame({
+            "project_name": [lp["project_name"].iloc[i] for i, _, _ in hits],
+            "page_name": [lp["page_name"].iloc[i] for i, _, _ in hits],
+            "similar_project": [ckeys[j][0] for _, j, _ in hits],
+            "similar_page": [ckeys[j][1] for _, j, _ in hits],
+            "distance": [d for _, _, d in hits],
+        })
+
+    local = left.groupBy("rb", "cb").cogroup(right.groupBy("rb", "cb")).applyInPandas(
+        best, "project_name string, page_name string, similar_project string, "
+              "similar_page string, distance double")
+    w = Window.partitionBy(*TITLE).orderBy("distance", "similar_project", "similar_page")
+    return (local.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .select(*TITLE, F.col("rank").cast("int"), "similar_project", "similar_page",
+                    "distance"))
+
+
+def _similar_pages_sql() -> str:
+    from ..functions.dtw import dtw_sql
+    return LABELLED_ROWS_SQL.replace("WITH ", "WITH RECURSIVE ", 1) + """
+, curves AS (
+  SELECT project_name, page_name,
+         arg_min([""" + ", ".join(f"v{i}::DOUBLE" for i in range(1, 13)) + """],
+                 (file_name, line_no)) AS curve
+  FROM labelled
+  WHERE NOT corrupt AND """ + " AND ".join(f"v{i} IS NOT NULL" for i in range(1, 13)) + """
+  GROUP BY project_name, page_name
+),
+keyed AS (SELECT row_number() OVER (ORDER BY project_name, page_name) AS kid, * FROM curves),
+asked AS (
+  SELECT * FROM keyed k WHERE EXISTS (
+    SELECT 1 FROM lookup_requests r WHERE r.project = k.project_name AND r.page = k.page_name)
+),
+pairs AS (
+  SELECT a.kid * 1000000 + c.kid AS pid, a.curve AS x, c.curve AS y
+  FROM asked a, keyed c WHERE a.kid <> c.kid
+)
+""" + dtw_sql("pairs", "d") + """
+, ranked AS (
+  SELECT a.project_name, a.page_name, c.project_name AS similar_project,
+         c.page_name AS similar_page, d.distance,
+         row_number() OVER (PARTITION BY a.kid
+                            ORDER BY d.distance, c.project_name, c.page_name) AS rank
+  FROM d JOIN asked a ON a.kid = d.pid // 1000000 JOIN keyed c ON c.kid = d.pid % 1000000
+)
+SELECT project_name, page_name, rank::INTEGER AS rank, similar_project, similar_page, distance
+FROM ranked WHERE rank <= 5
+"""
+
+
+SIMILAR_PAGES_SQL = _similar_pages_sql()

@@ -520,3 +520,7 @@ def resume_preparation(spark: SparkSession, folder: str, root: str) -> DataFrame
     if again.written:
         raise RuntimeError(f"a finished preparation was rewritten: {again.written}")
     return result
+
+
+def similar_pages(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    return viewer.similar_pages(_labelled(spark, folder), _requests(spark, folder), k)
