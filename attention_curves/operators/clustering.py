@@ -151,11 +151,13 @@ def kmeans(members: DataFrame, start: list[list[float]], max_rounds: int = 100,
 
 
 def fit_euclidean(curves: DataFrame, k: int = 4, max_iter: int = 200, seed: int = 917,
-                  column: str = "curve") -> list[list[float]]:
+                  column: str = "curve", restarts: int = 3) -> list[list[float]]:
     """Fit k-means (MLlib, k-means|| initialisation) on raw curves; returns the centres.
 
-    The model is fitted on every row.  MLlib may return fewer than ``k``
-    centres when there are fewer distinct points.
+    The model is fitted on every row.  Lloyd iterations can settle in a local
+    optimum, so ``restarts`` fits with consecutive seeds are made and the one
+    of least cost is kept.  Fewer than ``k`` centres come back when there are
+    fewer distinct points.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -171,8 +173,13 @@ def fit_euclidean(curves: DataFrame, k: int = 4, max_iter: int = 200, seed: int
             first = curves.select(F.col(column).cast("array<double>")).first()[0]
             return [[float(v) for v in first]]
         k = min(k, distinct)
-        model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features").fit(feats)
-        return [[float(v) for v in c] for c in model.clusterCenters()]
+        best = None
+        for s in range(seed, seed + max(restarts, 1)):
+            model = KMeans(k=k, maxIter=max_iter, seed=s, featuresCol="features").fit(feats)
+            cost = model.summary.trainingCost
+            if best is None or cost < best[0]:
+                best = (cost, model)
+        return [[float(v) for v in c] for c in best[1].clusterCenters()]
     finally:
         feats.unpersist()
 

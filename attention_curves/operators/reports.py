@@ -531,3 +531,20 @@ UNION ALL SELECT 'sample', count(*) FILTER (WHERE rs AND
   CAST('0x' || substr(md5('917 ' || project || ' ' || page), 1, 8) AS BIGINT) % 10000 < 1000)
   FROM f
 """
+
+HEAVY_HITTER_PAGES_SQL = ACCEPTED_LINES_SQL + _TOTALS_CTE + """
+SELECT project, page, total / (SELECT sum(total) FROM t) AS share
+FROM t WHERE total >= 0.01 * (SELECT sum(total) FROM t)
+"""
+
+
+def _check_resolutions_sql() -> str:
+    from .series import RESAMPLING_CTE_SQL
+    return RESAMPLING_CTE_SQL + """
+SELECT project, page, list_sum(counts)::BIGINT AS fine_total, list_sum(curve)::BIGINT AS curve_total,
+       len(counts)::BIGINT AS fine_length
+FROM rs WHERE list_sum(counts) <> list_sum(curve) OR len(curve) <> 12 OR len(counts) <= 4500
+"""
+
+
+CHECK_RESOLUTIONS_SQL = _check_resolutions_sql()
