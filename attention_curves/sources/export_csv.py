@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.fields import int64_or_null
 
 VALUES = [f"v{i}" for i in range(1, 13)]
 HEADER_FIELDS = ["cluster_id", "project_name", "page_name", *VALUES]
@@ -20,6 +19,8 @@ HEADER = ",".join(HEADER_FIELDS)
 SCHEMA = ("cluster_id int, project_name string, page_name string, "
           + ", ".join(f"{v} bigint" for v in VALUES))
 
+_INT = r"^[+-]?[0-9]+$"
+
 # One CSV field after a separating comma: quoted (quotes doubled) or bare.
 _FIELD = r',("(?:[^"]|"")*"|[^,"]*)'
 
@@ -42,23 +43,23 @@ def parse_labelled(export_lines: DataFrame) -> DataFrame:
     Header lines are skipped.  A row is corrupt when it has other than 15
     fields (missing ones are null, extra ones dropped) or a non-empty id or
     value is not an integer.  Empty values are null, empty titles empty text.
+    The fields are unquoted and read as numbers by two array transforms, so
+    the plan stays small whatever the number of value columns.
     """
+    texts = F.transform(csv_fields(F.col("line")), unquote)
     rows = export_lines.where(F.col("line").isNotNull() & (F.col("line") != HEADER)).select(
-        "file_name", "line_no", csv_fields(F.col("line")).alias("f"))
-    texts = [unquote(F.get("f", i)) for i in range(len(HEADER_FIELDS))]
-
-    def number(t: Column, kind: str) -> Column:
-        return int64_or_null(t).cast(kind)
-
-    def bad(t: Column, kind: str) -> Column:
-        return (t.isNotNull() & (t != "") & number(t, kind).isNull())
-
-    cols = [number(texts[0], "int").alias("cluster_id"),
-            texts[1].alias("project_name"), texts[2].alias("page_name")]
-    cols += [number(texts[3 + i], "bigint").alias(v) for i, v in enumerate(VALUES)]
-    corrupt = (F.size("f") != len(HEADER_FIELDS)) | bad(texts[0], "int")
-    for i in range(12):
-        corrupt = corrupt | bad(texts[3 + i], "bigint")
+        "file_name", "line_no", texts.alias("t"))
+    numbers = F.transform("t", lambda x: F.when(x.rlike(_INT), x.try_cast("bigint")))
+    rows = rows.select("file_name", "line_no", "t", numbers.alias("n"))
+    numeric = F.concat(F.slice("t", 1, 1), F.slice("t", 4, 12))
+    numeric_n = F.concat(F.slice("n", 1, 1), F.slice("n", 4, 12))
+    bad = F.exists(F.arrays_zip(numeric.alias("t"), numeric_n.alias("n")),
+                   lambda z: (z["t"] != "") & z["n"].isNull())
+    corrupt = (F.size("t") != len(HEADER_FIELDS)) | bad | (
+        F.get("n", 0).isNotNull() & F.get("t", 0).try_cast("int").isNull())
+    cols = [F.when(F.get("n", 0).isNotNull(), F.get("t", 0).try_cast("int")).alias("cluster_id"),
+            F.get("t", 1).alias("project_name"), F.get("t", 2).alias("page_name")]
+    cols += [F.get("n", 3 + i).alias(v) for i, v in enumerate(VALUES)]
     return rows.select("file_name", "line_no", *cols, corrupt.alias("corrupt"))
 
 
