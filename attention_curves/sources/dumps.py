@@ -20,8 +20,14 @@ LINE_ID = ["file_name", "line_no"]
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``(file_name, line_no)``; copies of a redelivered file count once."""
-    return lines.dropDuplicates(LINE_ID)
+    """One row per ``(file_name, line_no)``; copies of a redelivered file count once.
+
+    Copies are equal in every column and every column here is derived from
+    the row alone, so a plain ``distinct`` is the same as de-duplicating by
+    line id.  It plans as a hash aggregate on the row (with map-side partial
+    de-duplication) instead of two sorts of every line.
+    """
+    return lines.distinct()
 
 
 def select_year_dumps(dump_lines: DataFrame, year: int = 2014,
