@@ -112,8 +112,12 @@ def squared_euclidean(curve: Column, centre: list[float]) -> Column:
 def nearest_euclidean(curve: Column, centroids: list[list[float]]) -> Column:
     """``struct(cluster_id, distance)`` by squared Euclidean distance, ties to the lowest id.
 
-    A plain JVM expression, code-generated with the rest of the stage.
+    A plain JVM expression, code-generated with the rest of the stage.  With
+    no centroids at all, both fields are null.
     """
+    if not centroids:
+        return F.struct(F.lit(None).cast("int").alias("cluster_id"),
+                        F.lit(None).cast("double").alias("distance"))
     cands = [F.struct(squared_euclidean(curve, c).alias("distance"),
                       F.lit(k).alias("cluster_id")) for k, c in enumerate(centroids)]
     best = F.array_min(F.array(*cands))
