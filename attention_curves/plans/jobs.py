@@ -90,10 +90,12 @@ def month_series(spark: SparkSession, folder: str, months: list[int] | None = No
 
 
 def union_months(spark: SparkSession, folder: str) -> DataFrame:
-    """The twelve month series built month by month and stacked."""
-    obs = _observations(spark, folder)
+    """The twelve stored month series, each read from its own partition, stacked."""
+    prep = Preparation(work_dir(spark, "months"))
+    prep.build_months(_dump_lines(spark, folder))
+    path = prep.path("month_series")
     return series.union_months(
-        [series.month_series(obs.where(F.col("month") == m)) for m in range(1, 13)])
+        [storage.read_month_series(spark, path, [m]) for m in range(1, 13)])
 
 
 def year_series(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from attention_curves.sources import dumps
 FILE = "2014/2014-01/pagecounts-20140101-010000"
 ARRIVED = datetime(2014, 1, 1, 2, 0)
 
-# (line, expected hits or reject reason)
+# Made-up dump lines for the test: (line, expected hits or reject reason).
 LINES = [
     ("en Alpha 3 900", 3),
     ("en alpha 2 10", 2),
