@@ -2,15 +2,16 @@
 
 A position's rank at some length names the string of that length which starts
 there; the rank at a greater length is the pair of two ranks at an offset.  As in
-prefix doubling for suffix arrays, Spark sorts the pairs, positions whose string
+prefix doubling for suffix arrays, the pairs are sorted, positions whose string
 is unique drop out, and the rest are ranked again at the next length, until that
 length is the threshold.
 
-Sorting every byte's position would move many times the input.  The first rounds
-therefore rank one position for each group of neighbouring windows: the window's
-least 16-byte string by a fixed hash, which depends on the window's text alone,
-so that equal windows always meet.  Ranks are 64-bit hashes and are compared in
-pairs; a pair of unlike strings would have to agree in 128 bits to be confused.
+Sorting every byte's position would move many times the input.  The first round
+therefore ranks one position for each group of neighbouring windows: the window's
+least 12-byte string by a fixed hash, which depends on the window's text alone,
+so that equal windows always meet.  Spark deals the positions out by their first
+rank, and each task sorts its share.  Ranks are hashes; strings count as equal if
+two ranks agree that have over 80 bits together.
 """
 
 from __future__ import annotations
@@ -24,9 +25,11 @@ from pyspark.sql import DataFrame, functions as F
 from attention_curves.llm.batches import map_batches, utf8_of
 from attention_curves.session import cut_lineage
 
-CORE = 16
+CORE = 12
 PIECE = 1 << 22  # bytes ranked at a time; a position in a piece takes 24 bits
-RANKED = "spread bigint, core bigint, whole bigint, doc_id bigint, start int, stop int, settled boolean"
+SHARE = 24 << 20  # bytes of text whose positions a task sorts
+#: Stored bytes of each field of a position, in the order of the arrays that hold them.
+FIELDS = {"core": 4, "whole": 6, "before": 2, "after": 2, "offset": 1, "doc": 8, "start": 4, "length": 4}
 
 
 def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -63,10 +66,14 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
 def anchors(data: np.ndarray, ends: np.ndarray, threshold: int) -> tuple[np.ndarray, ...]:
     """Groups of neighbouring windows with the same anchor, over texts that lie end to end in ``data``.
 
-    Returns the rank of the anchor's own string, the rank of all text that the
-    group's windows cover, and the group's first and last window start.
+    Returns the rank of the anchor's own string and of all text that the group's
+    windows cover, ranks of the anchor with some text before and after it, the
+    anchor's offset from the first window start, and the first and last window
+    start.  A window reaches at least ``_side`` bytes beyond its anchor's string
+    before or after it, so windows can only be equal if that rank is.
     """
-    core, window = _ranks(data, [CORE, threshold])
+    side = _side(threshold)
+    core, around, window = _ranks(data, [CORE, CORE + side, threshold])
     places = np.arange(len(core), dtype=np.uint64)
     least = _least((core & ~np.uint64(0xFFFFFF)) | places, threshold - CORE + 1) & np.uint64(0xFFFFFF)
     begins = np.r_[0, ends[:-1]]
@@ -79,7 +86,13 @@ def anchors(data: np.ndarray, ends: np.ndarray, threshold: int) -> tuple[np.ndar
     new[begins[long]] = True
     first = np.flatnonzero(new & inside)
     last = np.flatnonzero(np.r_[new[1:] | ~inside[1:], True] & inside)
-    return core[least[first].astype(np.int64)], _mix(_mix(window[first], window[last]), (last - first).astype(np.uint64)), first, last
+    at = least[first].astype(np.int64)
+    return (core[at], _mix(_mix(window[first], window[last]), (last - first).astype(np.uint64)),
+            around[np.maximum(at - side, 0)], around[np.minimum(at, len(around) - 1)], at - first, first, last)
+
+
+def _side(threshold: int) -> int:
+    return (threshold - CORE) // 2
 
 
 def _pieces(texts: list[bytes], threshold: int):
@@ -103,27 +116,6 @@ def _laid_out(group) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(p for _, _, p in group), np.uint8), np.cumsum([len(p) for _, _, p in group])
 
 
-def _batch(core, whole, doc, start, stop) -> pa.RecordBatch:
-    """Rows to sort, with what the batch can settle by itself settled.
-
-    A row whose ranks also occur in a smaller document of the batch needs no
-    sorting any more: it travels under its own document's key, joined with its
-    neighbours.  So a passage that countless documents share sends one row per
-    batch to the task that ranks it.
-    """
-    order = np.lexsort((start, doc, whole, core))
-    core, whole, doc, start, stop = (x[order] for x in (core, whole, doc, start, stop))
-    heads = np.flatnonzero(np.r_[True, (core[1:] != core[:-1]) | (whole[1:] != whole[:-1])])
-    known = doc > np.repeat(doc[heads], np.diff(np.r_[heads, len(doc)]))
-    d, a, b = merged(doc[known], start[known], stop[known])
-    zero, left = np.zeros(len(d), np.int64), ~known
-    columns = [np.r_[core[left], d * np.int64(0x9E3779B97F4A7C15 - (1 << 64))], np.r_[core[left], zero], np.r_[whole[left], zero],
-               np.r_[doc[left], d], np.r_[start[left], a], np.r_[stop[left], b]]
-    kinds = [pa.int64()] * 4 + [pa.int32()] * 2
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)] + [pa.array(np.r_[~left[left], zero == 0])],
-                                      names=[f.split()[0] for f in RANKED.split(", ")])
-
-
 def merged(doc: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Byte ranges of each document with those that touch or overlap joined."""
     if not len(doc):
@@ -136,88 +128,146 @@ def merged(doc: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.nda
     return doc[new], start[new], reach[np.r_[new[1:], len(doc)] - 1]
 
 
-def _anchor_rows(docs: DataFrame, threshold: int) -> DataFrame:
+def _pack(columns: list[np.ndarray]) -> bytes:
+    """Positions as bytes: field by field, and each field's lowest bytes first, which compresses well."""
+    return b"".join(np.ascontiguousarray(c).view(np.uint8).reshape(-1, 8)[:, :size].T.tobytes() for c, size in zip(columns, FIELDS.values()))
+
+
+def _unpack(packed: list[bytes]) -> list[np.ndarray]:
+    planes = np.concatenate([np.frombuffer(p, np.uint8).reshape(sum(FIELDS.values()), -1) for p in packed], axis=1)
+    columns, at = [], 0
+    for size in FIELDS.values():
+        column = np.zeros((planes.shape[1], 8), np.uint8)
+        column[:, :size] = planes[at:at + size].T
+        columns.append(column.view(np.int64)[:, 0])
+        at += size
+    return columns
+
+
+def _heads(*keys: np.ndarray) -> np.ndarray:
+    """Where a new combination of sorted keys begins."""
+    return np.r_[True, np.any([k[1:] != k[:-1] for k in keys], axis=0)]
+
+
+def _deal(found: list[tuple], shares: int) -> pa.RecordBatch:
+    """Positions of a batch, dealt out by their first rank.
+
+    A position whose string also starts in a smaller document of the batch is
+    settled here and joined with its neighbours.  So a passage that countless
+    documents have sends one position per batch to the task that sorts it.
+    """
+    columns = [*map(np.concatenate, zip(*found))]
+    core, whole, *_, doc, start, length = columns
+    key = _mix(core, whole)
+    order = np.argsort(key)
+    heads = np.flatnonzero(_heads(key[order]))
+    least = np.empty_like(doc)
+    least[order] = np.repeat(np.minimum.reduceat(doc[order], heads), np.diff(np.r_[heads, len(doc)]))
+    known, share = doc > least, (core >> np.uint64(40)) % np.uint64(shares)
+    left = np.flatnonzero(~known)
+    left = left[np.argsort(share[left], kind="stable")]
+    edges = np.r_[np.flatnonzero(_heads(share[left])), len(left)]
+    packed = [_pack([c[left[a:b]] for c in columns]) for a, b in zip(edges, edges[1:])]
+    settled = merged(doc[known], start[known], start[known] + length[known])
+    return pa.RecordBatch.from_arrays([pa.array(share[left[edges[:-1]]].astype(np.int32)), pa.array(packed, pa.binary()),
+                                       pa.array([np.array(settled, np.int64).tobytes()] + [b""] * (len(packed) - 1), pa.binary())], names=["share", "packed", "settled"])
+
+
+def _anchor_positions(docs: DataFrame, threshold: int, shares: int) -> DataFrame:
     def run(batches):
         for batch in batches:
             ids, found = batch.column("doc_id").to_numpy(), []
             for group in _pieces(utf8_of(batch), threshold):
                 data, ends = _laid_out(group)
-                core, whole, first, last = anchors(data, ends, threshold)
+                *ranks, first, last = anchors(data, ends, threshold)
                 k = np.searchsorted(ends, first, side="right")
                 shift = np.array([at for _, at, _ in group]) - np.r_[0, ends[:-1]]
-                found.append((core.view(np.int64), whole.view(np.int64), ids[np.array([i for i, _, _ in group])[k]],
-                              first + shift[k], last + shift[k] + threshold))
+                found.append((*ranks, ids[np.array([i for i, _, _ in group])[k]], first + shift[k], last - first + threshold))
             if found:
-                yield _batch(*map(np.concatenate, zip(*found)))
-    return docs.select("doc_id", "text").mapInArrow(run, RANKED)
+                yield _deal(found, shares)
+    return docs.select("doc_id", "text").mapInArrow(run, "share int, packed binary, settled binary")
 
 
-def _window_rows(docs: DataFrame, threshold: int) -> DataFrame:
-    """Every single window of the byte ranges in ``starts`` and ``stops``, ranked by its two halves."""
+def _window_positions(docs: DataFrame, threshold: int, shares: int) -> DataFrame:
+    """Every single window inside the byte ranges in ``starts`` and ``stops``, ranked by its two halves."""
     half = threshold // 2
 
     def run(batches):
         for batch in batches:
             ids, found = batch.column("doc_id").to_numpy(), []
-            for doc, text, starts, stops in zip(ids, utf8_of(batch), batch.column("starts").to_pylist(), batch.column("stops").to_pylist()):
-                _, starts, stops = merged(np.zeros(len(starts), np.int64), np.array(starts), np.array(stops))
-                for a, b in zip(starts.tolist(), stops.tolist()):
-                    data = np.frombuffer(text, np.uint8, b - a, a)
-                    left, right = _ranks(data, [half, threshold - half])
-                    n = b - a - threshold + 1
-                    start = np.arange(a, a + n)
-                    found.append((left[:n].view(np.int64), right[half:half + n].view(np.int64), np.full(n, doc), start, start + threshold))
+            starts, stops = (batch.column(c) for c in ("starts", "stops"))
+            of = np.repeat(np.arange(len(ids)), starts.value_lengths().to_numpy())
+            ranges = merged(of, starts.flatten().to_numpy(), stops.flatten().to_numpy())
+            for group in _pieces(utf8_of(batch), threshold):
+                data, ends = _laid_out(group)
+                left, right = _ranks(data, [half, threshold - half])
+                for (k, shift, part), end in zip(group, ends.tolist()):
+                    begin, (a, b) = end - len(part), np.searchsorted(ranges[0], [k, k + 1])
+                    first = np.maximum(ranges[1][a:b] - shift, 0)
+                    n = np.maximum(np.minimum(ranges[2][a:b] - shift, len(part)) - threshold + 1 - first, 0)
+                    at = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
+                    none = np.zeros(len(at), np.int64)
+                    found.append((left[begin + at], right[begin + at + half], none, none, none, none + ids[k], at + shift, none + threshold))
             if found:
-                yield _batch(*map(np.concatenate, zip(*found)))
-    return docs.mapInArrow(run, RANKED)
+                yield _deal(found, shares)
+    return docs.mapInArrow(run, "share int, packed binary, settled binary")
 
 
-def _ranked(rows: DataFrame) -> DataFrame:
-    """Sort rank pairs and tell which byte ranges also occur in a smaller document: ``doc_id, start, stop, settled``.
+def _same(again: np.ndarray, *keys: np.ndarray) -> np.ndarray:
+    """Whether other strings share a position's keys; ``again`` marks positions that repeat an earlier one's string."""
+    order = np.lexsort(keys[::-1])
+    group = np.cumsum(_heads(*(k[order] for k in keys))) - 1
+    found = np.empty(len(order), bool)
+    found[order] = np.bincount(group, ~again[order])[group] > 1
+    return found
+
+
+def _ranked(positions: DataFrame, threshold: int, shares: int) -> DataFrame:
+    """Sort positions by their ranks; tell which byte ranges also occur in a smaller document: ``doc_id, start, stop, settled``.
 
-    Unique strings drop out.  Ranges that stay open (``settled`` false) share the
-    first rank with another string, so part of them may repeat.
+    Unique strings drop out.  Ranges that stay open (``settled`` false) have an
+    anchor and text before or after it in common with another string, so part of
+    them may repeat; they are cut down to the windows that hold such text.
     """
+    side = _side(threshold)
+
     def run(batches):
-        core = whole = least = None  # of the last row so far, with the smallest document that has its string
-        several, held = False, []  # whether its core begins several strings; if not yet, that string's open ranges
+        packed, ready = [], []
         for batch in batches:
-            columns = [batch.column(k).to_numpy(zero_copy_only=False) for k in ("core", "whole", "doc_id", "start", "stop", "settled")]
-            c, w, doc, _, _, known = columns
-            if not len(c):
-                continue
-            new_core = np.r_[least is None or c[0] != core or known[0], (c[1:] != c[:-1]) | (known[1:] != known[:-1])]
-            new_whole = new_core | np.r_[w[0] != whole, w[1:] != w[:-1]]
-            number, group = np.cumsum(new_whole), np.cumsum(new_core)
-            smallest = np.r_[doc[0] if least is None else least, doc[new_whole]][number]
-            settled = known | (doc > smallest)
-            # The first string of a core stays open only if the core begins another one too.
-            before = np.r_[-int(several), number[new_core]][group]
-            later = number > before
-            shared = np.zeros(group[-1] + 1, bool)
-            shared[group[later]] = True
-            rows = [x[settled | shared[group]] for x in (*columns[2:5], settled)]
-            if held and not new_core[0] and shared[0]:
-                rows = [np.concatenate(x) for x in zip(*held, rows)]
-            if new_core.any() or shared[0]:
-                held = []
-            if not shared[-1]:
-                mine = (group == group[-1]) & ~settled
-                held.append([x[mine] for x in (*columns[2:5], settled)])
-            core, whole, least, several = c[-1], w[-1], smallest[-1], bool(shared[-1])
-            yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(rows, (pa.int64(), pa.int32(), pa.int32(), pa.bool_()))],
-                                             names=["doc_id", "start", "stop", "settled"])
-
-    return (rows.repartition("spread").sortWithinPartitions("settled", "core", "whole", "doc_id")
-            .mapInArrow(run, "doc_id bigint, start int, stop int, settled boolean"))
-
-
-def repeated_ranges(docs: DataFrame, threshold: int = 50) -> DataFrame:
+            packed += batch.column("packed").to_pylist()
+            ready += [np.frombuffer(x, np.int64).reshape(3, -1) for x in batch.column("settled").to_pylist() if x]
+        if not packed:
+            return
+        columns = _unpack(packed)
+        packed.clear()
+        order = np.lexsort((columns[5], columns[1], columns[0]))
+        core, whole, before, after, offset, doc, start, length = (c[order] for c in columns)
+        new = _heads(core, whole)
+        settled = doc > doc[new][np.cumsum(new) - 1]
+        crowd = np.cumsum(_heads(core)) - 1
+        rest = np.flatnonzero(~settled & (np.bincount(crowd, new)[crowd] > 1))
+        again, anchor = ~new[rest], start[rest] + offset[rest]
+        # Windows that begin up to ``side`` bytes before the anchor hold the text after it, earlier ones the text before it.
+        first = np.where(_same(again, core[rest], before[rest]), start[rest], anchor - side + 1)
+        last = np.where(_same(again, core[rest], after[rest]), start[rest] + length[rest] - threshold, anchor - (threshold - CORE - side) - 1)
+        first, last = np.maximum(first, start[rest]), np.minimum(last, start[rest] + length[rest] - threshold)
+        open_ = first <= last
+        doc_, start_, stop_ = merged(doc[settled], start[settled], (start + length)[settled])
+        ranges = [np.array([doc_, start_, stop_]), *ready]
+        done = sum(r.shape[1] for r in ranges)
+        ranges = np.concatenate([*ranges, np.array([doc[rest], first, last + threshold])[:, open_]], axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(ranges[0]), pa.array(ranges[1], pa.int32()), pa.array(ranges[2], pa.int32()),
+                                          pa.array(np.arange(ranges.shape[1]) < done)], names=["doc_id", "start", "stop", "settled"])
+
+    return positions.repartitionById(shares, "share").mapInArrow(run, "doc_id bigint, start int, stop int, settled boolean")
+
+
+def repeated_ranges(texts: DataFrame, threshold: int = 50) -> DataFrame:
     """Byte ranges covered by strings of ``threshold`` bytes that also start in a smaller document: ``doc_id, start, stop``."""
-    texts = docs.filter("doc_id IS NOT NULL").select("doc_id", "text")
-    found = cut_lineage(_ranked(_anchor_rows(texts, threshold)))
+    shares = -(-(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARE) or 1
+    found = cut_lineage(_ranked(_anchor_positions(texts, threshold, shares), threshold, shares))
     still_open = found.filter("NOT settled").groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
-    again = _ranked(_window_rows(texts.join(still_open, "doc_id"), threshold))
+    again = _ranked(_window_positions(texts.join(still_open, "doc_id"), threshold, shares), threshold, shares)
     return found.union(again).filter("settled").select("doc_id", "start", "stop")
 
 
@@ -234,7 +284,8 @@ def remove_repeats(docs: DataFrame, threshold: int = 50, with_text: bool = True)
     Rows that repeat a ``doc_id`` have to repeat its text, and get the same
     result each.  Other columns are ignored.
     """
-    ranges = (repeated_ranges(docs, threshold).groupBy("doc_id")
+    texts, unknown = (docs.select("doc_id", "text").filter(f"doc_id IS {which}") for which in ("NOT NULL", "NULL"))
+    ranges = (repeated_ranges(texts, threshold).groupBy("doc_id")
               .agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")))
 
     def make():
@@ -248,7 +299,7 @@ def remove_repeats(docs: DataFrame, threshold: int = 50, with_text: bool = True)
             return batch.column("doc_id"), *(zip(*out) if out else [()] * (4 + with_text))
         return work
 
-    return map_batches(docs.select("doc_id", "text").join(ranges, "doc_id", "left"), make,
+    return map_batches(texts.join(ranges, "doc_id", "left").unionByName(unknown, allowMissingColumns=True), make,
                        "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string" + ", kept string" * with_text)
 
 
