@@ -20,6 +20,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, functions as F
 
 from attention_curves.llm.batches import map_batches, utf8_of
@@ -198,7 +199,7 @@ def _window_positions(docs: DataFrame, threshold: int, shares: int) -> DataFrame
             starts, stops = (batch.column(c) for c in ("starts", "stops"))
             of = np.repeat(np.arange(len(ids)), starts.value_lengths().to_numpy())
             ranges = merged(of, starts.flatten().to_numpy(), stops.flatten().to_numpy())
-            for group in _pieces(utf8_of(batch), threshold):
+            for group in _pieces(_texts(batch), threshold):
                 data, ends = _laid_out(group)
                 left, right = _ranks(data, [half, threshold - half])
                 for (k, shift, part), end in zip(group, ends.tolist()):
@@ -262,10 +263,26 @@ def _ranked(positions: DataFrame, threshold: int, shares: int) -> DataFrame:
     return positions.repartitionById(shares, "share").mapInArrow(run, "doc_id bigint, start int, stop int, settled boolean")
 
 
-def repeated_ranges(texts: DataFrame, threshold: int = 50) -> DataFrame:
-    """Byte ranges covered by strings of ``threshold`` bytes that also start in a smaller document: ``doc_id, start, stop``."""
-    shares = -(-(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARE) or 1
-    found = cut_lineage(_ranked(_anchor_positions(texts, threshold, shares), threshold, shares))
+def _compressed(docs: DataFrame) -> DataFrame:
+    """Texts as they travel to the tasks that need them again."""
+    def make():
+        pack = zstandard.ZstdCompressor(level=1).compress
+        return lambda batch: (batch.column("doc_id"), [pack(t) for t in utf8_of(batch)])
+    return map_batches(docs.select("doc_id", "text"), make, "doc_id bigint, packed binary")
+
+
+def _texts(batch) -> list[bytes]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return [unpack(t) for t in batch.column("packed").to_pylist()]
+
+
+def repeated_ranges(docs: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:
+    """Byte ranges covered by strings of ``threshold`` bytes that also start in a smaller document: ``doc_id, start, stop``.
+
+    ``texts`` has the same texts compressed.
+    """
+    shares = -(-(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARE) or 1
+    found = cut_lineage(_ranked(_anchor_positions(docs, threshold, shares), threshold, shares))
     still_open = found.filter("NOT settled").groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
     again = _ranked(_window_positions(texts.join(still_open, "doc_id"), threshold, shares), threshold, shares)
     return found.union(again).filter("settled").select("doc_id", "start", "stop")
@@ -284,14 +301,14 @@ def remove_repeats(docs: DataFrame, threshold: int = 50, with_text: bool = True)
     Rows that repeat a ``doc_id`` have to repeat its text, and get the same
     result each.  Other columns are ignored.
     """
-    texts, unknown = (docs.select("doc_id", "text").filter(f"doc_id IS {which}") for which in ("NOT NULL", "NULL"))
-    ranges = (repeated_ranges(texts, threshold).groupBy("doc_id")
+    texts, unknown = (_compressed(docs.filter(f"doc_id IS {which}")).filter(f"doc_id IS {which}") for which in ("NOT NULL", "NULL"))
+    ranges = (repeated_ranges(docs.filter("doc_id IS NOT NULL"), texts, threshold).groupBy("doc_id")
               .agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")))
 
     def make():
         def work(batch):
             out = []
-            for text, starts, stops in zip(utf8_of(batch), batch.column("starts").to_pylist(), batch.column("stops").to_pylist()):
+            for text, starts, stops in zip(_texts(batch), batch.column("starts").to_pylist(), batch.column("stops").to_pylist()):
                 _, starts, stops = merged(np.zeros(len(starts or ()), np.int64), np.array(starts or (), np.int64), np.array(stops or (), np.int64))
                 cuts = list(zip(starts.tolist(), stops.tolist()))
                 kept = b"".join(text[a:b] for a, b in zip([0, *stops.tolist()], [*starts.tolist(), len(text)]))

@@ -51,7 +51,7 @@ class WordEncoder:
         ends = np.flatnonzero(ids == self.line_end[0]).tolist()
         data = ids.tobytes()
         self.cache.update(zip(words, (data[4 * a + 4:4 * b] for a, b in zip(ends, ends[1:]))))
-        self.cache["\n"] = self.line_end.tobytes()
+        self.cache |= {"\n": self.line_end.tobytes(), "": b""}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
@@ -60,7 +60,7 @@ class WordEncoder:
         used = set().union(*filter(None, split))
         if len(self.cache) > CACHED_WORDS:
             self.cache = {}
-        self._learn([w for w in used - self.cache.keys() if w != "\n"])
+        self._learn([w for w in used - self.cache.keys() if w not in ("", "\n")])
         known = self.cache.__getitem__
         return [self._ids(t).tobytes() if words is None else b"".join(map(known, words)) for t, words in zip(texts, split)]
 
