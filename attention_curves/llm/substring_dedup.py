@@ -27,7 +27,8 @@ from attention_curves.llm.batches import map_batches, utf8_of
 from attention_curves.session import cut_lineage
 
 CORE = 12
-PIECE = 1 << 22  # bytes ranked at a time; a position in a piece takes 24 bits
+PIECE = 1 << 20  # bytes ranked at a time; a position in a piece has to fit 24 bits
+DEALT = 1 << 19  # positions dealt out at a time
 SHARE = 24 << 20  # bytes of text whose positions a task sorts
 #: Stored bytes of each field of a position, in the order of the arrays that hold them.
 FIELDS = {"core": 4, "whole": 6, "before": 2, "after": 2, "offset": 1, "doc": 8, "start": 4, "length": 4}
@@ -184,6 +185,9 @@ def _anchor_positions(docs: DataFrame, threshold: int, shares: int) -> DataFrame
                 k = np.searchsorted(ends, first, side="right")
                 shift = np.array([at for _, at, _ in group]) - np.r_[0, ends[:-1]]
                 found.append((*ranks, ids[np.array([i for i, _, _ in group])[k]], first + shift[k], last - first + threshold))
+                if sum(len(f[0]) for f in found) >= DEALT:
+                    yield _deal(found, shares)
+                    found = []
             if found:
                 yield _deal(found, shares)
     return docs.select("doc_id", "text").mapInArrow(run, "share int, packed binary, settled binary")
@@ -209,6 +213,9 @@ def _window_positions(docs: DataFrame, threshold: int, shares: int) -> DataFrame
                     at = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
                     none = np.zeros(len(at), np.int64)
                     found.append((left[begin + at], right[begin + at + half], none, none, none, none + ids[k], at + shift, none + threshold))
+                if sum(len(f[0]) for f in found) >= DEALT:
+                    yield _deal(found, shares)
+                    found = []
             if found:
                 yield _deal(found, shares)
     return docs.mapInArrow(run, "share int, packed binary, settled binary")
