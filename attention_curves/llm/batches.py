@@ -19,7 +19,7 @@ def map_batches(df, make, schema: str):
 
     def run(found):
         work = make()
-        for batch in found:
+        for batch in few_rows(found):
             columns = [c if isinstance(c, pa.Array) else pa.array(c, _ARROW[kind])
                        for c, kind in zip(work(batch), kinds)]
             yield pa.RecordBatch.from_arrays(columns, names=list(names))
@@ -27,6 +27,13 @@ def map_batches(df, make, schema: str):
     return df.mapInArrow(run, schema)
 
 
+def few_rows(batches, rows: int = 1000):
+    """The same rows in smaller batches, so that what a task unpacks at a time stays small."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def texts_of(batch, column: str = "text") -> list[str]:
     """The texts of a batch; a null text counts as an empty one."""
     return [t or "" for t in batch.column(column).to_pylist()]

@@ -23,15 +23,15 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, functions as F
 
-from attention_curves.llm.batches import map_batches, utf8_of
+from attention_curves.llm.batches import few_rows, map_batches, utf8_of
 from attention_curves.session import cut_lineage
 
 CORE = 12
 PIECE = 1 << 20  # bytes ranked at a time; a position in a piece has to fit 24 bits
 DEALT = 1 << 19  # positions dealt out at a time
-SHARE = 24 << 20  # bytes of text whose positions a task sorts
+SHARE = 16 << 20  # bytes of text whose positions a task sorts
 #: Stored bytes of each field of a position, in the order of the arrays that hold them.
-FIELDS = {"core": 4, "whole": 6, "before": 2, "after": 2, "offset": 1, "doc": 8, "start": 4, "length": 4}
+FIELDS = {"core": 4, "whole": 5, "before": 2, "after": 2, "offset": 1, "doc": 8, "start": 4, "length": 4}
 
 
 def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -132,11 +132,12 @@ def merged(doc: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.nda
 
 def _pack(columns: list[np.ndarray]) -> bytes:
     """Positions as bytes: field by field, and each field's lowest bytes first, which compresses well."""
-    return b"".join(np.ascontiguousarray(c).view(np.uint8).reshape(-1, 8)[:, :size].T.tobytes() for c, size in zip(columns, FIELDS.values()))
+    planes = (np.ascontiguousarray(c).view(np.uint8).reshape(-1, 8)[:, :size].T.tobytes() for c, size in zip(columns, FIELDS.values()))
+    return zstandard.ZstdCompressor(level=1).compress(b"".join(planes))
 
 
 def _unpack(packed: list[bytes]) -> list[np.ndarray]:
-    planes = np.concatenate([np.frombuffer(p, np.uint8).reshape(sum(FIELDS.values()), -1) for p in packed], axis=1)
+    planes = np.concatenate([np.frombuffer(zstandard.ZstdDecompressor().decompress(p), np.uint8).reshape(sum(FIELDS.values()), -1) for p in packed], axis=1)
     columns, at = [], 0
     for size in FIELDS.values():
         column = np.zeros((planes.shape[1], 8), np.uint8)
@@ -177,8 +178,9 @@ def _deal(found: list[tuple], shares: int) -> pa.RecordBatch:
 
 def _anchor_positions(docs: DataFrame, threshold: int, shares: int) -> DataFrame:
     def run(batches):
-        for batch in batches:
-            ids, found = batch.column("doc_id").to_numpy(), []
+        found = []
+        for batch in few_rows(batches):
+            ids = batch.column("doc_id").to_numpy()
             for group in _pieces(utf8_of(batch), threshold):
                 data, ends = _laid_out(group)
                 *ranks, first, last = anchors(data, ends, threshold)
@@ -188,8 +190,8 @@ def _anchor_positions(docs: DataFrame, threshold: int, shares: int) -> DataFrame
                 if sum(len(f[0]) for f in found) >= DEALT:
                     yield _deal(found, shares)
                     found = []
-            if found:
-                yield _deal(found, shares)
+        if found:
+            yield _deal(found, shares)
     return docs.select("doc_id", "text").mapInArrow(run, "share int, packed binary, settled binary")
 
 
@@ -198,8 +200,9 @@ def _window_positions(docs: DataFrame, threshold: int, shares: int) -> DataFrame
     half = threshold // 2
 
     def run(batches):
-        for batch in batches:
-            ids, found = batch.column("doc_id").to_numpy(), []
+        found = []
+        for batch in few_rows(batches):
+            ids = batch.column("doc_id").to_numpy()
             starts, stops = (batch.column(c) for c in ("starts", "stops"))
             of = np.repeat(np.arange(len(ids)), starts.value_lengths().to_numpy())
             ranges = merged(of, starts.flatten().to_numpy(), stops.flatten().to_numpy())
@@ -216,8 +219,8 @@ def _window_positions(docs: DataFrame, threshold: int, shares: int) -> DataFrame
                 if sum(len(f[0]) for f in found) >= DEALT:
                     yield _deal(found, shares)
                     found = []
-            if found:
-                yield _deal(found, shares)
+        if found:
+            yield _deal(found, shares)
     return docs.mapInArrow(run, "share int, packed binary, settled binary")
 
 
@@ -230,12 +233,13 @@ def _same(again: np.ndarray, *keys: np.ndarray) -> np.ndarray:
     return found
 
 
-def _ranked(positions: DataFrame, threshold: int, shares: int) -> DataFrame:
+def _ranked(positions: DataFrame, threshold: int, shares: int, last_round: bool = False) -> DataFrame:
     """Sort positions by their ranks; tell which byte ranges also occur in a smaller document: ``doc_id, start, stop, settled``.
 
     Unique strings drop out.  Ranges that stay open (``settled`` false) have an
     anchor and text before or after it in common with another string, so part of
     them may repeat; they are cut down to the windows that hold such text.
+    In the last round the strings are whole windows, and none stays open.
     """
     side = _side(threshold)
 
@@ -253,7 +257,7 @@ def _ranked(positions: DataFrame, threshold: int, shares: int) -> DataFrame:
         new = _heads(core, whole)
         settled = doc > doc[new][np.cumsum(new) - 1]
         crowd = np.cumsum(_heads(core)) - 1
-        rest = np.flatnonzero(~settled & (np.bincount(crowd, new)[crowd] > 1))
+        rest = np.flatnonzero(~settled & (np.bincount(crowd, new)[crowd] > 1) & (not last_round))
         again, anchor = ~new[rest], start[rest] + offset[rest]
         # Windows that begin up to ``side`` bytes before the anchor hold the text after it, earlier ones the text before it.
         first = np.where(_same(again, core[rest], before[rest]), start[rest], anchor - side + 1)
@@ -291,7 +295,7 @@ def repeated_ranges(docs: DataFrame, texts: DataFrame, threshold: int) -> DataFr
     shares = -(-(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARE) or 1
     found = cut_lineage(_ranked(_anchor_positions(docs, threshold, shares), threshold, shares))
     still_open = found.filter("NOT settled").groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
-    again = _ranked(_window_positions(texts.join(still_open, "doc_id"), threshold, shares), threshold, shares)
+    again = _ranked(_window_positions(texts.join(still_open, "doc_id"), threshold, shares), threshold, shares, last_round=True)
     return found.union(again).filter("settled").select("doc_id", "start", "stop")
 
 
