@@ -11,7 +11,7 @@ therefore ranks one position for each group of neighbouring windows: the window'
 least 12-byte string by a fixed hash, which depends on the window's text alone,
 so that equal windows always meet.  Spark deals the positions out by their first
 rank, and each task sorts its share.  Ranks are hashes; strings count as equal if
-two ranks agree that have over 80 bits together.
+they went to the same task and agree in 72 bits of two ranks.
 """
 
 from __future__ import annotations
@@ -149,7 +149,7 @@ def _unpack(packed: list[bytes]) -> list[np.ndarray]:
 
 def _heads(*keys: np.ndarray) -> np.ndarray:
     """Where a new combination of sorted keys begins."""
-    return np.r_[True, np.any([k[1:] != k[:-1] for k in keys], axis=0)]
+    return np.r_[True, np.any([k[1:] != k[:-1] for k in keys], axis=0)][:len(keys[0])]
 
 
 def _deal(found: list[tuple], shares: int) -> pa.RecordBatch:
