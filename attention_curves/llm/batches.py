@@ -32,6 +32,7 @@ def few_rows(batches, rows: int = 1000):
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
+    pa.default_memory_pool().release_unused()  # Python workers outlive the task, and share their executor's memory
 
 
 def texts_of(batch, column: str = "text") -> list[str]:

@@ -28,8 +28,8 @@ from attention_curves.session import cut_lineage
 
 CORE = 12
 PIECE = 1 << 20  # bytes ranked at a time; a position in a piece has to fit 24 bits
-DEALT = 1 << 19  # positions dealt out at a time
-SHARE = 16 << 20  # bytes of text whose positions a task sorts
+DEALT = 1 << 18  # positions dealt out at a time
+SHARE = 8 << 20  # bytes of text whose positions a task sorts; takes some 15 times as much memory
 #: Stored bytes of each field of a position, in the order of the arrays that hold them.
 FIELDS = {"core": 4, "whole": 5, "before": 2, "after": 2, "offset": 1, "doc": 8, "start": 4, "length": 4}
 
@@ -287,19 +287,19 @@ def _texts(batch) -> list[bytes]:
     return [unpack(t) for t in batch.column("packed").to_pylist()]
 
 
-def repeated_ranges(docs: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:
+def repeated_ranges(docs: DataFrame, texts: DataFrame, threshold: int, share: int = SHARE) -> DataFrame:
     """Byte ranges covered by strings of ``threshold`` bytes that also start in a smaller document: ``doc_id, start, stop``.
 
     ``texts`` has the same texts compressed.
     """
-    shares = -(-(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARE) or 1
+    shares = -(-(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // share) or 1
     found = cut_lineage(_ranked(_anchor_positions(docs, threshold, shares), threshold, shares))
     still_open = found.filter("NOT settled").groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
     again = _ranked(_window_positions(texts.join(still_open, "doc_id"), threshold, shares), threshold, shares, last_round=True)
     return found.union(again).filter("settled").select("doc_id", "start", "stop")
 
 
-def remove_repeats(docs: DataFrame, threshold: int = 50, with_text: bool = True) -> DataFrame:
+def remove_repeats(docs: DataFrame, threshold: int = 50, with_text: bool = True, share: int = SHARE) -> DataFrame:
     """Cut from every text what an earlier document already says.
 
     A byte goes if a string of ``threshold`` bytes that covers it also starts in a
@@ -308,12 +308,15 @@ def remove_repeats(docs: DataFrame, threshold: int = 50, with_text: bool = True)
     removed runs), ``kept_sha256`` (of the remaining bytes) and, if asked for, ``kept``
     (the remaining text; a character that loses only some of its bytes stays whole).
 
+    ``share`` is how much text's positions one task sorts; raise it for very large
+    corpora, where executors have the memory and tasks would become too many.
+
     A null text counts as empty.  A row without a ``doc_id`` is returned whole.
     Rows that repeat a ``doc_id`` have to repeat its text, and get the same
     result each.  Other columns are ignored.
     """
     texts, unknown = (_compressed(docs.filter(f"doc_id IS {which}")).filter(f"doc_id IS {which}") for which in ("NOT NULL", "NULL"))
-    ranges = (repeated_ranges(docs.filter("doc_id IS NOT NULL"), texts, threshold).groupBy("doc_id")
+    ranges = (repeated_ranges(docs.filter("doc_id IS NOT NULL"), texts, threshold, share).groupBy("doc_id")
               .agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")))
 
     def make():

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from attention_curves.llm.batches import map_batches, texts_of
 
 SPACE = "▁"  # how the vocabulary writes a space
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 
 
 def tokenizer_path(name: str) -> str:
