@@ -45,15 +45,17 @@ class Items:
     def __init__(self, items: list[tuple[int, bytes]], radius: int = RADIUS):
         self.radius, self.items = radius, []
         self.numbers: dict[bytes, int] = {}
-        runs = set()
+        runs: dict[int, dict[int, set[int]]] = {}  # by words in a shingle and its rank: lengths of the items that hold it
         for item, text in items:
             words = plain_words(text)
             if words:
                 hashes = _shingles(words)
                 self.items.append((item, len(words), Counter(hashes), int(_simhash(_votes(hashes).sum(axis=0)))))
                 ids = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words]
-                runs |= {(min(len(ids), SHINGLE), int(r)) for r in self._runs(np.array(ids, np.uint64), min(len(ids), SHINGLE))}
-        self.runs = {n: np.array(sorted(r for m, r in runs if m == n), np.uint64) for n in {m for m, _ in runs}}
+                width = min(len(ids), SHINGLE)
+                for run in self._runs(np.array(ids, np.uint64), width).tolist():
+                    runs.setdefault(width, {}).setdefault(run, set()).add(len(words))
+        self.runs = {width: (np.array(sorted(found), np.uint64), [found[r] for r in sorted(found)]) for width, found in runs.items()}
         cuts = [64 * i // (radius + 1) for i in range(radius + 2)]
         self.blocks = [(a, (1 << b - a) - 1) for a, b in zip(cuts, cuts[1:])]
         self.index: dict[int, list[dict[int, list[int]]]] = {}
@@ -71,15 +73,17 @@ class Items:
             found = (found ^ (found >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + numbers[i:i + n]
         return found
 
-    def shared(self, words: list[bytes]) -> list[int]:
-        """Positions where a shingle of some item starts."""
+    def shared(self, words: list[bytes]) -> dict[int, list[int]]:
+        """Positions where a shingle of some item starts, by the item's length in words."""
         numbers = np.array([*map(self.numbers.get, words, [0] * len(words))], np.uint64)
-        found = []
-        for size, known in self.runs.items():
-            runs = self._runs(numbers, size)
+        found: dict[int, list[int]] = {}
+        for width, (known, sizes) in self.runs.items():
+            runs = self._runs(numbers, width)
             at = np.minimum(np.searchsorted(known, runs), len(known) - 1)
-            found.append(np.flatnonzero(known[at] == runs))
-        return np.unique(np.concatenate(found)).tolist() if found else []
+            for place in np.flatnonzero(known[at] == runs).tolist():
+                for size in sizes[at[place]]:
+                    found.setdefault(size, []).append(place)
+        return found
 
     def near(self, size: int, print_: int) -> set[int]:
         """Items of ``size`` words whose fingerprints lie within the radius."""
@@ -89,14 +93,11 @@ class Items:
     def find(self, text: bytes, least: float) -> list[tuple[int, int, int, float]]:
         """The best window for each item found in a text: item, first word, words, similarity."""
         words = plain_words(text)
-        shared = self.shared(words)
-        if not shared:
-            return []
         best: dict[int, tuple[int, int, int, float]] = {}
-        hits = np.array(shared)
-        for size in self.index:
+        for size, places in self.shared(words).items():
             if size > len(words):
                 continue
+            hits = np.unique(places)
             width = max(1, size - SHINGLE + 1)
             # Windows that hold the start of a shared shingle.
             starts = np.unique((hits[:, None] - np.arange(width)).ravel())
