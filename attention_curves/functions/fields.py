@@ -17,7 +17,7 @@ NULL_LINE = "null_line"
 FIELD_COUNT = "field_count"
 BAD_HITS = "bad_hits"
 
-_INT_TEXT = r"^[+-]?[0-9]+$"
+_INT_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def split_fields(line: Column) -> Column:

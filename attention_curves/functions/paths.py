@@ -53,7 +53,12 @@ def name_time(file_name: Column) -> Column:
 
 def covered_hour_start(ts: Column) -> Column:
     """Start of the hour a file covers: its name time, truncated, minus one hour."""
-    return F.date_trunc("hour", ts) - F.expr("INTERVAL 1 HOUR")
+    return name_hour(ts) - F.expr("INTERVAL 1 HOUR")
+
+
+def name_hour(ts: Column) -> Column:
+    """The full hour of a wall-clock time, without a detour through the session time zone."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
 def base_name(file_name: Column) -> Column:

@@ -95,7 +95,7 @@ def dump_files(dump_lines: DataFrame, year: int = 2014) -> DataFrame:
         .groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
     )
     arrived_utc = timefmt.utc_wall_clock(files, "arrived_at")
-    name_hour = F.date_trunc("hour", paths.name_time(F.col("file_name")))
+    name_hour = paths.name_hour(paths.name_time(F.col("file_name")))
     return files.select(
         "file_name",
         name_hour.cast("timestamp_ntz").alias("name_time"),
@@ -123,7 +123,8 @@ def late_files(dump_lines: DataFrame, year: int = 2014, lag_hours: float = 24.0)
     files = dump_files(dump_lines, year)
     delay = timefmt.hours_between(F.col("name_time"), F.col("arrived_utc"))
     return (
-        files.select("file_name", "name_time", "arrived_at", delay.alias("delay_hours"))
+        files.select("file_name", "name_time",
+                     timefmt.ntz_as_utc(F.col("arrived_utc")).alias("arrived_at"), delay.alias("delay_hours"))
         .where(F.col("delay_hours") > lag_hours)
     )
 
@@ -235,11 +236,11 @@ def pareto_pages(totals: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_pages(observations: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact lines and a HyperLogLog++ page estimate per project and month."""
+def approx_distinct_pages(observations: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Exact lines and a HyperLogLog page estimate per project and month; small groups are counted exactly."""
     return observations.groupBy("project", "month").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("page", rsd).cast("double").alias("pages_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("page", lg_k)).cast("double").alias("pages_estimate"),
     )
 
 

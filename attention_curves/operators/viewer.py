@@ -60,8 +60,8 @@ def lookup_misses(labelled: DataFrame, requests: DataFrame) -> DataFrame:
     null_key = F.col("project").isNull() | F.col("page").isNull()
     return (
         requests.join(keys, ["project", "page"], "left_anti")
-        .select("request_id", "requested_at", "project", "page",
-                F.when(null_key, F.lit("null_key")).otherwise(F.lit("not_found")).alias("reason"))
+        .select("request_id", timefmt.ntz_as_utc(timefmt.utc_wall_clock(requests, "requested_at")).alias("requested_at"),
+                "project", "page", F.when(null_key, F.lit("null_key")).otherwise(F.lit("not_found")).alias("reason"))
     )
 
 

@@ -1,15 +1,11 @@
 """Monthly hit totals kept current by merging batches of delivered dump files.
 
 The table is stored in versions ``v000001, v000002, ...`` under one root.
-Each version holds the totals (partitioned by month) and the ledger of dump
-files merged so far, written together into a staging folder and published by
-one rename.  A merge therefore either happens completely or not at all, and a
-batch whose files are all in the ledger changes nothing, so replaying a batch
-(after a crash, or by mistake) never counts a line twice.
-
-A file is the unit of delivery: all of its lines arrive together, and a file
-delivered twice repeats every line, so the ledger holds file names, not
-lines.
+Each version holds what one merge added: partial totals, and the ids of the
+lines it counted, written together into a staging folder and published by one
+rename.  A merge therefore either happens completely or not at all, costs what
+its batch costs, and never counts a line twice, whether a batch is replayed or a
+file arrives in parts.  Reading sums the partial totals up.
 """
 
 from __future__ import annotations
@@ -26,6 +22,7 @@ from ..session import hadoop_fs, publish
 from ..sources import dumps
 
 TOTALS_SCHEMA = "project string, page string, total bigint, lines bigint, month int"
+IDS_SCHEMA = "file_name string, line_no bigint, month int"
 _VERSION = re.compile(r"^v(\d{6})$")
 
 
@@ -46,36 +43,33 @@ class MonthTotalsTable:
     def _path(self, v: int) -> str:
         return f"{self.root}/v{v:06d}"
 
-    def read(self) -> DataFrame:
-        v = self.version()
-        if v == 0:
-            return self.spark.createDataFrame([], TOTALS_SCHEMA).select(
-                *KEY, "month", "total", "lines")
-        return self.spark.read.schema(TOTALS_SCHEMA).parquet(f"{self._path(v)}/totals") \
-            .select(*KEY, "month", "total", "lines")
+    def _stored(self, part: str, schema: str) -> DataFrame:
+        if self.version() == 0:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/v[0-9]*/{part}")
 
-    def ledger(self) -> DataFrame:
-        v = self.version()
-        if v == 0:
-            return self.spark.createDataFrame([], "file_name string")
-        return self.spark.read.schema("file_name string").parquet(f"{self._path(v)}/files")
+    def read(self) -> DataFrame:
+        return self._stored("totals", TOTALS_SCHEMA).groupBy(*KEY, "month").agg(
+            F.sum("total").alias("total"), F.sum("lines").alias("lines"))
 
     def merge(self, batch_lines: DataFrame) -> bool:
-        """Add a batch's accepted lines of files not merged before; True if it wrote."""
+        """Add a batch's accepted lines that were not merged before; True if it wrote."""
         v = self.version()
-        files = (dumps.select_year_dumps(batch_lines, self.year).select("file_name").distinct()
-                 .join(self.ledger(), "file_name", "left_anti"))
-        new_files = files.limit(1).count()
-        if not new_files:
-            return False
-        fresh = batch_lines.join(files, "file_name", "left_semi")
-        added = series.month_totals(dumps.accepted_observations(fresh, self.year))
-        merged = self.read().unionByName(added).groupBy(*KEY, "month").agg(
-            F.sum("total").alias("total"), F.sum("lines").alias("lines"))
-        # A crashed merge leaves only its own staging folder, which readers ignore.
-        staging = f"{self.root}/_staging-v{v + 1:06d}-{uuid.uuid4().hex[:12]}"
-        merged.write.partitionBy("month").parquet(f"{staging}/totals")
-        self.ledger().unionByName(files).distinct().write.parquet(f"{staging}/files")
+        lines = dumps.distinct_lines(dumps.select_year_dumps(batch_lines, self.year))
+        months = [r[0] for r in lines.select("month").distinct().collect()]
+        # Ids are sorted by month, so those of other months are skipped in the files.
+        seen = self._stored("ids", IDS_SCHEMA).where(F.col("month").isin(months)).drop("month")
+        fresh = lines.join(seen, ["file_name", "line_no"], "left_anti").persist()
+        try:
+            if fresh.isEmpty():
+                return False
+            # A crashed merge leaves only its own staging folder, which readers ignore.
+            staging = f"{self.root}/_staging-v{v + 1:06d}-{uuid.uuid4().hex[:12]}"
+            series.month_totals(dumps.parse_lines(fresh)).write.parquet(f"{staging}/totals")
+            (fresh.select("file_name", "line_no", "month").sortWithinPartitions("month", "file_name")
+             .write.parquet(f"{staging}/ids"))
+        finally:
+            fresh.unpersist()
         if not publish(self.spark, staging, self._path(v + 1)):
             raise RuntimeError(f"version {v + 1} was published concurrently")
         return True

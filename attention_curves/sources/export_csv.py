@@ -19,10 +19,10 @@ HEADER = ",".join(HEADER_FIELDS)
 SCHEMA = ("cluster_id int, project_name string, page_name string, "
           + ", ".join(f"{v} bigint" for v in VALUES))
 
-_INT = r"^[+-]?[0-9]+$"
+_INT = r"^[+-]?[0-9]+\z"
 
 # One CSV field after a separating comma: quoted (quotes doubled) or bare.
-_FIELD = r',("(?:[^"]|"")*"|[^,"]*)'
+_FIELD = r',("(?:[^"]|"")*"|[^,"][^,]*|)'
 
 
 def csv_fields(line: Column) -> Column:
@@ -73,6 +73,7 @@ def write_labelled_csv(labelled: DataFrame, path: str) -> None:
     """Write CSV files with the header, quoting as needed; fails if ``path`` exists."""
     (labelled.select(*HEADER_FIELDS).write.mode("errorifexists")
      .option("header", True).option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("quoteAll", False).option("nullValue", "").option("emptyValue", '""')
      .csv(path))
 
@@ -95,7 +96,7 @@ def read_labelled_csv(spark, path: str) -> DataFrame:
 LABELLED_ROWS_SQL = r"""
 WITH raw AS (
   SELECT file_name, line_no,
-         regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,"]*)', 1) AS f
+         regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,"][^,]*|)', 1) AS f
   FROM export_lines
   WHERE line IS NOT NULL
     AND line <> 'cluster_id,project_name,page_name,v1,v2,v3,v4,v5,v6,v7,v8,v9,v10,v11,v12'

@@ -34,6 +34,7 @@ IDS_SCHEMA = "file_name string, line_no bigint"
 OBS_SCHEMA = ("file_name string, line_no bigint, project string, page string, hits bigint, "
               "ts timestamp_ntz, month int")
 REJECTS_SCHEMA = "file_name string, line_no bigint, reason string, month int"
+FILES_SCHEMA = "file_name string, first_arrival timestamp_ntz"
 PARTIAL_SCHEMA = "project string, hour_start timestamp, lines bigint, hits bigint"
 LATE_SCHEMA = ("file_name string, line_no bigint, line string, arrived_at timestamp_ntz, "
                "hour_start timestamp_ntz")
@@ -124,7 +125,10 @@ class HourlyHits:
         try:
             hour = paths.covered_hour_start(F.col("ts")).cast("timestamp_ntz")
             # The earliest delivery of a file decides; copies of a file share it.
-            first = fresh.groupBy("file_name").agg(F.min("arrived_utc").alias("first_arrival"))
+            known = self.store.read(spark, "files", FILES_SCHEMA).join(
+                fresh.select("file_name").distinct(), "file_name", "left_semi")
+            first = (fresh.select("file_name", F.col("arrived_utc").alias("first_arrival")).unionByName(known)
+                     .groupBy("file_name").agg(F.min("first_arrival").alias("first_arrival")))
             lines = fresh.join(first, "file_name").withColumn("hour_start", hour)
             deadline = (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")
                         + F.make_dt_interval(F.lit(self.on_time_days)))
@@ -138,6 +142,7 @@ class HourlyHits:
                 "hour_start")
             self.store.write_batch(spark, batch_id, {
                 "ids": (fresh.select("file_name", "line_no"), None),
+                "files": (first, None),
                 "partial": (partial, None),
                 "late": (late, None),
             })
