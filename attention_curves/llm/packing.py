@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from attention_curves.session import cut_lineage
+
 CAPACITIES = (512, 1024, 2048, 4096, 8192)
 GROUP_TOKENS = 1 << 24
 SEQUENCE_COST = 32  # what a sequence costs to train on besides its tokens, in tokens
@@ -64,6 +66,7 @@ def pack(lengths: DataFrame, capacities: tuple[int, ...] = CAPACITIES, group_tok
     result; other columns are ignored.
     """
     largest = max(capacities)
+    lengths = cut_lineage(lengths.select("doc_id", "n_tokens"))  # read twice, and often dear to count
     total = lengths.agg(F.sum("n_tokens")).first()[0] or 0
     groups = -(-total // group_tokens) or 1
     tokens = F.greatest(F.coalesce("n_tokens", F.lit(0)), F.lit(0)).cast("long")
