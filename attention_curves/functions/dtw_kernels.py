@@ -2,16 +2,16 @@
 
 ``D(i, j) = |x_i - y_j| + min(D(i-1, j), D(i, j-1), D(i-1, j-1))`` with
 ``D(0, 0) = 0`` and infinite borders; the distance is ``D(n, m)`` with no root
-and no normalisation.  The recurrence is sequential along a row, so the
-kernels loop over cells and vectorise over pairs: all pairs of one shape in an
-Arrow batch advance together.
+and no normalisation.  Cells of one antidiagonal don't depend on each other, so
+the kernels go from one antidiagonal to the next, for all pairs of one shape in
+an Arrow batch together.
 
 ``fast_dtw`` is the coarsen-project-refine approximation of Salvador and Chan,
 "Toward Accurate Dynamic Time Warping in Linear Time and Space" (2007): the
 series are halved until short, solved exactly there, and each finer level is
-solved only inside the coarse warp path projected up and widened by
-``radius`` cells.  It is never below the exact distance and equals it when
-the series are short enough to be solved exactly.
+solved only inside the coarse warp path, widened by ``radius`` cells and
+projected up.  That band has a bounded number of cells on each antidiagonal.
+The result is never below the exact distance and equals it for short series.
 
 This module depends on NumPy only; Spark ships it to Python workers by value.
 """
@@ -21,43 +21,27 @@ from __future__ import annotations
 import numpy as np
 
 
-def _dp(x: np.ndarray, y: np.ndarray, mask: np.ndarray | None = None) -> np.ndarray:
-    """Cumulative cost matrices ``(B, n+1, m+1)`` for pairs ``x (B, n)``, ``y (B, m)``.
-
-    Cells outside ``mask (B, n, m)`` are unreachable.
-    """
-    b, n = x.shape
-    m = y.shape[1]
-    d = np.full((b, n + 1, m + 1), np.inf)
-    d[:, 0, 0] = 0.0
-    for i in range(1, n + 1):
-        cost = np.abs(x[:, i - 1:i] - y)
-        if mask is not None:
-            cost = np.where(mask[:, i - 1, :], cost, np.inf)
-        prev, cur = d[:, i - 1, :], d[:, i, :]
-        for j in range(1, m + 1):
-            cur[:, j] = cost[:, j - 1] + np.minimum(np.minimum(prev[:, j], cur[:, j - 1]),
-                                                    prev[:, j - 1])
-    return d
-
-
 def dtw_block(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Exact DTW of each row pair of ``x (B, n)`` and ``y (B, m)``.
 
-    Keeps two rows of the cost matrix, so memory is ``O(B * m)``.
+    Goes through the cost matrix by antidiagonals, whose cells don't depend on
+    each other, and keeps three of them: memory is ``O(B * min(n, m))``.
     """
-    b, n = x.shape
-    m = y.shape[1]
-    prev = np.full((b, m + 1), np.inf)
-    prev[:, 0] = 0.0
-    for i in range(n):
-        cost = np.abs(x[:, i:i + 1] - y)
-        cur = np.full((b, m + 1), np.inf)
-        for j in range(1, m + 1):
-            cur[:, j] = cost[:, j - 1] + np.minimum(np.minimum(prev[:, j], cur[:, j - 1]),
-                                                    prev[:, j - 1])
-        prev = cur
-    return prev[:, m]
+    if x.shape[1] > y.shape[1]:
+        x, y = y, x  # the distance is symmetric
+    n, m = x.shape[1], y.shape[1]
+    rows, back = np.ascontiguousarray(x.T), np.ascontiguousarray(y.T[::-1])
+    before, last, now = (np.full((n + 1, len(x)), np.inf) for _ in range(3))
+    before[0] = 0.0
+    for s in range(n + m - 1):
+        lo, hi = max(0, s - m + 1), min(n, s + 1)
+        best = np.minimum(last[lo + 1:hi + 1], last[lo:hi])
+        np.minimum(best, before[lo:hi], out=best)
+        best += np.abs(rows[lo:hi] - back[m - 1 - s + lo:m - 1 - s + hi])
+        now[lo + 1:hi + 1] = best
+        before[0] = np.inf
+        before, last, now = last, now, before
+    return last[n].copy()
 
 
 def nearest_k(queries: np.ndarray, candidates: np.ndarray, keys: list, k: int,
@@ -88,75 +72,86 @@ def nearest_k(queries: np.ndarray, candidates: np.ndarray, keys: list, k: int,
     return out
 
 
-def _path(d: np.ndarray) -> np.ndarray:
-    """Warp paths ``(B, n, m)`` traced back through cost matrices ``d``."""
-    b, n1, m1 = d.shape
-    n, m = n1 - 1, m1 - 1
-    path = np.zeros((b, n, m), dtype=bool)
-    rows = np.arange(b)
-    i = np.full(b, n)
-    j = np.full(b, m)
-    path[rows, i - 1, j - 1] = True
-    for _ in range(n + m):
-        live = (i > 1) | (j > 1)
-        if not live.any():
+def _banded(x: np.ndarray, y: np.ndarray, first: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cheapest warp path within a band, and its cost.
+
+    The band has a few cells on each antidiagonal: cell ``w`` of antidiagonal
+    ``s`` lies in row ``first[s, pair] + w`` and may be used if
+    ``inside[s, pair, w]``.  Paths come back as the row of their cell on each
+    antidiagonal; on one that a diagonal step jumps over it is -1.
+    """
+    b, n, m = len(x), x.shape[1], y.shape[1]
+    steps, _, width = inside.shape
+    pairs, s = np.arange(b), np.arange(steps)[:, None, None]
+    row = first[:, :, None] + np.arange(width)
+    cost = np.full((steps + 2, b, width + 5), np.inf)  # closed cells around the band, and two closed antidiagonals before it
+    cost[2:, :, 1:width + 1] = np.where(inside, np.abs(x[pairs[:, None], np.clip(row, 0, n - 1)] - y[pairs[:, None], np.clip(s - row, 0, m - 1)]), np.inf)
+    # Where a cell's neighbours stand: the band starts up to two rows further down on the next antidiagonal.
+    starts = np.vstack([first[:1], first[:1], first])
+    place = pairs[:, None] * (width + 5) + np.arange(width)
+    above = place + (first - starts[1:-1])[:, :, None]
+    corner = place + (first - starts[:-2])[:, :, None]
+    flat = cost.reshape(steps + 2, -1)
+    for k in range(1, steps):
+        last = flat[k + 1]
+        best = np.minimum(last.take(above[k]), last.take(above[k] + 1))
+        cost[k + 2, :, 1:width + 1] += np.minimum(best, flat[k].take(corner[k]), out=best)
+
+    path = np.full((steps, b), -1)
+    everything, slab, line = cost.reshape(-1), b * (width + 5), pairs * (width + 5) + 1
+    at, here = np.full(b, steps - 1), np.full(b, n - 1)  # every pair's place on its path
+    total = everything[(at + 2) * slab + line + here - first[at, pairs]]
+    for _ in range(steps):
+        path[at, pairs] = here
+        if not at.any():
             break
-        diag = np.where((i > 1) & (j > 1), d[rows, i - 1, j - 1], np.inf)
-        up = np.where(i > 1, d[rows, i - 1, j], np.inf)
-        left = np.where(j > 1, d[rows, i, j - 1], np.inf)
-        step = np.argmin(np.stack([diag, up, left]), axis=0)
-        ni = np.where(live & (step != 2), i - 1, i)
-        nj = np.where(live & (step != 1), j - 1, j)
-        i, j = ni, nj
-        path[rows, i - 1, j - 1] = True
-    return path
-
-
-def _coarsen(s: np.ndarray) -> np.ndarray:
-    """Halve the resolution: means of adjacent pairs, an odd last point kept."""
-    n = s.shape[1]
-    half = (s[:, 0:n - n % 2:2] + s[:, 1:n - n % 2 + 1:2]) / 2.0
-    return np.concatenate([half, s[:, n - 1:]], axis=1) if n % 2 else half
-
-
-def _project(coarse: np.ndarray, n: int, m: int, radius: int) -> np.ndarray:
-    """Search window at full resolution from a coarse path: doubled, then widened."""
-    fine = np.repeat(np.repeat(coarse, 2, axis=1), 2, axis=2)
-    if fine.shape[1] < n:
-        fine = np.concatenate([fine, fine[:, -1:, :]], axis=1)
-    if fine.shape[2] < m:
-        fine = np.concatenate([fine, fine[:, :, -1:]], axis=2)
-    fine = fine[:, :n, :m]
-    out = fine.copy()
-    for di in range(-radius, radius + 1):
-        for dj in range(-radius, radius + 1):
-            shifted = np.zeros_like(fine)
-            si = slice(max(di, 0), n + min(di, 0))
-            sj = slice(max(dj, 0), m + min(dj, 0))
-            ti = slice(max(-di, 0), n + min(-di, 0))
-            tj = slice(max(-dj, 0), m + min(-dj, 0))
-            shifted[:, si, sj] = fine[:, ti, tj]
-            out |= shifted
-    return out
+        beside = (at + 1) * slab + line + here - starts[at + 1, pairs]
+        up, left = everything[beside - 1], everything[beside]
+        jump = everything[at * slab + line + here - 1 - starts[at, pairs]] <= np.minimum(up, left)
+        going = at > 0
+        here = here - (going & (jump | (up <= left)))
+        at = at - going - (going & jump)
+    return total, path
 
 
 def _fast(x: np.ndarray, y: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    n, m = x.shape[1], y.shape[1]
-    if n <= radius + 2 or m <= radius + 2:
-        d = _dp(x, y)
-        return d[:, -1, -1], _path(d)
-    _, coarse = _fast(_coarsen(x), _coarsen(y), radius)
-    window = _project(coarse, n, m, radius)
-    d = _dp(x, y, window)
-    lost = ~np.isfinite(d[:, -1, -1])
-    if lost.any():
-        d[lost] = _dp(x[lost], y[lost])
-    return d[:, -1, -1], _path(d)
-
-
-def fast_dtw_block(x: np.ndarray, y: np.ndarray, radius: int = 1) -> np.ndarray:
-    """FastDTW of each row pair of ``x (B, n)`` and ``y (B, m)``."""
-    return _fast(x, y, radius)[0]
+    b, n, m = len(x), x.shape[1], y.shape[1]
+    s = np.arange(n + m - 1)
+    if min(n, m) < radius + 2:  # so narrow that the band holds every cell
+        first = np.repeat(np.maximum(0, s - m + 1)[:, None], b, axis=1)
+        row = first[:, :, None] + np.arange(min(n, m))
+        return _banded(x, y, first, row <= np.minimum(n - 1, s)[:, None, None])
+    _, path = _fast(*((v[:, 0:v.shape[1] // 2 * 2:2] + v[:, 1::2][:, :v.shape[1] // 2]) / 2 for v in (x, y)), radius)
+    # The path's row on each coarse antidiagonal, also on those it jumps over, tells where the band lies.
+    near = np.maximum.accumulate(path, axis=0)
+    reach = 2 * radius + 1  # rows that a finer cell can lie from the path, at most
+    first = 2 * near[np.minimum(s // 2, len(path) - 1)] - reach
+    inside = np.zeros((len(s), b, 2 * reach + 1), bool)
+    diagonal, pair = np.nonzero(path >= 0)
+    i = path[diagonal, pair]
+    j = diagonal - i
+    for up in range(-2 * radius, 2 * radius + 2):  # the finer cells of all coarse cells within the radius
+        for left in range(-2 * radius, 2 * radius + 2):
+            a, c = 2 * i + up, 2 * j + left
+            ok = (a >= 0) & (a < n) & (c >= 0) & (c < m)
+            p, a, c = pair[ok], a[ok], c[ok]
+            inside[a + c, p, a - first[a + c, p]] = True
+    return _banded(x, y, first, inside)
+
+
+def fast_dtw_block(x: np.ndarray, y: np.ndarray, radius: int = 1, cells: int = 1 << 22) -> np.ndarray:
+    """FastDTW of each row pair of ``x (B, n)`` and ``y (B, m)``.
+
+    Time and memory grow with ``n + m``; pairs go through in parts of about
+    ``cells`` band cells.
+    """
+    part = max(1, cells // ((x.shape[1] + y.shape[1]) * (4 * radius + 8)))
+    return np.concatenate([_fast(x[at:at + part], y[at:at + part], radius)[0] for at in range(0, len(x), part)])
+
+
+def shape_block(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """How far the shapes of equally long series lie apart, whatever their volume: summed differences of their shares."""
+    return np.abs(x / x.sum(axis=1, keepdims=True) - y / y.sum(axis=1, keepdims=True)).sum(axis=1)
 
 
 def _usable(s) -> bool:
