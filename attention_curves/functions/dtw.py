@@ -37,7 +37,9 @@ def _as_list(s):
     return None if s is None else list(s)
 
 
-def _kernel(method: str, radius: int):
+def _kernel(method, radius: int):
+    if callable(method):
+        return method
     if method == "dtw":
         return dtw_kernels.dtw_block
     if method == "fast_dtw":
@@ -45,9 +47,12 @@ def _kernel(method: str, radius: int):
     raise ValueError(f"unknown distance {method!r}")
 
 
-def distance(x: Column, y: Column, method: str = "dtw", radius: int = 1) -> Column:
+def distance(x: Column, y: Column, method="dtw", radius: int = 1) -> Column:
     """DTW (``'dtw'``) or FastDTW (``'fast_dtw'``) distance of two array columns.
 
+    ``method`` may also be a function of your own.  It takes two NumPy arrays
+    whose rows are the series of equally long pairs and returns their distances.
+
     Null when either series is null, empty or holds a null element.
     """
     kernel = _kernel(method, radius)
@@ -60,7 +65,7 @@ def distance(x: Column, y: Column, method: str = "dtw", radius: int = 1) -> Colu
     return _distance(x, y)
 
 
-def nearest_centroid(curve: Column, centroids: list[list[float]], method: str = "dtw",
+def nearest_centroid(curve: Column, centroids: list[list[float]], method="dtw",
                      radius: int = 1) -> Column:
     """``struct(cluster_id, distance)``: the nearest of ``centroids`` (ids by position).
 

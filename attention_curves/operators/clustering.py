@@ -19,7 +19,7 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import dtw
@@ -28,28 +28,34 @@ from ..session import cut_lineage
 log = logging.getLogger(__name__)
 
 
-def assign(members: DataFrame, centroids: list[list[float]], metric: str = "dtw",
+def _nearest(centroids: list[list[float]], metric, radius: int) -> Column:
+    if metric == "euclidean":
+        return dtw.nearest_euclidean(F.col("curve"), centroids)
+    return dtw.nearest_centroid(F.col("curve"), centroids, metric, radius)
+
+
+def assign(members: DataFrame, centroids: list[list[float]], metric="dtw",
            radius: int = 1) -> DataFrame:
     """Members with ``cluster_id`` and ``distance`` of their nearest centroid (ties low).
 
-    ``metric`` is ``'dtw'``, ``'fast_dtw'`` or ``'euclidean'`` (squared distance).
+    ``metric`` is ``'dtw'``, ``'fast_dtw'``, ``'euclidean'`` (squared distance) or
+    a function of your own, as ``dtw.distance`` takes it.
     """
-    if metric == "euclidean":
-        best = dtw.nearest_euclidean(F.col("curve"), centroids)
-    else:
-        best = dtw.nearest_centroid(F.col("curve"), centroids, metric, radius)
-    return members.withColumn("_best", best).select(
+    return members.withColumn("_best", _nearest(centroids, metric, radius)).select(
         *members.columns, F.col("_best.cluster_id").alias("cluster_id"),
         F.col("_best.distance").alias("distance"))
 
 
 def position_means(labelled: DataFrame, length: int) -> DataFrame:
-    """``cluster_id, centroid, members``: position-wise mean of each cluster's curves."""
+    """``cluster_id, centroid, members, moved, cost`` of each cluster: position-wise mean of
+    its curves, how many of them had another label ``before``, and their summed distances."""
     sums = [F.sum(F.col("curve")[i]).alias(f"s{i}") for i in range(length)]
-    agg = labelled.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("members"), *sums)
+    agg = labelled.groupBy("cluster_id").agg(
+        F.count(F.lit(1)).alias("members"), F.count_if(F.col("before") != F.col("cluster_id")).alias("moved"),
+        F.sum("distance").alias("cost"), *sums)
     centroid = F.array(*[(F.col(f"s{i}") / F.col("members")).cast("double")
                          for i in range(length)])
-    return agg.select("cluster_id", centroid.alias("centroid"), "members")
+    return agg.select("cluster_id", centroid.alias("centroid"), "members", "moved", "cost")
 
 
 def read_centroids(model: DataFrame) -> list[list[float]]:
@@ -82,28 +88,45 @@ def seed_centroids(members: DataFrame, k: int) -> DataFrame:
         "cluster_id int, project string, page string, centroid array<double>")
 
 
+@dataclass
+class Round:
+    """The centroids after a round, and each cluster's members, moves and cost in it (unknown for the start)."""
+    centroids: list[list[float]]
+    members: list[int | None]
+    moved: list[int | None]
+    cost: list[float | None]
+
+
 @dataclass
 class KMeansRun:
     centroids: list[list[float]]
     members: list[int]
     rounds: int
     converged: bool
-    history: list[list[list[float]]] = field(default_factory=list)
+    history: list[Round] = field(default_factory=list)
 
     def frame(self, spark: SparkSession) -> DataFrame:
         return centroid_frame(spark, self.centroids, self.members)
 
+    def rounds_frame(self, spark: SparkSession) -> DataFrame:
+        """One row per round and cluster; round 0 holds the start."""
+        rows = [(number, k, *values) for number, r in enumerate(self.history)
+                for k, values in enumerate(zip(r.centroids, r.members, r.moved, r.cost))]
+        return spark.createDataFrame(rows, "round int, cluster_id int, centroid array<double>, "
+                                           "members bigint, moved bigint, cost double")
+
 
-def _one_round(members: DataFrame, centroids: list[list[float]], metric: str,
-               radius: int, length: int) -> tuple[list[list[float]], list[int]]:
-    labelled = assign(members, centroids, metric, radius)
+def _one_round(members: DataFrame, centroids: list[list[float]], metric, radius: int,
+               length: int, previous: list[list[float]] | None = None) -> Round:
+    """Assign and update once.  Moves are counted if the ``previous`` round's centroids are given."""
+    before = _nearest(previous, metric, radius)["cluster_id"] if previous else F.lit(None).cast("int")
+    labelled = assign(members.withColumn("before", before), centroids, metric, radius)
     stats = {r["cluster_id"]: r for r in position_means(labelled, length).collect()}
-    new, sizes = [], []
-    for k, old in enumerate(centroids):
-        r = stats.get(k)
-        new.append([float(v) for v in r["centroid"]] if r else list(old))
-        sizes.append(int(r["members"]) if r else 0)
-    return new, sizes
+    found = [stats.get(k) for k in range(len(centroids))]
+    return Round([[float(v) for v in r["centroid"]] if r else list(old) for r, old in zip(found, centroids)],
+                 [r["members"] if r else 0 for r in found],
+                 [(r["moved"] if r else 0) if previous else None for r in found],
+                 [r["cost"] if r else 0.0 for r in found])
 
 
 def check_members(members: DataFrame, length: int, k: int | None = None) -> None:
@@ -117,35 +140,31 @@ def check_members(members: DataFrame, length: int, k: int | None = None) -> None
 
 
 def kmeans(members: DataFrame, start: list[list[float]], max_rounds: int = 100,
-           metric: str = "dtw", radius: int = 1) -> KMeansRun:
+           metric="dtw", radius: int = 1, count_moves: bool = False) -> KMeansRun:
     """Lloyd iterations from ``start`` until no centroid changes or ``max_rounds``.
 
     Each round assigns every member to its nearest centroid and moves each
     centroid to its members' position-wise mean; an empty cluster keeps its
     centroid.  With ``max_rounds = 0`` the start is returned, with the
-    members it would attract.
+    members it would attract.  ``count_moves`` also tells how many members
+    changed their cluster in each round, for a second assignment per round.
     """
     length = len(start[0])
     check_members(members, length)
     data = cut_lineage(members.select("curve")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         current = [list(map(float, c)) for c in start]
-        history = [current]
-        sizes: list[int] = []
-        converged = False
-        rounds = 0
-        while rounds < max_rounds:
-            new, sizes = _one_round(data, current, metric, radius, length)
-            rounds += 1
-            log.info("k-means round %d (%s): %s", rounds, metric, new)
-            history.append(new)
-            if new == current:
-                converged = True
-                break
-            current = new
-        if rounds == 0:
-            _, sizes = _one_round(data, current, metric, radius, length)
-        return KMeansRun(current, sizes, rounds, converged, history)
+        unknown = [None] * len(current)
+        history = [Round(current, unknown, unknown, unknown)]
+        previous, converged = None, False
+        while len(history) <= max_rounds and not converged:
+            now = _one_round(data, current, metric, radius, length, previous)
+            history.append(now)
+            log.info("k-means round %d: %s", len(history) - 1, now)
+            converged = now.centroids == current
+            previous, current = current if count_moves else None, now.centroids
+        sizes = history[-1].members if max_rounds else _one_round(data, current, metric, radius, length).members
+        return KMeansRun(current, sizes, len(history) - 1, converged, history)
     finally:
         data.unpersist()
 

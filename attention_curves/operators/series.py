@@ -73,8 +73,8 @@ def monthly_curves(totals: DataFrame) -> DataFrame:
     )
 
 
-def key_profile(observations: DataFrame) -> DataFrame:
-    """Per page: accepted lines, total hits and the twelve month totals.
+def key_profile(observations: DataFrame, *also: str) -> DataFrame:
+    """Per page (and columns ``also``): accepted lines, total hits and the twelve month totals.
 
     A single hash aggregate with fixed-width results (no collected lists), so it
     partially aggregates on the map side and never holds a page's lines.  A
@@ -85,7 +85,7 @@ def key_profile(observations: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("month") == m, F.col("hits"))).alias(f"m{m:02d}")
         for m in range(1, MONTHS + 1)
     ]
-    return observations.groupBy(*KEY).agg(*aggs)
+    return observations.groupBy(*KEY, *also).agg(*aggs)
 
 
 def profile_curve(profile: DataFrame) -> Column:
@@ -132,10 +132,10 @@ def union_months(frames: list[DataFrame]) -> DataFrame:
 
 
 def sustained_pages(profile: DataFrame, length_over: int = 4500, total_over: int = 30,
-                    marker: str = ".mw") -> DataFrame:
+                    marker: str = ".mw", keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Pages with sustained attention all year, from the per-page profile.
 
-    ``(project, page, curve, observations, total)``: more than ``length_over``
+    ``(project, page, curve, observations, total)`` and columns ``keep``: more than ``length_over``
     accepted lines, a total above ``total_over``, a line in every month and a
     project without ``marker``.  Needs one aggregate and no collected lists.
     """
@@ -144,7 +144,7 @@ def sustained_pages(profile: DataFrame, length_over: int = 4500, total_over: int
         & ~F.col("project").contains(marker)
         & profile_complete(profile)
         & (F.col("total") > total_over)
-    ).select(*KEY, profile_curve(profile).alias("curve"), "observations", "total")
+    ).select(*KEY, profile_curve(profile).alias("curve"), "observations", "total", *keep)
 
 
 # DuckDB statements of the same results, built on the accepted lines.

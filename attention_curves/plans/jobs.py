@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from .. import KEY
 from ..functions import dtw
-from ..operators import clustering, reports, sampling, series, viewer
-from ..session import work_dir
+from ..operators import attention, clustering, reports, sampling, series, viewer
+from ..session import cut_lineage, work_dir
 from ..sources import curves_csv, dumps, export_csv, storage
 from ..sources.tables import read_table
 from . import incremental
@@ -28,6 +28,13 @@ LENGTH_OVER = 4500
 TOTAL_OVER = 30
 
 
+def _store(found: DataFrame, name: str) -> None:
+    """Keep a report or quarantine beside a job's result, as a table in the shared work folder."""
+    path = work_dir(found.sparkSession, name)
+    found.write.parquet(path)
+    log.info("stored %s", path)
+
+
 def _dump_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "dump_lines")
 
@@ -258,10 +265,26 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.stage_counts(_profile(spark, folder), LENGTH_OVER, TOTAL_OVER)
 
 
-def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return dumps.rejected_lines(_dump_lines(spark, folder))
+def _dense_observations(spark: SparkSession, folder: str) -> DataFrame:
+    return dumps.accepted_observations(read_table(spark, folder, "dense_lines"))
+
+
+def _dense_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages with sustained attention among the densely observed ones."""
+    return series.sustained_pages(series.key_profile(_dense_observations(spark, folder)), LENGTH_OVER, TOTAL_OVER)
+
+
+def seasonal_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return attention.seasonal_pages(_dense_pages(spark, folder))
+
+
+def attention_bursts(spark: SparkSession, folder: str, factor: float = 3) -> DataFrame:
+    return attention.attention_bursts(_dense_observations(spark, folder), factor, LENGTH_OVER, TOTAL_OVER)
 
 
+def merge_title_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    return attention.merge_title_spellings(_dense_observations(spark, folder))
+
 
 # -- export and viewer -------------------------------------------------------
 
@@ -336,7 +359,14 @@ def _model(spark: SparkSession, folder: str) -> list[list[float]]:
 
 
 def read_curves_csv(spark: SparkSession, folder: str) -> DataFrame:
-    return curves_csv.read_curves(read_table(spark, folder, "curve_lines"))
+    """Accepted curve lines; the rejected ones are stored beside them with a reason."""
+    lines = read_table(spark, folder, "curve_lines")
+    _store(curves_csv.rejected(lines), "rejected_curves")
+    return curves_csv.read_curves(lines)
+
+
+def rejected_curve_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return curves_csv.rejected(read_table(spark, folder, "curve_lines"))
 
 
 def seed_centroids(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
@@ -354,8 +384,17 @@ def fast_dtw_distance(spark: SparkSession, folder: str, radius: int = 1) -> Data
     return pairs.select(
         "pair_id",
         dtw.distance(F.col("left_series"), F.col("right_series"), "fast_dtw", radius)
-        .alias("distance"),
-        dtw.distance(F.col("left_series"), F.col("right_series")).alias("exact_distance"))
+        .alias("distance"))
+
+
+def fast_dtw_error(spark: SparkSession, folder: str, radius: int = 1) -> DataFrame:
+    """How far the fast distance lies above the exact one."""
+    x, y = F.col("left_series"), F.col("right_series")
+    error = F.col("fast_distance") - F.col("exact_distance")
+    return (read_table(spark, folder, "series_pairs")
+            .select("pair_id", dtw.distance(x, y).alias("exact_distance"),
+                    dtw.distance(x, y, "fast_dtw", radius).alias("fast_distance"))
+            .withColumns({"error": error, "relative_error": F.when(F.col("exact_distance") != 0, error / F.col("exact_distance"))}))
 
 
 def dtw_assign(spark: SparkSession, folder: str) -> DataFrame:
@@ -405,30 +444,76 @@ def _run_report(spark: SparkSession, run: clustering.KMeansRun) -> DataFrame:
         "cluster_id int, centroid array<double>, rounds int, converged boolean")
 
 
+def _seeded_kmeans(members: DataFrame, k: int, max_rounds: int, metric="dtw",
+                   **options) -> clustering.KMeansRun:
+    """k-means from the first ``k`` members by key; the rounds are stored as a table."""
+    members = cut_lineage(members)
+    seeds = clustering.read_centroids(clustering.seed_centroids(members, k))
+    run = clustering.kmeans(members, seeds, max_rounds, metric, **options)
+    _store(run.rounds_frame(members.sparkSession), "kmeans_rounds")
+    return run
+
+
 def dtw_cluster_curves(spark: SparkSession, folder: str, k: int = 3,
                        max_rounds: int = 100) -> DataFrame:
-    members = _members(spark, folder)
-    seeds = [list(r["centroid"]) for r in
-             clustering.seed_centroids(members, k).orderBy("cluster_id").collect()]
-    return _run_report(spark, clustering.kmeans(members, seeds, max_rounds, "dtw"))
+    """Final centroids; the rounds and the lines that are no members are stored beside them."""
+    _store(curves_csv.rejected(read_table(spark, folder, "curve_lines"), 12), "rejected_curves")
+    return _run_report(spark, _seeded_kmeans(_members(spark, folder), k, max_rounds))
+
+
+def dtw_cluster_rounds(spark: SparkSession, folder: str, k: int = 3,
+                       max_rounds: int = 100) -> DataFrame:
+    """Centroids, sizes, moves and cost of every round of the DTW clustering."""
+    run = _seeded_kmeans(_members(spark, folder), k, max_rounds, count_moves=True)
+    return run.rounds_frame(spark)
 
 
 def fast_dtw_kmeans(spark: SparkSession, folder: str, k: int = 3, max_rounds: int = 100,
                     radius: int = 1) -> DataFrame:
-    members = _members(spark, folder)
-    seeds = [list(r["centroid"]) for r in
-             clustering.seed_centroids(members, k).orderBy("cluster_id").collect()]
-    run = clustering.kmeans(members, seeds, max_rounds, "fast_dtw", radius)
-    return _run_report(spark, run)
+    return _run_report(spark, _seeded_kmeans(_members(spark, folder), k, max_rounds, "fast_dtw", radius=radius))
+
+
+def cluster_by_own_distance(spark: SparkSession, folder: str, distance=dtw.dtw_kernels.shape_block,
+                            k: int = 3, max_rounds: int = 100) -> DataFrame:
+    """Cluster curves under any distance, such as one between shapes; see ``dtw.distance``.
+
+    Only curves with a sum above zero have a shape.
+    """
+    volume = F.aggregate("curve", F.lit(0.0), lambda a, b: a + b)
+    run = _seeded_kmeans(_members(spark, folder).where(volume > 0), k, max_rounds, distance)
+    return run.frame(spark).withColumns({"rounds": F.lit(run.rounds), "converged": F.lit(run.converged)})
+
+
+def _with_features(curves: DataFrame) -> DataFrame:
+    """Pages with their monthly totals as ``totals`` and as numbers to cluster, computed once."""
+    return cut_lineage(curves.select(*KEY, F.col("curve").alias("totals"),
+                                     F.col("curve").cast("array<double>").alias("curve")))
+
+
+def cluster_pages_by_dtw(spark: SparkSession, folder: str, k: int = 3, max_rounds: int = 100) -> DataFrame:
+    """From dump lines to pages labelled by DTW clustering.
+
+    The centroids of each round, the last being the final ones, and a summary with
+    the rounds run and whether they converged are stored beside the result.
+    """
+    pages = _with_features(_dense_pages(spark, folder))
+    run = _seeded_kmeans(pages, k, max_rounds)
+    _store(_run_report(spark, run), "final_centroids")
+    return clustering.assign(pages, run.centroids).select(*KEY, F.col("totals").alias("curve"), "cluster_id", "distance")
+
+
+def cluster_profile_by_project(spark: SparkSession, folder: str, k: int = 4, max_iter: int = 200) -> DataFrame:
+    """Whether Euclidean clusters follow projects: each project's pages by cluster."""
+    pages = _with_features(_dense_pages(spark, folder))
+    centres = clustering.fit_euclidean(pages, k, max_iter)
+    return attention.cluster_profile(clustering.assign(pages, centres, "euclidean"), centres, k)
 
 
 def kmeans_fit(spark: SparkSession, folder: str, k: int = 4, max_iter: int = 200) -> DataFrame:
-    curves = sustained_pages(spark, folder)
+    curves = _with_features(sustained_pages(spark, folder))
     centres = clustering.fit_euclidean(curves, k, max_iter)
     sizes = clustering.centre_sizes(clustering.assign(curves, centres, "euclidean"), centres)
-    return spark.createDataFrame(
-        [(i, c, sizes[i]) for i, c in enumerate(centres)],
-        "cluster_id int, center array<double>, members bigint")
+    return clustering.centroid_frame(spark, centres, sizes).withColumnRenamed("centroid", "center")
 
 
 def kmeans_predict(spark: SparkSession, folder: str) -> DataFrame:
@@ -444,13 +529,11 @@ def kmeans_cost_by_k(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_and_export(spark: SparkSession, folder: str, k: int = 4, max_iter: int = 200,
                        fraction: float = 0.1, seed: int = 917) -> DataFrame:
     """Fit on every resampling curve, label a keyed 10% sample and export it as CSV."""
-    curves = sustained_pages(spark, folder)
+    curves = _with_features(sustained_pages(spark, folder))
     centres = clustering.fit_euclidean(curves, k, max_iter)
-    log.info("fitted centres: %s", centres)
-    sample = sampling.sample_curves(curves, fraction, seed)
-    labelled = clustering.assign(
-        sample.withColumn("curve", F.col("curve").cast("array<double>")), centres, "euclidean")
-    flat = labelled.join(sample.withColumnRenamed("curve", "totals"), KEY).select(
+    _store(clustering.centroid_frame(spark, centres), "fitted_centres")
+    sample = curves.where(sampling.key_hash_keep(F.col("project"), F.col("page"), fraction, seed))
+    flat = clustering.assign(sample, centres, "euclidean").select(
         "cluster_id", F.col("project").alias("project_name"), F.col("page").alias("page_name"),
         *[F.col("totals")[i].alias(f"v{i + 1}") for i in range(12)])
     path = work_dir(spark, "export")

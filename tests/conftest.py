@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["dump_lines", "curve_lines", "export_lines", "lookup_requests", "series_pairs",
+TABLES = ["dump_lines", "dense_lines", "curve_lines", "export_lines", "lookup_requests", "series_pairs",
           "model_centroids"]
 
 

@@ -112,3 +112,80 @@ def test_mllib_recovers_separated_groups(spark):
         F.count_distinct("cluster_id").alias("ids")).collect()
     assert all(r["ids"] == 1 for r in groups)
     assert sorted(clustering.centre_sizes(labelled, centres)) == [10, 10, 10, 10]
+
+
+def _fast_by_cells(x, y, radius=1):
+    """FastDTW as defined, cell by cell: cost and path."""
+    n, m = len(x), len(y)
+    cells = {(i, j) for i in range(n) for j in range(m)}
+    if min(n, m) >= radius + 2:
+        halves = [[(v[i] + v[i + 1]) / 2 for i in range(0, len(v) - 1, 2)] for v in (x, y)]
+        near = range(-radius, radius + 1)
+        cells &= {(2 * (i + a) + e, 2 * (j + b) + f) for i, j in _fast_by_cells(*halves, radius)[1]
+                  for a in near for b in near for e in (0, 1) for f in (0, 1)}
+    best = {(-1, -1): (0.0, None)}
+    for i, j in sorted(cells):
+        before = min(((i - 1, j - 1), (i - 1, j), (i, j - 1)), key=lambda c: best.get(c, (np.inf,))[0])
+        best[i, j] = best.get(before, (np.inf,))[0] + abs(x[i] - y[j]), before
+    path, at = [], (n - 1, m - 1)
+    while at != (-1, -1):
+        path.append(at)
+        at = best[at][1]
+    return best[n - 1, m - 1][0], path
+
+
+# Values without ties between paths, so that there is one right path.
+@settings(max_examples=60, deadline=None)
+@given(st.integers(1, 45), st.integers(1, 45), st.integers(1, 2), st.integers(0, 10 ** 6))
+def test_fast_dtw_follows_its_definition(n, m, radius, seed):
+    x, y = (np.random.default_rng(seed + k).random((2, size)) * 50 for k, size in enumerate((n, m)))
+    got = dtw_kernels.fast_dtw_block(x, y, radius)
+    assert got == pytest.approx([_fast_by_cells(list(a), list(b), radius)[0] for a, b in zip(x, y)])
+
+
+def test_fast_dtw_of_hourly_years_keeps_memory_low():
+    import tracemalloc
+    x, y = (np.random.default_rng(k).random((1, 8760)) for k in range(2))
+    tracemalloc.start()
+    fast = dtw_kernels.fast_dtw_block(x, y)[0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 << 20  # a full matrix takes over 600 MB
+    assert fast >= dtw_kernels.dtw_block(x, y)[0]
+
+
+def test_own_distance_ignores_volume(spark):
+    curves = [("a", [9, 1, 1]), ("b", [1, 1, 9]), ("c", [90, 10, 10]), ("d", [10, 20, 90])]
+    runs = []
+    for scale in (1, 2):
+        members = _members(spark, [(p, [scale * v for v in c]) for p, c in curves])
+        seeds = clustering.read_centroids(clustering.seed_centroids(members, 2))
+        runs.append(clustering.kmeans(members, seeds, metric=dtw_kernels.shape_block))
+    one, two = runs
+    assert one.members == two.members == [2, 2] and one.converged
+    assert one.centroids == [[49.5, 5.5, 5.5], [5.5, 10.5, 49.5]]
+    assert two.centroids == [[2 * v for v in c] for c in one.centroids] and one.rounds == two.rounds
+
+
+def test_rounds_report_moves_and_cost(spark):
+    members = _members(spark, [("a", [0]), ("b", [4]), ("c", [4.5]), ("d", [20])])
+    run = clustering.kmeans(members, [[0.0], [6.0]], count_moves=True)
+    rows = [tuple(r) for r in run.rounds_frame(spark).orderBy("round", "cluster_id").collect()]
+    # Round 1: a | b c d; round 2 moves b and c to a; round 3 changes nothing.
+    mean = 8.5 / 3
+    assert rows == [
+        (0, 0, [0.0], None, None, None), (0, 1, [6.0], None, None, None),
+        (1, 0, [0.0], 1, None, 0.0), (1, 1, [9.5], 3, None, 17.5),
+        (2, 0, [mean], 3, 2, 8.5), (2, 1, [20.0], 1, 0, 10.5),
+        (3, 0, [mean], 3, 0, pytest.approx(mean + (4 - mean) + (4.5 - mean))), (3, 1, [20.0], 1, 0, 0.0)]
+    assert run.converged
+
+
+def test_rejected_curves_name_the_field(spark):
+    from attention_curves.sources import curves_csv
+    lines = [None, "", "en,Page", "en,Page,1,n/a,x", "en,A,b,1", "en,Page,1,", "en,Page, 5 ,5.0"]
+    df = spark.createDataFrame([("f", x) for x in lines], "file_name string, line string")
+    got = [(r["line"], r["reason"], r["field"]) for r in curves_csv.rejected(df).collect()]
+    assert got == [(None, "null_line", None), ("", "no_values", None), ("en,Page", "no_values", None),
+                   ("en,Page,1,n/a,x", "not_a_number", 4), ("en,A,b,1", "not_a_number", 3), ("en,Page,1,", "not_a_number", 4)]
+    assert curves_csv.read_curves(df).count() == 1

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from attention_curves.functions import dtw
-from attention_curves.operators import clustering, reports, series, viewer
+from attention_curves.operators import attention, clustering, reports, series, viewer
 from attention_curves.plans import jobs
 from attention_curves.sources import curves_csv, dumps, export_csv
 from attention_curves.streaming import dumps_stream, requests_stream
@@ -69,6 +69,9 @@ CASES = {
     "trending_requests": (jobs.trending_requests, viewer.TRENDING_REQUESTS_SQL),
     "similar_pages": (jobs.similar_pages, viewer.SIMILAR_PAGES_SQL),
     "read_curves_csv": (jobs.read_curves_csv, curves_csv.READ_CURVES_CSV_SQL),
+    "rejected_curve_lines": (jobs.rejected_curve_lines, curves_csv.REJECTED_CURVE_LINES_SQL),
+    "seasonal_pages": (jobs.seasonal_pages, attention.SEASONAL_PAGES_SQL),
+    "attention_bursts": (jobs.attention_bursts, attention.ATTENTION_BURSTS_SQL),
     "seed_centroids": (jobs.seed_centroids, clustering.SEED_CENTROIDS_SQL),
     "dtw_distance": (jobs.dtw_distance, dtw.DTW_DISTANCE_SQL),
     "dtw_assign": (jobs.dtw_assign, clustering.DTW_ASSIGN_SQL),
@@ -84,7 +87,7 @@ CASES = {
     "upsert_month_totals": (jobs.upsert_month_totals, series.MONTH_TOTALS_SQL),
 }
 
-# Statements only for the final state of the streaming jobs (checked end to end elsewhere).
+# Statements for the final state of the streaming jobs; here they only have to run.
 STREAM_SQL = [dumps_stream.HOURLY_HITS_SQL, requests_stream.REQUEST_COUNTS_SQL]
 
 
