@@ -22,9 +22,6 @@ def year_selection_regex(year: int = 2014) -> str:
     return rf"^{year}/{year}-(0[1-9]|1[0-2])/pagecounts-{year}[^/]*$"
 
 
-def month_folder_regex(year: int, month: int) -> str:
-    return rf"^{year}/{year}-{month:02d}/pagecounts-{year}[^/]*$"
-
 
 def is_selected(file_name: Column, year: int = 2014) -> Column:
     return file_name.rlike(year_selection_regex(year))

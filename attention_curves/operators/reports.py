@@ -18,14 +18,14 @@ from ..sources.dumps import ACCEPTED_LINES_SQL
 from . import series
 
 
-def coverage_by_month(selected: DataFrame, observations: DataFrame) -> DataFrame:
+def coverage_by_month(selected_files: DataFrame, observations: DataFrame) -> DataFrame:
     """Per month 1-12: selected files, accepted lines, distinct pages and hits.
 
-    ``selected`` are the distinct lines of the year's files, ``observations``
-    the accepted ones.  Months without lines report zeros and null hits.
+    ``selected_files`` are the year's files with their month, ``observations``
+    the accepted lines.  Months without lines report zeros and null hits.
     """
     spark = observations.sparkSession
-    files = selected.groupBy("month").agg(F.count_distinct("file_name").alias("files"))
+    files = selected_files.groupBy("month").agg(F.count_distinct("file_name").alias("files"))
     acc = observations.groupBy("month").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct(*KEY).alias("pages"),

@@ -26,8 +26,3 @@ def sample_curves(curves: DataFrame, fraction: float = 0.1, seed: int = 917) ->
     """Keyed sample without replacement of ``(project, page, curve)`` rows."""
     return curves.where(key_hash_keep(F.col("project"), F.col("page"), fraction, seed)).select(
         *KEY, "curve")
-
-
-def bernoulli_sample(df: DataFrame, fraction: float = 0.1, seed: int = 917) -> DataFrame:
-    """Spark's own seeded sample; it depends on partitioning, so it is not the default."""
-    return df.sample(False, fraction, seed)

@@ -122,7 +122,10 @@ def monthly_curves(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_dense(spark: SparkSession, folder: str, length_over: int = LENGTH_OVER) -> DataFrame:
-    return series.filter_dense(year_series(spark, folder), length_over)
+    """Year series of densely observed pages; only theirs are put together."""
+    obs = _observations(spark, folder)
+    dense = obs.groupBy(*KEY).count().where(F.col("count") > length_over)
+    return series.year_series(series.month_series(obs.join(dense, KEY, "left_semi")))
 
 
 def exclude_projects(spark: SparkSession, folder: str, marker: str = ".mw") -> DataFrame:
@@ -158,12 +161,7 @@ def prepare_resampling_set(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_resolutions(spark: SparkSession, folder: str) -> DataFrame:
-    obs = _observations(spark, folder)
-    year = series.year_series(series.month_series(obs))
-    working = series.working_set(year, LENGTH_OVER)
-    curves = series.filter_total(series.filter_complete(
-        series.monthly_curves(series.month_totals(obs))), TOTAL_OVER)
-    return series.join_resolutions(working, curves)
+    return resampling_set(spark, folder)
 
 
 def sustained_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,9 +186,8 @@ def check_resolutions(spark: SparkSession, folder: str) -> DataFrame:
 
 def coverage_by_month(spark: SparkSession, folder: str) -> DataFrame:
     lines = _dump_lines(spark, folder)
-    selected = dumps.distinct_lines(dumps.select_year_dumps(lines).select(
-        "file_name", "line_no", "month"))
-    return reports.coverage_by_month(selected, dumps.accepted_observations(lines))
+    files = dumps.select_year_dumps(lines).select("file_name", "month").distinct()
+    return reports.coverage_by_month(files, dumps.accepted_observations(lines))
 
 
 def project_month_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -152,35 +152,20 @@ def filter_field_count(dump_lines: DataFrame, n: int = 4) -> DataFrame:
     )
 
 
-def month_calendar(spark, year_months: int = 12) -> DataFrame:
-    return spark.range(1, year_months + 1).select(F.col("id").cast("int").alias("month"))
-
-
 def scan_or_empty(dump_lines: DataFrame, year: int = 2014) -> DataFrame:
     """Files and distinct lines per month folder of ``year``; empty months give zeros.
 
-    Months without files are logged.  The check is a 12-row aggregate, so the
-    only data brought to the driver is one count per month.
+    Months without files are logged.  Lines are counted per file, then per month;
+    at most 12 rows reach the driver.
     """
-    sel = select_year_dumps(dump_lines, year)
-    per_month = sel.groupBy("month").agg(
-        F.count_distinct("file_name").alias("files"),
-        F.count_distinct("file_name", "line_no").alias("lines"),
-    )
-    out = (
-        month_calendar(dump_lines.sparkSession)
-        .join(per_month, "month", "left")
-        .select(
-            "month",
-            F.coalesce("files", F.lit(0)).cast("bigint").alias("files"),
-            F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
-        )
-    )
-    present = {r["month"] for r in sel.select("month").distinct().collect()}
-    for m in range(1, 13):
-        if m not in present:
-            log.warning("no page-count files for %d-%02d; the month yields no rows", year, m)
-    return out
+    per_file = (distinct_lines(select_year_dumps(dump_lines, year).select("month", "file_name", "line_no"))
+                .groupBy("month", "file_name").agg(F.count(F.lit(1)).alias("lines")))
+    found = {r["month"]: (r["files"], r["lines"]) for r in per_file.groupBy("month").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("lines").alias("lines")).collect()}
+    for month in sorted(set(range(1, 13)) - found.keys()):
+        log.warning("no page-count files for %d-%02d; the month yields no rows", year, month)
+    return dump_lines.sparkSession.createDataFrame(
+        [(month, *found.get(month, (0, 0))) for month in range(1, 13)], "month int, files bigint, lines bigint")
 
 
 # DuckDB statement of the accepted lines, as a WITH list that later statements
