@@ -1,28 +1,26 @@
 """Daily request counts per requested page, kept current from the request stream.
 
-The counting is Spark's own stateful aggregation: the state store keeps one
-running count per ``(day, project, page)`` and the checkpoint makes restarts
-exactly-once.  Each micro-batch hands the keys it changed, with their new
-counts, to ``foreachBatch``, which stores them as one published batch folder.
-The current table is the latest count of every key, so replaying a batch or
-restarting the stream never counts a request twice.  Null projects or pages
-form their own groups.
+Each micro-batch is counted on its own and stored as one published batch folder;
+the current table is the sum over all of them.  A batch costs what its requests
+cost, whatever the history, and nothing is kept in memory between batches.  A
+batch that is replayed after a restart finds its folder and is not counted twice.
+Null projects or pages form their own groups.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import timefmt
 from ..sources.export_csv import LABELLED_ROWS_SQL
-from .batch_store import BatchStore
+from .batch_store import BatchStore, run_available
 
-UPDATES_SCHEMA = "day date, project string, page string, requests bigint, batch bigint"
+COUNTS_SCHEMA = "day date, project string, page string, requests bigint"
 
 
 def daily_counts(requests: DataFrame) -> DataFrame:
-    """Streaming (or batch) counts per UTC day and exact requested key."""
+    """Counts per UTC day and exact requested key."""
     day = timefmt.utc_wall_clock(requests, "requested_at").cast("date")
     return requests.groupBy(day.alias("day"), "project", "page").agg(
         F.count(F.lit(1)).alias("requests"))
@@ -32,23 +30,17 @@ class RequestCounts:
     def __init__(self, root: str):
         self.store = BatchStore(root)
 
-    def handle(self, updates: DataFrame, batch_id: int) -> None:
-        self.store.write_batch(updates.sparkSession, batch_id, {
-            "updates": (updates.withColumn("batch", F.lit(batch_id).cast("bigint")), None)})
+    def handle(self, requests: DataFrame, batch_id: int) -> None:
+        self.store.write_batch(requests.sparkSession, batch_id, {"counts": (daily_counts(requests), None)})
 
     def start(self, requests: DataFrame, checkpoint: str):
         """Run over what the source holds now, then stop; restartable from ``checkpoint``."""
-        q = (daily_counts(requests).writeStream.outputMode("update")
-             .foreachBatch(self.handle).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-        q.awaitTermination()
-        return q
+        return run_available(requests, self.handle, checkpoint)
 
     def current(self, spark: SparkSession, exported_keys: DataFrame) -> DataFrame:
-        """Latest count of every key, flagged when the export holds the page."""
-        upd = self.store.read(spark, "updates", UPDATES_SCHEMA)
-        latest = upd.groupBy("day", "project", "page").agg(
-            F.max_by("requests", "batch").alias("requests"))
+        """Requests of every key so far, flagged when the export holds the page."""
+        latest = self.store.read(spark, "counts", COUNTS_SCHEMA).groupBy("day", "project", "page").agg(
+            F.sum("requests").alias("requests"))
         found = exported_keys.select("project", "page").distinct().withColumn(
             "exported", F.lit(True))
         return latest.join(found, ["project", "page"], "left").select(
