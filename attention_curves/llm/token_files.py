@@ -20,8 +20,8 @@ CACHED_WORDS = 300_000
 SEGMENT = 1000 * range_coder.BLOCK  # ids coded side by side
 SEGMENTS = "shard int, start bigint, n_ids bigint, doc_ids binary, lengths binary, blocks array<binary>"
 MARK = "\x1f"  # set between words
-# Runs of white space, and of punctuation before a comma or full stop, are tokenized as one.
-SPACES = re.compile(r"\s\s|\s\Z")
+# Runs of white space, and of punctuation or a space before a comma or full stop, are tokenized as one.
+SPACES = re.compile(r"\s[\s.,]|\s\Z")
 SIGNS, OTHER_SIGNS = re.compile(r"[!-/:-@\[-`{-~][.,]"), re.compile(r"[^\w\s\x00-\x7f][.,]")
 
 

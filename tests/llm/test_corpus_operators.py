@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from attention_curves.llm import (decontaminate, html_text, language_id, license_templates, packing, quality_outliers, range_coder, simhash_dedup,
                                   substring_dedup, token_counts, token_files)
 
-ODD = [None, "", " ", "a", "\n\n", "a" * 700, "ab" * 400, "a  b\t c ", "é…, ß", "x<|endoftext|> y", "</s> <s>", "１２ x"]
+ODD = [None, "", " ", "a", "\n\n", "a" * 700, "ab" * 400, "a  b\t c ", "é…, ß", "x<|endoftext|> y", "</s> <s>", "１２ x", "a , b", "a . b"]
 OPERATORS = {
     "licenses": license_templates.scan_licenses, "tokens": token_counts.count_tokens, "quality": quality_outliers.judge_quality,
     "repeats": substring_dedup.remove_repeats, "near copies": simhash_dedup.near_duplicates,
