@@ -1,6 +1,7 @@
 """Benchmark items in a corpus: SimHash over item-sized windows, verified by weighted shingles.
 
 For each benchmark item, windows of the item's own length slide over the texts.
+A text shorter than the item is a window by itself.
 A window's SimHash is compared with the items' through a multi-index: the 64 bits
 are cut into one block more than the radius, so any fingerprint within the radius
 agrees in at least one whole block.  Candidates count if the shingles they share,
@@ -96,6 +97,8 @@ class Items:
         best: dict[int, tuple[int, int, int, float]] = {}
         for size, places in self.shared(words).items():
             if size > len(words):
+                hashes = _shingles(words)
+                self._compare(hashes, self.near(size, int(_simhash(_votes(hashes).sum(axis=0)))), 0, len(words), least, best)
                 continue
             hits = np.unique(places)
             width = max(1, size - SHINGLE + 1)
@@ -116,13 +119,16 @@ class Items:
         sums = np.cumsum(np.vstack([np.zeros((1, 64), np.int32), _votes(hashes)]), axis=0)
         prints = _simhash(sums[width:] - sums[:-width])
         for start, print_ in zip(starts, prints.tolist()):
-            for at in self.near(size, print_):
-                item, _, wanted, _ = self.items[at]
-                seen = Counter(hashes[start - first:start - first + width])
-                common = (seen & wanted).total()
-                likeness = common / (2 * width - common)
-                if likeness >= least and likeness > best.get(at, (0, 0, 0, 0.0))[3]:
-                    best[at] = (item, start, size, likeness)
+            self._compare(hashes[start - first:start - first + width], self.near(size, print_), start, size, least, best)
+
+    def _compare(self, hashes, near, start, size, least, best) -> None:
+        """Note a window, given by its shingles, for each of the items near it that it is like enough and fits best so far."""
+        for at in near:
+            item, _, wanted, _ = self.items[at]
+            common = (Counter(hashes) & wanted).total()
+            likeness = common / (len(hashes) + wanted.total() - common)
+            if likeness >= least and likeness > best.get(at, (0, 0, 0, 0.0))[3]:
+                best[at] = (item, start, size, likeness)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, radius: int = RADIUS) -> DataFrame:

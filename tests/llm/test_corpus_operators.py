@@ -142,6 +142,13 @@ def test_leaks_are_found_and_edited_ones_too(spark):
     assert {(r.doc_id, r.item_id): round(r.similarity, 2) for r in decontaminate.contamination(docs, items).collect()} == {(10, 1): 1.0, (11, 1): 0.9}
 
 
+def test_leaks_in_texts_shorter_than_the_item():
+    words = [b"w%d" % i for i in range(60)]
+    items = decontaminate.Items([(1, b" ".join(words))])
+    assert items.find(b" ".join(words[:-1]), 0.8) == [(1, 0, 59, 55 / 56)]
+    assert items.find(b" ".join(words[10:50]), 0.8) == []
+
+
 def test_packing_keeps_all_tokens_and_fits(spark):
     r = random.Random(4)
     lengths = spark.createDataFrame([(i, r.choice([None, 0, r.randint(1, 900), r.randint(1, 30000)])) for i in range(500)], "doc_id long, n_tokens long")
