@@ -30,11 +30,16 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 bytes or more that an earlier document has; drop documents of which nothing is left."""
-    cut = (substring_dedup.remove_repeats(docs).filter("n_removed = 0 OR trim(kept) != ''")
+    """Cut passages of 50 bytes or more that an earlier document has; drop documents of which nothing is left.
+
+    Rows without an id stay as they are.
+    """
+    known = docs.filter("doc_id IS NOT NULL")
+    cut = (substring_dedup.remove_repeats(known).filter("n_removed = 0 OR trim(kept) != ''")
            .select("doc_id", F.col("kept").alias("text"), F.length("kept").cast("long").alias("n_chars")))
     changed = [c for c in ("text", "n_chars") if c in docs.columns]
-    return docs.drop(*changed).dropDuplicates(["doc_id"]).join(cut.select("doc_id", *changed), "doc_id").select(*docs.columns)
+    return (known.drop(*changed).dropDuplicates(["doc_id"]).join(cut.select("doc_id", *changed), "doc_id").select(*docs.columns)
+            .union(docs.filter("doc_id IS NULL")))
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

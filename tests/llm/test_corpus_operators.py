@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from attention_curves.llm import (decontaminate, html_text, language_id, license_templates, packing, quality_outliers, range_coder, simhash_dedup,
                                   substring_dedup, token_counts, token_files)
 
@@ -64,6 +65,13 @@ def test_repeated_passages_equal_brute_force(docs, texts):
     assert got == want and sum(w[1] for w in want.values()) > 1000
 
 
+def test_rows_without_an_id_pass_the_removal_of_repeats(spark):
+    text = "the same words in every text, and more than fifty bytes of them"
+    docs = spark.createDataFrame([(1, text), (2, text), (3, text + " but"), (None, text), (None, text), (None, None)], "doc_id long, text string")
+    found = [tuple(r) for r in corpus_pipeline.repeated_passages(spark, docs, "").collect()]
+    assert sorted(found, key=str) == sorted([(1, text), (3, " but"), (None, text), (None, text), (None, None)], key=str)
+
+
 def test_near_copies_equal_brute_force(docs, texts):
     prints = {i: simhash_dedup.fingerprint((t or "").encode()) for i, t in texts.items()}
     group = {i: i for i in prints}
