@@ -15,7 +15,7 @@ SIZES = (1, 2, 3)
 CHUNK = 1 << 20  # characters scored at a time
 UNKNOWN = "und"
 
-_LETTERS = np.array([chr(i).isalpha() for i in range(1 << 16)])
+_LETTERS = np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
 
 
 @dataclass
@@ -29,7 +29,7 @@ class Model:
 def features_of(text: str) -> np.ndarray:
     """Hashed n-grams of a text's words in lower case; other characters count as word gaps.  Empty without letters."""
     codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    letters = _LETTERS[np.minimum(codes, 0xFFFF)] | (codes > 0xFFFF)
+    letters = _LETTERS[codes]
     if not letters.any():
         return np.zeros(0, np.int64)
     codes = np.where(letters, codes, 32)

@@ -141,6 +141,11 @@ def test_languages_of_held_out_documents(spark, sf_dir):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 
+def test_texts_without_letters_have_no_language():
+    model = language_id.Model(["xx"], np.zeros(1), np.zeros((1 << language_id.BITS, 1), np.float32))
+    assert [language_id.score(t, model)[0] for t in ("\U0001F600 \U0001F680!", "12", "\U00020000", "a")] == ["und", "und", "xx", "xx"]
+
+
 def test_leaks_are_found_and_edited_ones_too(spark):
     words = [f"w{i}" for i in range(400)]
     items = spark.createDataFrame([(1, " ".join(words[:60])), (2, " ".join(words[100:120])), (3, None)], "item_id long, text string")
