@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -20,22 +22,41 @@ TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|ifra
                    r"<[!?][^>]*>|</?([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
 # Elements whose text is never the page's own: navigation, page furniture, forms and controls.
 FURNITURE = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "object", "canvas"}
-# Words in a class, id or role that mark furniture.
-MARKS = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|"
-                   r"consent|notice|gdpr|popup|modal|nav|navbar|navigation|menu|breadcrumbs?|sidebar|side-bar|widget|footer|masthead|comments?|disqus|repl(?:y|ies)|"
-                   r"share|sharing|social|related|recommended|newsletter|subscribe|signup|pagination|pager|complementary|contentinfo|search)(?![a-z])", re.I)
+CONTROLS = {"nav", "menu", "select", "button", "object", "canvas"}  # furniture however much text it has
+# Names in a class, id or role that mark furniture, alone or joined as in ``cookie-notice``.
+_MARK = (r"(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|gdpr|popup|modal|nav|navbar|navigation|menu|breadcrumbs?|"
+         r"sidebar|side-bar|widget|footer|masthead|comments?|disqus|repl(?:y|ies)|share|sharing|social|related|recommended|newsletter|subscribe|signup|"
+         r"pagination|pager|complementary|contentinfo|search)")
+MARKS = re.compile(rf"{_MARK}(?:[-_]+{_MARK})*", re.I)
+NAMES = re.compile(r"(?<![\w-])(?:class|id|role|(aria-label))\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+LONG = 1000  # characters; menus and notices with most of a page's text are shorter
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small",
           "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 COPY_SHARE = 0.8  # a neighbour that shares this much of the page's text is a copy and shows no template
 
 
+@lru_cache(maxsize=10_000)
+def is_marked(attributes: str) -> bool:
+    """Whether an element's whole class names, id, role or label call it furniture."""
+    for label, *values in NAMES.findall(attributes):
+        value = "".join(values)
+        if any(map(MARKS.fullmatch, [value.strip()] if label else value.split())):
+            return True
+    return False
+
+
 def lines_of(html: str) -> list[tuple[str, bool]]:
-    """Text of a page's blocks in page order, without furniture; true for those inside an article or main element."""
+    """Text of a page's blocks in page order, without furniture; true for those inside an article or main element.
+
+    An element that holds an article or main element, or most of a long page's
+    text, is no furniture, whatever it is called.
+    """
     found: list[tuple[str, bool]] = []
     text: list[str] = []
     at = inside = 0
-    skipped, depth = "", 0  # the furniture element being skipped, and how many of its name are open
+    opened: list[list] = []  # furniture around the current place: name, how many of that name are open, first line
+    furniture: list[tuple[str, int, int]] = []  # name, first line and end
 
     def end_block() -> None:
         line = " ".join(unescape("".join(text)).split())
@@ -44,30 +65,40 @@ def lines_of(html: str) -> list[tuple[str, bool]]:
         text.clear()
 
     for token in TOKEN.finditer(html):
-        if not skipped:
-            text.append(html[at:token.start()])
+        text.append(html[at:token.start()])
         at = token.end()
         name = (token[2] or "").lower()
         if not name:
             continue
         closing = html[token.start() + 1] == "/"
-        if skipped:
-            if name == skipped:
-                depth += -1 if closing else 1
-                skipped = skipped if depth else ""
-            continue
         if name not in INLINE:
             end_block()
+        for k, element in enumerate(opened):
+            if element[0] == name:
+                element[1] += -1 if closing else 1
+                if not element[1]:
+                    end_block()
+                    furniture += [(n, first, len(found)) for n, _, first in opened[k:]]
+                    del opened[k:]
+                    break
         if name in ("article", "main"):
             inside = max(0, inside + (-1 if closing else 1))
+            opened.clear()
         elif not closing and name not in EMPTY and name != "body" and name != "html" and not token[3].endswith("/"):
-            furniture = name in FURNITURE and not (name == "header" and inside) or MARKS.search(token[3])
-            if furniture and html.find(f"</{token[2]}", at) >= 0:  # an element without an end would take the rest of the page with it
-                skipped, depth = name, 1
-    if not skipped:
-        text.append(html[at:])
+            if ((name in FURNITURE and not (name == "header" and inside) or is_marked(token[3]))
+                    and html.find(f"</{token[2]}", at) >= 0):  # an element without an end would take the rest of the page with it
+                end_block()
+                opened.append([name, 1, len(found)])
+    text.append(html[at:])
     end_block()
-    return found
+    furniture += [(n, first, len(found)) for n, _, first in opened]
+    sizes = [0, *accumulate(len(line) for line, _ in found)]
+    gone = set()
+    for name, first, end in furniture:
+        size = sizes[end] - sizes[first]
+        if name in CONTROLS or size < LONG or 2 * size <= sizes[-1]:
+            gone.update(range(first, end))
+    return [line for i, line in enumerate(found) if i not in gone]
 
 
 def shared_lines(lines: list[str], others: list[str]) -> set[int]:

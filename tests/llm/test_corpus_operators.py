@@ -190,3 +190,10 @@ def test_pages_lose_furniture_and_shared_lines(spark):
     assert got[3] == "" and got[4] == "plain" and got[1].startswith(("One bold & more", "Shared line One bold & more"))
     own = [("Menu", False), ("Mine", False), ("Foot", False)]
     assert html_text.main_text(own, [("Menu", False), ("Yours", False), ("Foot", False)]) == "Mine"
+
+
+def test_only_whole_names_mark_furniture_and_never_around_the_text():
+    for wrapper in ("layout has-sidebar", "no-comments content", "search-result-page", "search"):
+        assert html_text.lines_of(f"<div class='{wrapper}'><nav>Menu</nav><article>Mine</article></div>") == [("Mine", True)]
+    assert html_text.lines_of("<p>Mine<div class='box sidebar'>Other</div><div class=with-sidebar>Too</div>") == [("Mine", False), ("Too", False)]
+    assert html_text.lines_of(f"<form><select>One</select><p>{'x' * 2000}</form><p>End") == [("x" * 2000, False), ("End", False)]
