@@ -2,9 +2,9 @@
 
 Pages whose URLs lie close together come from the same template.  Their lines are
 aligned by a longest common subsequence, and the lines that both share, such as
-menus and notices, are deleted.  What a page's own markup says comes first: text
-marked as navigation, advertising, comments and the like is no candidate, and an
-``article`` or ``main`` element is, even where it quotes its neighbour.
+menus and notices, are deleted.  A page's own markup supports this: text marked as
+navigation, advertising, comments and the like is no candidate, and text in an
+``article`` or ``main`` element stays even where the neighbour has it too.
 """
 
 from __future__ import annotations
@@ -130,8 +130,7 @@ def main_text(lines: list[tuple[str, bool]], neighbour: list[tuple[str, bool]])
     shared = shared_lines(texts, [t for t, _ in neighbour]) if neighbour else set()
     if sum(len(texts[i]) for i in shared) > COPY_SHARE * sum(map(len, texts)):
         shared = set()
-    marked = any(inside for _, inside in lines)
-    return " ".join(t for i, (t, inside) in enumerate(lines) if inside or not marked and i not in shared)
+    return " ".join(t for i, (t, inside) in enumerate(lines) if inside or i not in shared)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -197,3 +197,8 @@ def test_only_whole_names_mark_furniture_and_never_around_the_text():
         assert html_text.lines_of(f"<div class='{wrapper}'><nav>Menu</nav><article>Mine</article></div>") == [("Mine", True)]
     assert html_text.lines_of("<p>Mine<div class='box sidebar'>Other</div><div class=with-sidebar>Too</div>") == [("Mine", False), ("Too", False)]
     assert html_text.lines_of(f"<form><select>One</select><p>{'x' * 2000}</form><p>End") == [("x" * 2000, False), ("End", False)]
+
+
+def test_text_outside_an_article_stays_unless_it_is_shared():
+    own = [("Menu", False), ("Teaser", True), ("Mine", False), ("Quoted", True), ("Foot", False)]
+    assert html_text.main_text(own, [("Menu", False), ("Yours", False), ("Quoted", True), ("Foot", False)]) == "Teaser Mine Quoted"
