@@ -11,13 +11,19 @@ from __future__ import annotations
 
 import os
 import re
+from bisect import bisect_right
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from html import unescape
-from itertools import accumulate
+from itertools import accumulate, islice
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
+from attention_curves.llm.batches import few_rows
+
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe|textarea|title)\b.*?(?:</\1\s*>|\Z)|"
                    r"<[!?][^>]*>|</?([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
 # Elements whose text is never the page's own: navigation, page furniture, forms and controls.
@@ -33,7 +39,8 @@ LONG = 1000  # characters; menus and notices with most of a page's text are shor
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small",
           "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-COPY_SHARE = 0.8  # a neighbour that shares this much of the page's text is a copy and shows no template
+SHARE = 32 << 20  # bytes of pages that a task compares
+BORDER = 8  # different pages that a task sees beyond each end of its own
 
 
 @lru_cache(maxsize=10_000)
@@ -124,43 +131,153 @@ def shared_lines(lines: list[str], others: list[str]) -> set[int]:
     return found
 
 
-def main_text(lines: list[tuple[str, bool]], neighbour: list[tuple[str, bool]]) -> str:
-    """A page's own lines, joined by spaces."""
+def _evidence(lines: Iterable[str]) -> Counter:
+    """Word pairs of unshared lines; short lines with digits, such as dates and counters, also change between copies."""
+    found: Counter = Counter()
+    for line in lines:
+        words = line.split()
+        if len(words) > 5 or not any(map(str.isdigit, line)):
+            found.update(zip(["", *words], words))
+    return found
+
+
+def template_lines(lines: list[str], others: list[str]) -> set[int] | None:
+    """Positions of the lines that two pages share; none if they are copies, which show no template.
+
+    Pages are copies if one of them has no lines of its own, or if half of what
+    they don't share is the same again, as in an edited paragraph.
+    """
+    if lines == others:
+        return None
+    shared = shared_lines(lines, others)
+    own = _evidence(t for i, t in enumerate(lines) if i not in shared)
+    theirs = _evidence((Counter(others) - Counter(lines[i] for i in shared)).elements())
+    return shared if own and theirs and 4 * (own & theirs).total() < own.total() + theirs.total() else None
+
+
+def main_text(lines: list[tuple[str, bool]], *neighbours: list[tuple[str, bool]]) -> str:
+    """A page's own lines, joined by spaces, by the first neighbour that is no copy."""
     texts = [t for t, _ in lines]
-    shared = shared_lines(texts, [t for t, _ in neighbour]) if neighbour else set()
-    if sum(len(texts[i]) for i in shared) > COPY_SHARE * sum(map(len, texts)):
-        shared = set()
+    found = (template_lines(texts, [t for t, _ in other]) for other in neighbours)
+    shared = next((x for x in found if x is not None), set())
     return " ".join(t for i, (t, inside) in enumerate(lines) if inside or i not in shared)
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
+def own_texts(pages: Iterable[tuple]) -> Iterator[tuple]:
+    """Each page with its main text, for pages ``(host, path, html, ...)`` in order.
+
+    Copies that follow each other are held until the next other page, so that all
+    of them have the nearest other page before and after them to compare with.
+    """
+    last, group = None, []  # the page before the group, and copies in a row
+
+    def ready(after):
+        done = None
+        for page, lines in group:
+            around = sorted((x for x in (last, after) if x), key=lambda x: -len(os.path.commonprefix([x[0][1], page[1]])))
+            case = (id(lines), *(id(x) for x in around))
+            if not done or done[0] != case:
+                done = case, main_text(lines, *(x[1] for x in around))
+            yield page, done[1]
+
+    for page in pages:
+        page, lines = (*page[:2], *page[3:]), lines_of(page[2] or "")
+        if group:
+            before, others = group[-1]
+            near = page[0] and page[0] == before[0]
+            if near and lines == others:
+                lines = others  # held once
+            elif not near or template_lines([t for t, _ in lines], [t for t, _ in others]) is not None:
+                yield from ready((page, lines) if near else None)
+                last, group = group[-1] if near else None, []
+        group.append((page, lines))
+    yield from ready(None)
+
+
+def _key(host: str, path: str, page_id: int | None) -> tuple:
+    """Sorts as Spark does."""
+    return host, path, page_id is not None, page_id or 0
+
+
+def _borders(pages: DataFrame, parts: int) -> tuple[list[tuple], dict[tuple, set[int]]]:
+    """First page of each part but the first, and the pages that other parts have to see as well, with these parts."""
+    def run(batches):
+        part, first, last, start = TaskContext.get().partitionId(), {}, {}, None
+        for batch in batches:
+            for host, path, page_id, content in zip(*(c.to_pylist() for c in batch.columns)):
+                start = start or (host, path, page_id)
+                if host == start[0] and len(first) < BORDER:
+                    first.setdefault(content, (host, path, page_id))
+                if last and next(iter(last.values()))[0] != host:
+                    last = {}
+                last.pop(content, None)
+                last[content] = host, path, page_id
+                if len(last) > BORDER:
+                    del last[next(iter(last))]
+        rows = [(part, False, *x, c) for c, x in first.items()] + [(part, True, *x, c) for c, x in reversed(last.items())]
+        if rows:
+            kinds = pa.int32(), pa.bool_(), pa.string(), pa.string(), pa.int64(), pa.int64()
+            yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows), kinds)], names=["part", "at_end", "host", "path", "page_id", "content"])
+
+    ends: dict[int, tuple[list, list]] = {}
+    for r in (pages.select("host", "path", "page_id", F.xxhash64("html").alias("content")).repartitionByRange(parts, "host", "path", "page_id")
+              .sortWithinPartitions("host", "path", "page_id")
+              .mapInArrow(run, "part int, at_end boolean, host string, path string, page_id bigint, content bigint").collect()):
+        ends.setdefault(r.part, ([], []))[r.at_end].append((_key(r.host, r.path, r.page_id), r.content))
+    found = [ends[part] for part in sorted(ends)]
+    seen: dict[tuple, set[int]] = {}
+
+    def show(part: int, host: str, others: Iterable[int], at_end: bool) -> None:
+        contents: set[int] = set()
+        for other in others:
+            for key, content in found[other][at_end]:
+                if key[0] == host and content not in contents and len(contents) < BORDER:
+                    contents.add(content)
+                    seen.setdefault(key, set()).add(part)
+            if len(contents) == BORDER or found[other][not at_end][0][0][0] != host:
+                return
+
+    for part, (first, last) in enumerate(found):
+        if first[0][0][0]:
+            show(part, first[0][0][0], range(part - 1, -1, -1), True)
+        if last[0][0][0]:
+            show(part, last[0][0][0], range(part + 1, len(found)), False)
+    return [first[0][0] for first, _ in found[1:]], seen
+
+
+def extract_text(pages: DataFrame, share: int = SHARE) -> DataFrame:
     """Main text of every page: ``page_id, url, text, n_chars``.
 
     Pages are sorted by host and URL path over the whole cluster, so even a host
     with most of the pages is spread over many tasks.  A page is compared with the
-    one before or after it, whichever shares the longer path; the first and last
-    page of a task see only one of them.
+    nearest one before or after it that is no copy, whichever shares the longer
+    path.  Tasks also see the pages next to their own, so the result doesn't depend
+    on how pages are dealt out (unless over ``BORDER`` edited copies lie there).
 
     A null page, or one without text of its own, gives an empty text.  A null or
     odd URL has no host and no neighbour.  Repeated rows are repeated; other
     columns are ignored.
     """
     part = lambda n: F.coalesce(F.regexp_extract("url", "^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)([^?#]*)", n), F.lit(""))
+    placed = pages.select("page_id", "url", "html", part(1).alias("host"), part(2).alias("path"))
+    starts, seen = _borders(placed, -(-(pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0) // share) or 1)
+
+    def deal(batches):
+        for batch in few_rows(batches):
+            keys = [*map(_key, *(batch.column(c).to_pylist() for c in ("host", "path", "page_id")))]
+            rows = [(i, bisect_right(starts, key), False) for i, key in enumerate(keys)]
+            rows += [(i, other, True) for i, key in enumerate(keys) for other in seen.get(key, ())]
+            at, parts, extra = zip(*rows)
+            yield pa.RecordBatch.from_arrays([*batch.take(pa.array(at)).columns, pa.array(parts, pa.int32()), pa.array(extra)],
+                                             names=[*batch.schema.names, "part", "extra"])
 
     def run(batches):
-        before = None
-        for batch in batches:
-            rows = [(host, path, lines_of(html or "")) for host, path, html in zip(*(batch.column(c).to_pylist() for c in ("host", "path", "html")))]
-            near = [before, *rows, None]
-            texts = []
-            for last, (host, path, lines), after in zip(near, rows, near[2:]):
-                around = [x for x in (last, after) if x and host and x[0] == host]
-                closest = max(around, key=lambda x: len(os.path.commonprefix([x[1], path])), default=(0, 0, []))
-                texts.append(main_text(lines, closest[2]))
-            before = rows[-1] if rows else before
-            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
+        rows = (row for batch in few_rows(batches) for row in zip(*(batch.column(c).to_pylist() for c in ("host", "path", "html", "page_id", "url", "extra"))))
+        own = ((page_id, url, text, len(text)) for (_, _, page_id, url, extra), text in own_texts(rows) if not extra)
+        while found := [*islice(own, 500)]:
+            yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*found), (pa.int64(), pa.string(), pa.string(), pa.int64()))],
                                              names=["page_id", "url", "text", "n_chars"])
 
-    return (pages.select("page_id", "url", "html", part(1).alias("host"), part(2).alias("path"))
-            .repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
+    return (placed.mapInArrow(deal, "page_id bigint, url string, html string, host string, path string, part int, extra boolean")
+            .repartitionById(len(starts) + 1, "part").sortWithinPartitions("host", "path", "page_id")
             .mapInArrow(run, "page_id bigint, url string, text string, n_chars bigint"))

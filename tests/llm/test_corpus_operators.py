@@ -202,3 +202,13 @@ def test_only_whole_names_mark_furniture_and_never_around_the_text():
 def test_text_outside_an_article_stays_unless_it_is_shared():
     own = [("Menu", False), ("Teaser", True), ("Mine", False), ("Quoted", True), ("Foot", False)]
     assert html_text.main_text(own, [("Menu", False), ("Yours", False), ("Quoted", True), ("Foot", False)]) == "Teaser Mine Quoted"
+
+
+def test_copies_and_borders_between_tasks_hide_no_template(spark):
+    menu = "".join(f"<p>Menu entry {'abcdefghij'[i]} of a long list" for i in range(10))
+    texts = ["Rain", "Rain", "Rain", "Sun and wind", "Snow", "Snow"]
+    rows = [(i, f"http://a.example/{i}", f"{menu}<p>{t}<p>{i} views") for i, t in enumerate(texts)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for share in (1 << 20, 400):
+        got = {r.page_id: r.text for r in html_text.extract_text(pages, share).collect()}
+        assert got == {i: f"{t} {i} views" for i, t in enumerate(texts)}
