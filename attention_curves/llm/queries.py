@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from attention_curves.llm import (decontaminate, html_text, language_id, license_templates, packing, quality_outliers, simhash_dedup,
-                                  substring_dedup, token_counts, token_files)
+from attention_curves.llm import (decontaminate, fill_in_middle, html_text, language_id, license_templates, packing, quality_outliers, simhash_dedup,
+                                  stream_packing, substring_dedup, token_counts, token_files)
 from attention_curves.session import work_dir
 
 
@@ -67,3 +67,16 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return (simhash_dedup.near_duplicates(_table(spark, folder, "documents"))
             .select("doc_id", F.lpad(F.lower(F.hex("simhash")), 16, "0").alias("fingerprint"), "component_id"))
+
+
+def middles_moved(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle training text, by checksum, and the text restored from it."""
+    made = fill_in_middle.rearrange(_table(spark, folder, "documents"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
+                       digest(fill_in_middle.restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def packed_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in training sequences of 2048 tokens."""
+    return stream_packing.pack_documents(_table(spark, folder, "documents"), with_ids=False)
