@@ -10,51 +10,18 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from attention_curves.llm.batches import few_rows, texts_of
 from attention_curves.llm.token_counts import tokenizer_path
-from attention_curves.llm.word_cache import WordCache
+from attention_curves.llm.word_ids import SpacelessEncoder, worker_encoder
 
 OPEN = 1024  # partly filled sequences that a task holds
-BREAK = "<|startoftext|>"  # a token of its own, set between words that are encoded in one go
-
-
-class SpacedWordEncoder:
-    """Encodes texts with a tokenizer that drops white space, so that a text's ids are those of its words in a row."""
-
-    def __init__(self, path: str):
-        self.tokenizer, self.cache = Tokenizer.from_file(path), WordCache(self._encode_words)
-        self.broken = self.tokenizer.token_to_id(BREAK)
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
-
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        plain = [w for w in words if "<|" not in w]
-        ids = self._ids(BREAK.join(["", *plain, ""]))
-        ends, data = np.flatnonzero(ids == self.broken).tolist(), ids.tobytes()
-        found = dict(zip(plain, (data[4 * a + 4:4 * b] for a, b in zip(ends, ends[1:]))))
-        return (found[w] if w in found else self._ids(w).tobytes() for w in words)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        known = self.cache.look_up(split).__getitem__
-        return [b"".join(map(known, words)) for words in split]
-
-
-@lru_cache(maxsize=1)
-def worker_encoder(path: str) -> SpacedWordEncoder:
-    """The encoder of this Python worker, kept from task to task."""
-    return SpacedWordEncoder(path)
 
 
 class Packer:
@@ -160,7 +127,7 @@ def pack_documents(docs: DataFrame, size: int = 2048, end_id: int = 1, tokenizer
     names = [field.split()[0] for field in schema.split(", ")]
 
     def run(batches):
-        encoder, packer, first = worker_encoder(tokenizer), Packer(size), TaskContext.get().partitionId() << 32
+        encoder, packer, first = worker_encoder(SpacelessEncoder, tokenizer), Packer(size), TaskContext.get().partitionId() << 32
 
         def sequences():
             for batch in few_rows(batches, 500):

@@ -2,73 +2,20 @@
 
 from __future__ import annotations
 
-import re
 import zlib
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
-from tokenizers import Tokenizer
 
 from attention_curves.llm import range_coder
 from attention_curves.llm.batches import texts_of
 from attention_curves.llm.token_counts import tokenizer_path
+from attention_curves.llm.word_ids import SpacedEncoder, worker_encoder
 
-CACHED_WORDS = 300_000
 SEGMENT = 1000 * range_coder.BLOCK  # ids coded side by side
 SEGMENTS = "shard int, start bigint, n_ids bigint, doc_ids binary, lengths binary, blocks array<binary>"
-MARK = "\x1f"  # set between words
-# Runs of white space, and of punctuation or a space before a comma or full stop, are tokenized as one.
-SPACES = re.compile(r"\s[\s.,]|\s\Z")
-SIGNS, OTHER_SIGNS = re.compile(r"[!-/:-@\[-`{-~][.,]"), re.compile(r"[^\w\s\x00-\x7f][.,]")
-
-
-def by_words(text: str) -> bool:
-    """Whether single spaces, line ends, commas and full stops tell a text's words; special tokens (``<|...|>``) don't count as words."""
-    return not (SPACES.search(text) or SIGNS.search(text) or "<|" in text or MARK in text or not text.isascii() and OTHER_SIGNS.search(text))
-
-
-class WordEncoder:
-    """Encodes texts with a byte-level BPE tokenizer, most words from a bounded cache.
-
-    Such a tokenizer splits a text into words before it merges, each with the
-    space before it, so the ids of a text are those of its words in a row.  Texts
-    that don't allow it (see ``by_words``) are encoded whole.
-    """
-
-    def __init__(self, path: str):
-        self.tokenizer, self.cache = Tokenizer.from_file(path), {}
-        self.line_end = self._ids("\n")
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode words in one go, as lines, and remember the ids of each."""
-        ids = self._ids("\n".join(["", *words, ""]))
-        ends = np.flatnonzero(ids == self.line_end[0]).tolist()
-        data = ids.tobytes()
-        self.cache.update(zip(words, (data[4 * a + 4:4 * b] for a, b in zip(ends, ends[1:]))))
-        self.cache |= {"\n": self.line_end.tobytes(), "": b""}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text."""
-        split = [t.replace("\n", MARK + "\n" + MARK).replace(", ", MARK + ", ").replace(". ", MARK + ". ").replace(" ", MARK + " ").split(MARK)
-                 if by_words(t) else None for t in texts]
-        used = set().union(*filter(None, split))
-        if len(self.cache) > CACHED_WORDS:
-            self.cache = {}
-        self._learn([w for w in used - self.cache.keys() if w not in ("", "\n")])
-        known = self.cache.__getitem__
-        return [self._ids(t).tobytes() if words is None else b"".join(map(known, words)) for t, words in zip(texts, split)]
-
-
-@lru_cache(maxsize=1)
-def worker_encoder(path: str) -> WordEncoder:
-    """The encoder of this Python worker, kept from task to task."""
-    return WordEncoder(path)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end_id: int = 0) -> None:
@@ -87,7 +34,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end_i
     end = np.array([end_id], np.uint32).tobytes()
 
     def run(batches):
-        encoder, shard, start = worker_encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, shard, start = worker_encoder(SpacedEncoder, tokenizer), TaskContext.get().partitionId(), 0
 
         def segment(held):
             ids = np.frombuffer(b"".join(x for _, x in held), np.uint32)

@@ -11,6 +11,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from attention_curves.llm import (decontaminate, html_text, language_id, license_templates, packing, quality_outliers, range_coder, simhash_dedup,
@@ -97,7 +98,7 @@ def test_token_files_round_trip(spark, docs, texts, tmp_path):
     path, start = str(tmp_path / "tokens"), 0
     token_files.write_tokens(docs, path)
     got = {r.doc_id: r for r in token_files.read_tokens(spark, path).collect()}
-    tokenizer = token_files.Tokenizer.from_file(token_counts.tokenizer_path("byte_bpe_50k.json"))
+    tokenizer = Tokenizer.from_file(token_counts.tokenizer_path("byte_bpe_50k.json"))
     for i, text in sorted(texts.items()):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], np.uint32).tobytes()
         assert (got[i].start, bytes(got[i].ids), got[i].ids_crc32) == (start, ids, zlib.crc32(ids))

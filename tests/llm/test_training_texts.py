@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from attention_curves.llm import fill_in_middle, hard_negatives, stream_packing, token_counts, word_cache
+from attention_curves.llm import fill_in_middle, hard_negatives, stream_packing, token_counts, word_cache, word_ids
 
 ODD = [None, "", " ", " \n", "a", "a ", " é", "ß😀 x\x0b가 ", "a <S> b", "<P", "x <M", "é" * 3000, "word " * 9000, "İ Σ. don't '9½", "x<|endoftext|>y <|startoftext|> z", "\x1c \x85a\xa0b"]
 
@@ -57,6 +57,15 @@ def test_places_in_characters_and_bytes():
     assert index.characters(places).tolist() == [*range(6)] and index.bytes(np.arange(6)).tolist() == places.tolist()
 
 
+@pytest.mark.parametrize("kind, name", [(word_ids.SpacelessEncoder, "word_bpe_49k.json"), (word_ids.SpacedEncoder, "byte_bpe_50k.json")])
+def test_ids_from_words_equal_those_of_whole_texts(texts, kind, name):
+    r, encoder = random.Random(8), kind(token_counts.tokenizer_path(name))
+    pieces = ["a", "Bé", "é.", "\u0301", " ", " ", " ", "\n", "\t", "'s", "1", "½", "\xa0", "<|endoftext|>", "!", "\x1f", "İ", "Σ"]
+    made = ["".join(r.choices(pieces, k=r.randint(1, 25))) for _ in range(3000)] + [t or "" for t in texts.values()]
+    for text, found in zip(made, encoder.encode(made)):
+        assert found == np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes(), text
+
+
 @pytest.mark.parametrize("size", [16, 2048])
 def test_packed_pieces_hold_every_token_once(docs, texts, size):
     tokenizer = Tokenizer.from_file(token_counts.tokenizer_path("word_bpe_49k.json"))
