@@ -12,6 +12,11 @@ least 12-byte string by a fixed hash, which depends on the window's text alone,
 so that equal windows always meet.  Spark deals the positions out by their first
 rank, and each task sorts its share.  Ranks are hashes; strings count as equal if
 they went to the same task and agree in 72 bits of two ranks.
+
+A short string that very many texts have, each with other words around it, would
+fill one task.  A sample of the texts tells which strings are that frequent.  Their
+positions are dealt out by the text before them as well, and once more by the text
+after them: equal windows share one or the other.
 """
 
 from __future__ import annotations
@@ -24,11 +29,12 @@ import zstandard
 from pyspark.sql import DataFrame, functions as F
 
 from attention_curves.llm.batches import few_rows, map_batches, utf8_of
-from attention_curves.session import cut_lineage
+from attention_curves.session import work_dir
 
 CORE = 12
 PIECE = 1 << 20  # bytes ranked at a time; a position in a piece has to fit 24 bits
 DEALT = 1 << 18  # positions dealt out at a time
+WATCHED = 16  # one in so many texts is searched for frequent strings
 SHARE = 8 << 20  # bytes of text whose positions a task sorts; takes some 15 times as much memory
 #: Stored bytes of each field of a position, in the order of the arrays that hold them.
 FIELDS = {"core": 4, "whole": 5, "before": 2, "after": 2, "offset": 1, "doc": 8, "start": 4, "length": 4}
@@ -152,22 +158,27 @@ def _heads(*keys: np.ndarray) -> np.ndarray:
     return np.r_[True, np.any([k[1:] != k[:-1] for k in keys], axis=0)][:len(keys[0])]
 
 
-def _deal(found: list[tuple], shares: int) -> pa.RecordBatch:
-    """Positions of a batch, dealt out by their first rank.
+def _deal(found: list[tuple], shares: int, frequent: np.ndarray | None = None) -> pa.RecordBatch:
+    """Positions of a batch, dealt out by their first rank, or by both ranks if no frequent strings are given.
 
     A position whose string also starts in a smaller document of the batch is
     settled here and joined with its neighbours.  So a passage that countless
     documents have sends one position per batch to the task that sorts it.
     """
     columns = [*map(np.concatenate, zip(*found))]
-    core, whole, *_, doc, start, length = columns
+    core, whole, before, after, _, doc, start, length = columns
     key = _mix(core, whole)
     order = np.argsort(key)
     heads = np.flatnonzero(_heads(key[order]))
     least = np.empty_like(doc)
     least[order] = np.repeat(np.minimum.reduceat(doc[order], heads), np.diff(np.r_[heads, len(doc)]))
-    known, share = doc > least, (core >> np.uint64(40)) % np.uint64(shares)
+    known, share = doc > least, ((key if frequent is None else core) >> np.uint64(40)) % np.uint64(shares)
     left = np.flatnonzero(~known)
+    if frequent is not None and len(frequent):
+        crowd = left[np.isin(core[left], frequent)]
+        share[crowd] = _mix(core[crowd], before[crowd]) % np.uint64(shares)
+        again = _mix(core[crowd], after[crowd]) % np.uint64(shares)
+        columns, left, share = [np.r_[c, c[crowd]] for c in columns], np.r_[left, len(doc) + np.arange(len(crowd))], np.r_[share, again]
     left = left[np.argsort(share[left], kind="stable")]
     edges = np.r_[np.flatnonzero(_heads(share[left])), len(left)]
     packed = [_pack([c[left[a:b]] for c in columns]) for a, b in zip(edges, edges[1:])]
@@ -176,7 +187,20 @@ def _deal(found: list[tuple], shares: int) -> pa.RecordBatch:
                                        pa.array([np.array(settled, np.int64).tobytes()] + [b""] * (len(packed) - 1), pa.binary())], names=["share", "packed", "settled"])
 
 
-def _anchor_positions(docs: DataFrame, threshold: int, shares: int) -> DataFrame:
+def _frequent(docs: DataFrame, threshold: int, most: int) -> np.ndarray:
+    """First ranks of strings with more than ``most`` positions, as far as a sample of the texts tells."""
+    def run(batches):
+        for batch in few_rows(batches):
+            cores = [anchors(*_laid_out(group), threshold)[0] for group in _pieces(utf8_of(batch), threshold)]
+            values, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *cores]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(values[counts > 1].view(np.int64)), pa.array(counts[counts > 1])], names=["core", "n"])
+
+    watched = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(WATCHED)) == 0).select("text")
+    found = watched.mapInArrow(run, "core bigint, n bigint").groupBy("core").agg(F.sum("n").alias("n")).filter(F.col("n") * WATCHED > most)
+    return np.array([r.core for r in found.collect()], np.int64).view(np.uint64)
+
+
+def _anchor_positions(docs: DataFrame, threshold: int, shares: int, frequent: np.ndarray) -> DataFrame:
     def run(batches):
         found = []
         for batch in few_rows(batches):
@@ -188,10 +212,10 @@ def _anchor_positions(docs: DataFrame, threshold: int, shares: int) -> DataFrame
                 shift = np.array([at for _, at, _ in group]) - np.r_[0, ends[:-1]]
                 found.append((*ranks, ids[np.array([i for i, _, _ in group])[k]], first + shift[k], last - first + threshold))
                 if sum(len(f[0]) for f in found) >= DEALT:
-                    yield _deal(found, shares)
+                    yield _deal(found, shares, frequent)
                     found = []
         if found:
-            yield _deal(found, shares)
+            yield _deal(found, shares, frequent)
     return docs.select("doc_id", "text").mapInArrow(run, "share int, packed binary, settled binary")
 
 
@@ -277,7 +301,7 @@ def _ranked(positions: DataFrame, threshold: int, shares: int, last_round: bool
 def _compressed(docs: DataFrame) -> DataFrame:
     """Texts as they travel to the tasks that need them again."""
     def make():
-        pack = zstandard.ZstdCompressor(level=1).compress
+        pack = zstandard.ZstdCompressor(level=3).compress
         return lambda batch: (batch.column("doc_id"), [pack(t) for t in utf8_of(batch)])
     return map_batches(docs.select("doc_id", "text"), make, "doc_id bigint, packed binary")
 
@@ -292,8 +316,11 @@ def repeated_ranges(docs: DataFrame, texts: DataFrame, threshold: int, share: in
 
     ``texts`` has the same texts compressed.
     """
+    spark, path = docs.sparkSession, work_dir(docs.sparkSession, "repeats")
     shares = -(-(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // share) or 1
-    found = cut_lineage(_ranked(_anchor_positions(docs, threshold, shares), threshold, shares))
+    frequent = _frequent(docs, threshold, share // 128)  # a tenth of a task's positions
+    _ranked(_anchor_positions(docs, threshold, shares, frequent), threshold, shares).write.parquet(path)
+    found = spark.read.parquet(path)
     still_open = found.filter("NOT settled").groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
     again = _ranked(_window_positions(texts.join(still_open, "doc_id"), threshold, shares), threshold, shares, last_round=True)
     return found.union(again).filter("settled").select("doc_id", "start", "stop")

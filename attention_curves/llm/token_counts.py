@@ -15,9 +15,9 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 from attention_curves.llm.batches import map_batches, texts_of
+from attention_curves.llm.word_cache import WordCache
 
 SPACE = "▁"  # how the vocabulary writes a space
-CACHED_WORDS = 200_000
 
 
 def tokenizer_path(name: str) -> str:
@@ -38,16 +38,11 @@ class WordCounter:
 
     def __init__(self, model_path: str, frequent: dict[str, int]):
         self.model = sentencepiece.SentencePieceProcessor(model_file=model_path)
-        self.frequent, self.cache = frequent, dict(frequent)
+        self.cache = WordCache(lambda words: map(len, self.model.encode(words, num_threads=1)), frequent)
 
     def count(self, texts: list[str]) -> list[int]:
         split = [t.split(" ") for t in texts]
-        missing = list(set().union(*split) - self.cache.keys())
-        if len(self.cache) + len(missing) > CACHED_WORDS + len(self.frequent):
-            self.cache = dict(self.frequent)
-            missing = list(set().union(*split) - self.cache.keys())
-        self.cache.update(zip(missing, map(len, self.model.encode(missing, num_threads=1))))
-        known = self.cache.__getitem__
+        known = self.cache.look_up(split).__getitem__
         # Runs of spaces have pieces of their own, so they are encoded with their text.
         return [len(self.model.encode(t, num_threads=1)) if "" in words or SPACE in t
                 else sum(map(known, words)) for t, words in zip(texts, split)]
@@ -58,7 +53,8 @@ def count_tokens(docs: DataFrame, model_path: str | None = None, limit: int = 40
 
     Takes ``doc_id`` and ``text``; other columns are ignored, so they may have
     any name.  A null text counts as empty and has no tokens; repeated rows give
-    repeated results; an empty table gives an empty result.
+    repeated results; an empty table gives an empty result.  Texts of any length are
+    counted whole; words over 64 characters are not kept in the cache.
     """
     path = model_path or tokenizer_path("piece_bpe_32k.model")
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_lengths(path))

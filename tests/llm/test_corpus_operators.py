@@ -66,6 +66,27 @@ def test_repeated_passages_equal_brute_force(docs, texts):
     assert got == want and sum(w[1] for w in want.values()) > 1000
 
 
+def test_a_string_with_other_text_around_it_is_spread_over_tasks(spark, monkeypatch):
+    r = random.Random(9)
+    noise = lambda n: "".join(r.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=n))
+    # The first string of few bytes that is the least of all windows around it; found by trying.
+    texts = [noise(60) for _ in range(400)]
+    cores = np.concatenate([substring_dedup.anchors(np.frombuffer(t.encode(), np.uint8), np.array([60]), 50)[0] for t in texts])
+    at = int(np.argmin(cores))
+    least = next(t[i:i + 12] for t in texts for i in range(49) if substring_dedup._ranks(np.frombuffer(t.encode(), np.uint8), [12])[0][i] == cores[at])
+    texts = [noise(45) + least + noise(45) for _ in range(600)]
+    ends = "#" * 9
+    texts += [ends + t[20:80] + ends for t in texts[:20]] + [ends + t[45:] + ends for t in texts[20:40]] + [t[:57] + ends for t in texts[40:60]]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    monkeypatch.setattr(substring_dedup, "WATCHED", 1)
+    frequent = substring_dedup._frequent(docs, 50, 100)
+    assert len(frequent) == 1
+    dealt = substring_dedup._anchor_positions(docs, 50, 64, frequent).filter("length(packed) > 0").toPandas()
+    assert dealt.groupby("share").packed.apply(lambda x: sum(map(len, x))).max() < dealt.packed.map(len).sum() / 8
+    got = {r.doc_id: r.n_removed for r in substring_dedup.remove_repeats(docs, share=6400).collect() if r.n_removed}
+    assert got == {**{600 + i: 60 for i in range(20)}, **{620 + i: 57 for i in range(20)}, **{640 + i: 57 for i in range(20)}}
+
+
 def test_rows_without_an_id_pass_the_removal_of_repeats(spark):
     text = "the same words in every text, and more than fifty bytes of them"
     docs = spark.createDataFrame([(1, text), (2, text), (3, text + " but"), (None, text), (None, text), (None, None)], "doc_id long, text string")
