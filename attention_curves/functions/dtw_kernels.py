@@ -44,6 +44,30 @@ def dtw_block(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return last[n].copy()
 
 
+def warp_pairs(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Values that the cheapest warp path of each row pair brings together: row, position in ``y``, value of ``x``.
+
+    The path is traced back from the end.  Of equally cheap steps it takes the one
+    back in both series, else the one back in ``x`` only.
+    """
+    (pairs, n), m = x.shape, y.shape[1]
+    cost = np.full((n + 1, m + 1, pairs), np.inf)
+    cost[0, 0] = 0.0
+    for i in range(1, n + 1):
+        for j in range(1, m + 1):
+            cost[i, j] = np.abs(x[:, i - 1] - y[:, j - 1]) + np.minimum(np.minimum(cost[i - 1, j - 1], cost[i - 1, j]), cost[i, j - 1])
+    row, i, j = np.arange(pairs), np.full(pairs, n), np.full(pairs, m)
+    found = []
+    while len(row):
+        found.append((row, j - 1, x[row, i - 1]))
+        step = np.argmin([cost[i - 1, j - 1, row], cost[i - 1, j, row], cost[i, j - 1, row]], axis=0)
+        i, j = i - (step < 2), j - (step != 1)
+        more = i > 0
+        row, i, j = row[more], i[more], j[more]
+    rows, places, values = (np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
+    return rows, places, values
+
+
 def nearest_k(queries: np.ndarray, candidates: np.ndarray, keys: list, k: int,
               exclude_self: list | None = None, chunk: int = 65_536) -> list:
     """For each query row, the ``k`` candidates of least DTW (ties by key).

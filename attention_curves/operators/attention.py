@@ -42,13 +42,11 @@ def seasonal_pages(sustained: DataFrame) -> DataFrame:
             .withColumn("peak_share", F.col("peak_hits") / F.col("total")))
 
 
-def attention_bursts(observations: DataFrame, factor: float = 3, length_over: int = 4500,
-                     total_over: int = 30, year: int = 2014) -> DataFrame:
-    """Longest runs of days on which a sustained page has over ``factor`` times its usual hits.
+def page_days(observations: DataFrame, length_over: int = 4500, total_over: int = 30, year: int = 2014) -> DataFrame:
+    """``project, page, days``: every sustained page with all days of the year and their hits, zero without lines.
 
-    The usual day is the median over all days of the year, days without lines
-    counting as zero.  Lines are summed per page and day before anything else, so
-    a page never brings more than a year of days together.
+    Lines are summed per page and day before anything else, so a page never brings
+    more than a year of days together.
     """
     day = paths.covered_hour_start(F.col("ts")).cast("date")
     days = series.key_profile(observations.withColumn("day", day), "day")
@@ -59,7 +57,17 @@ def attention_bursts(observations: DataFrame, factor: float = 3, length_over: in
                                    length_over, total_over, keep=["seen"])
     idle = F.transform(F.array_except(F.sequence(first, last), F.col("seen.day")),
                        lambda d: F.struct(d.alias("day"), F.lit(0).cast("bigint").alias("hits")))
-    pages = pages.select(*KEY, F.array_sort(F.concat("seen", idle)).alias("days"))
+    return pages.select(*KEY, F.array_sort(F.concat("seen", idle)).alias("days"))
+
+
+def attention_bursts(observations: DataFrame, factor: float = 3, length_over: int = 4500,
+                     total_over: int = 30, year: int = 2014) -> DataFrame:
+    """Longest runs of days on which a sustained page has over ``factor`` times its usual hits.
+
+    The usual day is the median over all days of the year, days without lines
+    counting as zero.
+    """
+    pages = page_days(observations, length_over, total_over, year)
     usual = F.array_sort("days.hits")[F.floor(F.size("days") / 2).cast("int")]
     busy = F.filter("days", lambda d: d["hits"] > F.col("usual_day") * F.lit(factor))
     return (pages.withColumn("usual_day", usual).select(*KEY, "usual_day", F.posexplode(busy).alias("n", "d"))

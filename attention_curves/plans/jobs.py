@@ -9,13 +9,14 @@ the session's shared checkpoint folder (see ``attention_curves.session``).
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import KEY
 from ..functions import dtw
-from ..operators import attention, clustering, reports, sampling, series, viewer
+from ..operators import attention, clustering, levels, reports, sampling, series, viewer, warped
 from ..session import cut_lineage, work_dir
 from ..sources import curves_csv, dumps, export_csv, storage
 from ..sources.tables import read_table
@@ -279,6 +280,25 @@ def attention_bursts(spark: SparkSession, folder: str, factor: float = 3) -> Dat
     return attention.attention_bursts(_dense_observations(spark, folder), factor, LENGTH_OVER, TOTAL_OVER)
 
 
+def _dense_days(spark: SparkSession, folder: str) -> DataFrame:
+    return attention.page_days(_dense_observations(spark, folder), LENGTH_OVER, TOTAL_OVER)
+
+
+def attention_change_points(spark: SparkSession, folder: str, least_days: int = 28) -> DataFrame:
+    """Days on which a page's daily hits changed their level for weeks or for good."""
+    return levels.change_points(_dense_days(spark, folder), least_days)
+
+
+def forecast_attention(spark: SparkSession, folder: str, first_day: date = date(2014, 12, 1)) -> DataFrame:
+    """Daily hits expected of every sustained page from a day on, beside the actual ones."""
+    return levels.forecast(_dense_days(spark, folder), first_day)
+
+
+def regular_hourly_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits of every sustained page for each hour of the year, on one time axis."""
+    return levels.hourly_series(read_table(spark, folder, "dense_lines"), LENGTH_OVER, TOTAL_OVER)
+
+
 def merge_title_spellings(spark: SparkSession, folder: str) -> DataFrame:
     return attention.merge_title_spellings(_dense_observations(spark, folder))
 
@@ -465,6 +485,14 @@ def dtw_cluster_rounds(spark: SparkSession, folder: str, k: int = 3,
     return run.rounds_frame(spark)
 
 
+def warped_median_centroids(spark: SparkSession, folder: str, k: int = 3, max_updates: int = 100) -> DataFrame:
+    """DTW clustering with centroids along the warp paths; the summed distance of every round is stored beside it."""
+    members = cut_lineage(_members(spark, folder))
+    run = warped.warped_kmeans(members, clustering.read_centroids(clustering.seed_centroids(members, k)), max_updates)
+    _store(run.costs_frame(spark), "warped_rounds")
+    return run.frame(spark)
+
+
 def fast_dtw_kmeans(spark: SparkSession, folder: str, k: int = 3, max_rounds: int = 100,
                     radius: int = 1) -> DataFrame:
     return _run_report(spark, _seeded_kmeans(_members(spark, folder), k, max_rounds, "fast_dtw", radius=radius))

@@ -1,8 +1,8 @@
 """Folders of real dump files, plain, gzip or XZ, as lines with file name and position.
 
 Spark lists the files and spreads them over many tasks.  Each task picks the
-decompressor by a file's extension and streams it, so a file is never held
-whole in memory.  Spark's own text reader has no XZ codec and gives no line
+decompressor by a file's extension and reads it once, and a large file is never
+held whole in memory.  Spark's own text reader has no XZ codec and gives no line
 numbers.  Files are opened with ``pyarrow.fs``: local, HDFS, S3 and other paths.
 """
 
@@ -12,7 +12,9 @@ import gzip
 import io
 import logging
 import lzma
+import shutil
 import sys
+import tempfile
 import zlib
 from collections.abc import Iterator
 
@@ -29,6 +31,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 YEAR_DUMPS = "2014/2014-*/pagecounts-2014*"
 BATCH_LINES = 65_536
+BUFFERED = 64 << 20  # decompressed bytes of a file that are kept in memory
 TASKS_PER_CORE = 4
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
 # Faults of a single file.  Others, such as a lost connection, fail the task, and Spark tries again.
@@ -51,26 +54,35 @@ def open_dump(path: str):
     return lzma.LZMAFile(raw) if path.endswith(".xz") else raw
 
 
-def _is_whole(path: str) -> bool:
-    """Whether a file can be read to its end, so that none is taken in part."""
+def _whole(path: str):
+    """A file's bytes to read, decompressed; None if it can't be read to its end, so that none is taken in part.
+
+    Compressed files are decompressed once, into a buffer that moves to the task's
+    own scratch space when it grows, and goes with the task.
+    """
     try:
-        with open_dump(path) as data:
-            while path.endswith((".gz", ".xz")) and data.read(1 << 20):
-                pass
-        return True
+        data = open_dump(path)
+        if not path.endswith((".gz", ".xz")):
+            return data
+        buffer = tempfile.SpooledTemporaryFile(BUFFERED)
+        with data:
+            shutil.copyfileobj(data, buffer, 1 << 20)
+        buffer.seek(0)
+        return buffer
     except DAMAGED as fault:
         logging.getLogger("attention_curves.dump_folder").warning("left out %s, which cannot be read: %r", path, fault)
-        return False
+        return None
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [field.split()[0] for field in LINES_SCHEMA.split(", ")]
     for batch in batches:
         for path, name in zip(batch.column("path").to_pylist(), batch.column("file_name").to_pylist()):
-            if not _is_whole(path):
+            data = _whole(path)
+            if data is None:
                 continue
             done, lines = 0, []
-            with open_dump(path) as data:
+            with data:
                 for line in io.BufferedReader(data, 1 << 20):
                     lines.append(line.removesuffix(b"\n").decode("utf-8", errors="replace"))
                     if len(lines) == BATCH_LINES:

@@ -5,6 +5,9 @@ from __future__ import annotations
 import gzip
 import lzma
 
+import pyarrow as pa
+
+from attention_curves.sources import dump_folder
 from attention_curves.sources.dump_folder import read_dump_folder
 
 TEXT = "en Øre 1 0\n\n two  spaces \r\nlast without end".encode()
@@ -40,3 +43,15 @@ def test_damaged_files_are_left_out_whole(spark, tmp_path):
     _write(tmp_path, "c", long)
     found = read_dump_folder(spark, str(tmp_path), "*").groupBy("file_name").count().collect()
     assert [tuple(r) for r in found] == [("c", 100_000)]
+
+
+def test_files_are_decompressed_once(tmp_path, monkeypatch):
+    opened, open_dump = [], dump_folder.open_dump
+    monkeypatch.setattr(dump_folder, "open_dump", lambda path: opened.append(path) or open_dump(path))
+    monkeypatch.setattr(dump_folder, "BUFFERED", 1000)  # less than the file holds
+    _write(tmp_path, "a.xz", lzma.compress(b"en Page 1 0\n" * 500))
+    _write(tmp_path, "b.gz", gzip.compress(TEXT)[:-9])  # deliberately cut short for the test
+    paths = [f"file:{tmp_path / name}" for name in ("a.xz", "b.gz", "gone")]
+    batches = [*dump_folder._lines([pa.RecordBatch.from_arrays([pa.array(paths), pa.array(["a", "b", "c"])], names=["path", "file_name"])])]
+    assert [(b.column("file_name")[0].as_py(), b.num_rows) for b in batches] == [("a", 500)]
+    assert opened == paths

@@ -26,10 +26,10 @@ RULES = {
 }
 
 
-def _year_of_lines(spark):
+def _year_of_lines(spark, rules=RULES):
     """One dump line per rule and hour, in the file of the hour that ends after ``h``."""
     frames = []
-    for (project, page), (keep, hits) in RULES.items():
+    for (project, page), (keep, hits) in rules.items():
         frames.append(spark.range(HOURS).withColumnRenamed("id", "h").where(keep).select(
             F.col("h"), F.lit(project).alias("project"), F.lit(page).alias("page"),
             F.expr(hits).alias("hits")))
