@@ -25,21 +25,23 @@ from pyspark.sql import DataFrame, functions as F
 from attention_curves.llm.batches import few_rows
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe|textarea|title)\b.*?(?:</\1\s*>|\Z)|"
-                   r"<[!?][^>]*>|</?([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+                   r"<[!?][^>]*(?:>|\Z)|</?([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^<>])*+)>", re.S | re.I)
+CLOSING = re.compile(r"</([a-zA-Z][a-zA-Z0-9:-]*)")
 # Elements whose text is never the page's own: navigation, page furniture, forms and controls.
 FURNITURE = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "object", "canvas"}
-CONTROLS = {"nav", "menu", "select", "button", "object", "canvas"}  # furniture however much text it has
+PAGE_PARTS = {"header", "nav", "footer", "h1"}  # a form around one of these is the page itself
 # Names in a class, id or role that mark furniture, alone or joined as in ``cookie-notice``.
 _MARK = (r"(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|gdpr|popup|modal|nav|navbar|navigation|menu|breadcrumbs?|"
          r"sidebar|side-bar|widget|footer|masthead|comments?|disqus|repl(?:y|ies)|share|sharing|social|related|recommended|newsletter|subscribe|signup|"
          r"pagination|pager|complementary|contentinfo|search)")
 MARKS = re.compile(rf"{_MARK}(?:[-_]+{_MARK})*", re.I)
+COMMENTS = re.compile(r"comments?|disqus|repl(?:y|ies)", re.I)
 NAMES = re.compile(r"(?<![\w-])(?:class|id|role|(aria-label))\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-LONG = 1000  # characters; menus and notices with most of a page's text are shorter
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small",
           "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-SHARE = 32 << 20  # bytes of pages that a task compares
+SHARE = 32 << 20  # bytes of pages that a task compares, if that makes no more than PARTS tasks
+PARTS = 50_000
 BORDER = 8  # different pages that a task sees beyond each end of its own
 
 
@@ -53,17 +55,53 @@ def is_marked(attributes: str) -> bool:
     return False
 
 
+class _Furniture:
+    """Elements around the current place whose text is not the page's own, and the lines that such elements have held."""
+
+    def __init__(self):
+        self.opened: list[list] = []  # name, elements of that name open inside it, first line, whether it holds comments
+        self.places: dict[str, list[int]] = {}  # places in ``opened`` by name
+        self.edges: list[tuple[int, int]] = []  # lines where furniture begins (1) and ends (-1)
+
+    def open(self, name: str, line: int, comments: bool) -> None:
+        self.places.setdefault(name, []).append(len(self.opened))
+        self.opened.append([name, 1, line, comments or bool(self.opened) and self.opened[-1][3]])
+
+    def forget(self, keep: int = 0) -> None:
+        """What is open from a place on is no furniture after all."""
+        while len(self.opened) > keep:
+            self.places[self.opened.pop()[0]].pop()
+
+    def count(self, name: str, closing: bool) -> int | None:
+        """Follow an element inside the furniture; returns the place of the furniture that it ends."""
+        place = self.places.get(name)
+        if place:
+            self.opened[place[-1]][1] += -1 if closing else 1
+            if not self.opened[place[-1]][1]:
+                return place[-1]
+        return None
+
+    def close(self, place: int, line: int) -> None:
+        self.edges += [(self.opened[place][2], 1), (line, -1)]
+        self.forget(place)
+
+    def own(self, found: list) -> list:
+        steps = [0] * (len(found) + 1)
+        for line, step in self.edges:
+            steps[line] += step
+        return [line for line, depth in zip(found, accumulate(steps)) if not depth]
+
+
 def lines_of(html: str) -> list[tuple[str, bool]]:
     """Text of a page's blocks in page order, without furniture; true for those inside an article or main element.
 
-    An element that holds an article or main element, or most of a long page's
-    text, is no furniture, whatever it is called.
+    An element that holds an article or main element is no furniture, whatever it is
+    called, unless it holds comments; nor is a form around the whole page.
     """
     found: list[tuple[str, bool]] = []
     text: list[str] = []
     at = inside = 0
-    opened: list[list] = []  # furniture around the current place: name, how many of that name are open, first line
-    furniture: list[tuple[str, int, int]] = []  # name, first line and end
+    furniture, last = _Furniture(), {m[1].lower(): m.start() for m in CLOSING.finditer(html)}
 
     def end_block() -> None:
         line = " ".join(unescape("".join(text)).split())
@@ -80,32 +118,27 @@ def lines_of(html: str) -> list[tuple[str, bool]]:
         closing = html[token.start() + 1] == "/"
         if name not in INLINE:
             end_block()
-        for k, element in enumerate(opened):
-            if element[0] == name:
-                element[1] += -1 if closing else 1
-                if not element[1]:
-                    end_block()
-                    furniture += [(n, first, len(found)) for n, _, first in opened[k:]]
-                    del opened[k:]
-                    break
-        if name in ("article", "main"):
+        ended = furniture.count(name, closing)
+        if ended is not None:
+            end_block()
+            furniture.close(ended, len(found))
+            continue
+        marked = not closing and is_marked(token[3])
+        if name in ("article", "main") and not marked and not (furniture.opened and furniture.opened[-1][3]):
             inside = max(0, inside + (-1 if closing else 1))
-            opened.clear()
+            furniture.forget()
         elif not closing and name not in EMPTY and name != "body" and name != "html" and not token[3].endswith("/"):
-            if ((name in FURNITURE and not (name == "header" and inside) or is_marked(token[3]))
-                    and html.find(f"</{token[2]}", at) >= 0):  # an element without an end would take the rest of the page with it
+            if name in PAGE_PARTS and furniture.opened and furniture.opened[-1][0] == "form":
+                furniture.forget(len(furniture.opened) - 1)
+            if ((marked or name in FURNITURE and not (name == "header" and inside))
+                    and last.get(name, -1) >= at):  # an element without an end would take the rest of the page with it
                 end_block()
-                opened.append([name, 1, len(found)])
+                furniture.open(name, len(found), marked and bool(COMMENTS.search(token[3])))
     text.append(html[at:])
     end_block()
-    furniture += [(n, first, len(found)) for n, _, first in opened]
-    sizes = [0, *accumulate(len(line) for line, _ in found)]
-    gone = set()
-    for name, first, end in furniture:
-        size = sizes[end] - sizes[first]
-        if name in CONTROLS or size < LONG or 2 * size <= sizes[-1]:
-            gone.update(range(first, end))
-    return [line for i, line in enumerate(found) if i not in gone]
+    if furniture.opened:
+        furniture.close(0, len(found))
+    return furniture.own(found)
 
 
 def shared_lines(lines: list[str], others: list[str]) -> set[int]:
@@ -256,11 +289,13 @@ def extract_text(pages: DataFrame, share: int = SHARE) -> DataFrame:
 
     A null page, or one without text of its own, gives an empty text.  A null or
     odd URL has no host and no neighbour.  Repeated rows are repeated; other
-    columns are ignored.
+    columns are ignored; an empty table gives an empty result.  Very long pages
+    take time in proportion to their length.
     """
     part = lambda n: F.coalesce(F.regexp_extract("url", "^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)([^?#]*)", n), F.lit(""))
     placed = pages.select("page_id", "url", "html", part(1).alias("host"), part(2).alias("path"))
-    starts, seen = _borders(placed, -(-(pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0) // share) or 1)
+    size = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
+    starts, seen = _borders(placed, min(-(-size // share), PARTS) or 1)
 
     def deal(batches):
         for batch in few_rows(batches):

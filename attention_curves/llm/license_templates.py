@@ -2,7 +2,8 @@
 
 A template's optional and replaceable regions are compiled into an automaton over
 words.  It accepts a passage only if the mandatory wording matches word for word;
-an optional region may be missing, a replaceable one may hold any few words.
+an optional region may be missing, a replaceable one may hold any words.  One pass
+over a text follows all places where a match may have begun.
 """
 
 from __future__ import annotations
@@ -16,40 +17,57 @@ from attention_curves.llm.batches import map_batches, plain_words, utf8_of
 from attention_curves.llm.license_texts import TEMPLATES
 
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
-REPLACED_WORDS = 12  # most words that a replaceable region may hold
 _MARKUP = re.compile(r"(<<.*?>>)", re.S)
 
 
 @dataclass
 class Automaton:
-    """State i reads ``words[i]`` (None: any word) and goes on to i + 1; ``skips[i]`` are states reached without a word."""
-    words: list[bytes | None]
+    """State i reads ``words[i]`` and goes on to i + 1; a state in ``loops`` also reads any word and stays.
+
+    ``skips[i]`` are states reached without a word.
+    """
+    words: list[bytes]
+    loops: set[int]
     skips: dict[int, list[int]]
     anchor: bytes  # the longest unbroken mandatory wording, which any match holds
 
-    def close(self, states: set[int]) -> set[int]:
-        found, todo = set(states), list(states)
-        while todo:
-            new = [s for s in self.skips.get(todo.pop(), ()) if s not in found]
-            found.update(new)
-            todo += new
+    def __post_init__(self):
+        self.after = [self._reach(i) for i in range(len(self.words) + 1)]
+
+    def _reach(self, state: int) -> list[int]:
+        found = [state]
+        for s in found:
+            found += [t for t in self.skips.get(s, ()) if t not in found]
         return found
 
-    def match(self, words: list[bytes], start: int) -> int:
-        """The end of the longest match that starts at a word, or -1."""
-        states, end, last = self.close({0}), -1, len(self.words)
-        for at in range(start, len(words)):
-            states = self.close({s + 1 for s in states if s < last and self.words[s] in (None, words[at])})
-            if not states:
-                break
-            if last in states:
-                end = at + 1
-        return end
+    def matches(self, words: list[bytes]) -> list[tuple[int, int]]:
+        """First word and end of matches; of those that end at a word the shortest.
+
+        States hold where their match began.  The latest beginning wins, so there are
+        never more of them than states, however long a text is.
+        """
+        found, active, last = [], {}, len(self.words)
+        firsts = {self.words[s] for s in self.after[0] if s < last}
+        for at, word in enumerate(words):
+            if not active and word not in firsts:
+                continue
+            now: dict[int, int] = {}
+            for state, begun in [*active.items(), *((s, at) for s in self.after[0])]:
+                if state in self.loops and begun < at:
+                    now[state] = max(begun, now.get(state, -1))
+                if state < last and self.words[state] == word:
+                    for s in self.after[state + 1]:
+                        now[s] = max(begun, now.get(s, -1))
+            if last in now:
+                found.append((now.pop(last), at + 1))
+            active = now
+        return found
 
 
 def compile_template(template: str) -> Automaton:
     """Build the automaton of a template; see ``license_texts`` for the markup."""
-    words: list[bytes | None] = []
+    words: list[bytes] = []
+    loops: set[int] = set()
     skips: dict[int, list[int]] = {}
     begun: list[int] = []
     runs: list[list[bytes]] = [[]]
@@ -59,10 +77,7 @@ def compile_template(template: str) -> Automaton:
         elif part.startswith("<<endOptional"):
             skips.setdefault(begun.pop(), []).append(len(words))
         elif part.startswith("<<var"):
-            end = len(words) + REPLACED_WORDS
-            for state in range(len(words), end):
-                skips.setdefault(state, []).append(end)
-            words += [None] * REPLACED_WORDS
+            loops.add(len(words))
         else:
             found = plain_words(part.encode())
             words += found
@@ -73,16 +88,19 @@ def compile_template(template: str) -> Automaton:
             runs.append([])
     if begun:
         raise ValueError("an optional region of the template has no end")
-    return Automaton(words, skips, b" " + b" ".join(max(runs, key=len)) + b" ")
+    if {0, len(words)} & loops:
+        raise ValueError("a template begins and ends with wording of its own")
+    return Automaton(words, loops, skips, b" " + b" ".join(max(runs, key=len)) + b" ")
 
 
 def _places(joined: bytes, phrase: bytes) -> list[int]:
     """Word numbers where a phrase stands in words joined by, and enclosed in, single spaces."""
-    found, at = [], joined.find(phrase)
+    found, at, number, last = [], joined.find(phrase), 0, 0
     while at >= 0:
-        found.append(at)
+        number, last = number + joined.count(b" ", last, at), at
+        found.append(number)
         at = joined.find(phrase, at + 1)
-    return [joined.count(b" ", 0, at) for at in found]
+    return found
 
 
 class Scanner:
@@ -91,7 +109,6 @@ class Scanner:
     def __init__(self, phrases: dict[str, str], templates: dict[str, str]):
         self.phrases = [(b" " + b" ".join(plain_words(p.encode())) + b" ", label) for p, label in phrases.items()]
         self.templates = [(compile_template(t), label) for label, t in templates.items()]
-        self.starts = [{a.words[s] for s in a.close({0}) if s < len(a.words)} for a, _ in self.templates]
 
     def scan(self, text: bytes) -> tuple:
         words = plain_words(text)
@@ -102,15 +119,10 @@ class Scanner:
                 places += found
                 base.add(label)
                 covered.update(i for at in found for i in range(at, at + phrase.count(b" ") - 1))
-        for (automaton, label), starts in zip(self.templates, self.starts):
-            if automaton.anchor not in joined:
-                continue
-            end = 0
-            for at, word in enumerate(words):
-                if at >= end and (word in starts or None in starts) and (stop := automaton.match(words, at)) > 0:
-                    labels.add(label)
-                    covered.update(range(at, stop))
-                    end = stop
+        for automaton, label in self.templates:
+            for start, stop in automaton.matches(words) if automaton.anchor in joined else ():
+                labels.add(label)
+                covered.update(range(start, stop))
         return (len(words), len(places), min(places, default=None), max(places, default=None),
                 ",".join(sorted(base)), ",".join(sorted(base | labels)), len(covered) / max(len(words), 1))
 
@@ -124,7 +136,8 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, templa
     belong to license wording.
 
     A null text counts as empty: no words, no labels, score 0.  Repeated rows are
-    repeated; other columns are ignored.
+    repeated; other columns are ignored; an empty table gives an empty result.  Very
+    long texts take time in proportion to their length.
     """
     phrases, templates = phrases or PHRASES, templates or TEMPLATES
 

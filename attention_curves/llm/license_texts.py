@@ -1,7 +1,17 @@
 """License wording as templates, in the markup that license lists use.
 
 ``<<beginOptional>>`` and ``<<endOptional>>`` enclose text that may be missing;
-``<<var;...>>`` stands for words that may be replaced.
+``<<var;...>>`` stands for words that may be replaced.  Whole license texts end in
+their disclaimer, which notices often leave out.
+"""
+
+_BSD_DISCLAIMER = """<<beginOptional>>THIS SOFTWARE IS PROVIDED BY <<var;name="holders">> "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
+PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL <<var;name="holders">> BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
+THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.<<endOptional>>
 """
 
 TEMPLATES = {
@@ -12,10 +22,20 @@ limitation the rights to use, copy, modify, merge, publish, distribute, sublicen
 Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 The above copyright notice and this permission notice <<beginOptional>>(including the next paragraph)<<endOptional>>
 shall be included in all copies or substantial portions of the Software.
+<<beginOptional>>THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL
+<<var;name="holders">> BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE.<<endOptional>>
 """,
     "isc-text": """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
 granted, provided that the above copyright notice and this permission notice appear in all copies.
+<<beginOptional>>THE SOFTWARE IS PROVIDED "AS IS" AND <<var;name="author">> DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL <<var;name="author">> BE
+LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE,
+DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION
+WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.<<endOptional>>
 """,
     "bsd-text": """
 Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
@@ -26,7 +46,7 @@ disclaimer in the documentation and/or other materials provided with the distrib
 <<beginOptional>><<beginOptional>>3.<<endOptional>> Neither the name of <<var;name="organisation">> nor the names of its
 contributors may be used to endorse or promote products derived from this software without specific prior written
 permission.<<endOptional>>
-""",
+""" + _BSD_DISCLAIMER,
     "apache-2-notice": """
 Licensed under the Apache License, Version 2.0<<beginOptional>> (the "License"); you may not use this file except in
 compliance with the License.<<endOptional>>

@@ -25,6 +25,8 @@ FEATURES = {
 }
 NAMES = list(FEATURES)
 ROUNDS = 3
+SMALL = 50_000  # groups whose estimates travel to all tasks, some 15 MB
+SALTS = 32  # parts of each group's texts where there are more groups
 MEDIAN_DISTANCE = 3.3567  # median of the chi-squared distribution with four degrees of freedom
 LIMIT = 60.0  # squared distance; ordinary texts, short ones too, stay well below
 
@@ -64,9 +66,18 @@ def text_statistics(docs: DataFrame) -> DataFrame:
             .select("doc_id", "lang", "source", "w.n_words", "w.word_chars", "n_symbols", "n_dup_lines", "w.n_repeat_words"))
 
 
-def _distance(rows: DataFrame, groups: DataFrame) -> DataFrame:
+def _with_groups(rows: DataFrame, groups: DataFrame, n_groups: int) -> DataFrame:
+    """Every row beside what is known of its group.  However many rows a group has, they stay spread over tasks."""
+    if n_groups <= SMALL:
+        return rows.join(F.broadcast(groups), GROUP)
+    salted = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salt = F.pmod(F.xxhash64(*[c for c in rows.columns if c not in GROUP]), F.lit(SALTS)).cast("int")
+    return rows.withColumn("salt", salt).join(salted, [*GROUP, "salt"]).drop("salt")
+
+
+def _distance(rows: DataFrame, groups: DataFrame, n_groups: int) -> DataFrame:
     """Squared Mahalanobis distance of every row, by forward substitution with its group's Cholesky factor."""
-    out = rows.join(groups, GROUP)
+    out = _with_groups(rows, groups, n_groups)
     for i, x in enumerate(NAMES):
         below = sum((F.col(f"f{i}{j}") * F.col(f"z{j}") for j in range(i)), F.lit(0.0))
         out = out.withColumn(f"z{i}", (F.col(x) - F.col(f"m{i}") - below) / F.col(f"f{i}{i}"))
@@ -95,14 +106,15 @@ def fit_groups(rows: DataFrame) -> DataFrame:
                          *[(((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349) ** 2 if i == j else F.lit(0.0)).alias(f"c{i}{j}")
                            for i in size for j in range(i + 1)])
     groups = cut_lineage(_factor(start))
+    n_groups = groups.count()
     for _ in range(ROUNDS):
-        near = _distance(rows, groups)
+        near = _distance(rows, groups, n_groups)
         nearest = near.groupBy(GROUP).agg(F.percentile_approx("distance", 0.75, 1000).alias("most"))
-        groups = near.join(nearest, GROUP).filter("distance <= most").groupBy(GROUP).agg(
+        groups = _with_groups(near, nearest, n_groups).filter("distance <= most").groupBy(GROUP).agg(
             *[F.avg(x).alias(f"m{i}") for i, x in enumerate(NAMES)],
             *[F.covar_pop(NAMES[i], NAMES[j]).alias(f"c{i}{j}") for i in size for j in range(i + 1)])
         groups = cut_lineage(_factor(groups))
-    typical = _distance(rows, groups).groupBy(GROUP).agg(F.percentile_approx("distance", 0.5, 1000).alias("typical"))
+    typical = _distance(rows, groups, n_groups).groupBy(GROUP).agg(F.percentile_approx("distance", 0.5, 1000).alias("typical"))
     return cut_lineage(groups.join(typical, GROUP))
 
 
@@ -123,7 +135,8 @@ def judge_quality(docs: DataFrame, limit: float = LIMIT) -> DataFrame:
     groups = fit_groups(rows.select(*GROUP, *NAMES))
     # A group whose texts spread less than expected is not held to a narrower limit.
     scaled = F.col("distance") / F.greatest(F.col("typical") / MEDIAN_DISTANCE, F.lit(1.0))
-    judged = _distance(rows, groups).join(groups.select(*GROUP, "typical"), GROUP).withColumn("distance", scaled)
+    n_groups = groups.count()
+    judged = _with_groups(_distance(rows, groups, n_groups), groups.select(*GROUP, "typical"), n_groups).withColumn("distance", scaled)
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     failed = stats.filter("base_failed").select(*columns, F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept"))
     return judged.select(*columns, "distance", (F.col("distance") <= limit).alias("kept")).union(failed)

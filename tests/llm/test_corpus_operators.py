@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -156,6 +157,13 @@ def test_outliers_go_and_ordinary_texts_stay(spark):
     assert {r.doc_id for r in quality_outliers.judge_quality(docs).filter("NOT kept").collect()} == set(range(200, 210))
 
 
+def test_many_groups_are_judged_as_few_are(docs, monkeypatch):
+    few = sorted(map(tuple, quality_outliers.judge_quality(docs).collect()))
+    monkeypatch.setattr(quality_outliers, "SMALL", 0)
+    for one, other in zip(few, sorted(map(tuple, quality_outliers.judge_quality(docs).collect())), strict=True):
+        assert one == pytest.approx(other)
+
+
 def test_languages_of_held_out_documents(spark, sf_dir):
     docs = spark.read.parquet(os.path.join(sf_dir, "documents.parquet")).filter("lang IS NOT NULL AND length(text) > 100")
     model = language_id.train(docs.filter("doc_id % 4 != 2"))
@@ -202,9 +210,39 @@ def test_license_templates():
     scan = license_templates.Scanner(license_templates.PHRASES, {"t": "Permission is <<beginOptional>>hereby<<endOptional>> granted to <<var;name=\"who\">> for free"}).scan
     assert scan(b"x Permission is granted to all the people, for free")[5] == "t"
     assert scan(b"Permission is not granted to all for free")[5] == ""
+    assert scan(b"Permission is granted to " + b"some of " * 500 + b"them for free")[5] == "t"
+    assert scan(b"Permission is granted to no one. Permission is hereby granted to all for free")[6:] == (8 / 14,)
     assert scan(b"Under the MIT License. under the mit license")[:6] == (8, 2, 0, 4, "mit", "mit")
 
 
+def test_whole_license_texts_match_word_for_word():
+    scan = license_templates.Scanner({}, license_templates.TEMPLATES).scan
+    for label in ("mit-text", "isc-text", "bsd-text"):
+        text = re.sub(r"<<var.*?>>", "the makers of this work, " * 9, re.sub("<<(begin|end)Optional>>", "", license_templates.TEMPLATES[label]))
+        assert scan(text.encode())[5:] == (label, 1.0)
+        at = text.index("provided that" if label == "isc-text" else "conditions")
+        assert scan((text[:at] + "or " + text[at:]).encode())[5] == ""
+
+
+def test_automata_equal_patterns():
+    r = random.Random(10)
+    for _ in range(300):
+        parts = ["a"] + r.choices(["a", "b", "<<var;name=x>> c", "<<beginOptional>>b <<var;name=x>> a<<endOptional>>", "<<beginOptional>>c<<endOptional>>"], k=r.randint(1, 4)) + ["b"]
+        pattern = "".join({"a": "a ", "b": "b ", "<<var;name=x>> c": "(?:[a-c] )*c ", "<<beginOptional>>c<<endOptional>>": "(?:c )?"}.get(p, "(?:b (?:[a-c] )*a )?") for p in parts)
+        words = [*map(str.encode, r.choices("abc", k=r.randint(0, 12)))]
+        text = b"".join(w + b" " for w in words).decode()
+        want = [(i, j) for j in range(1, len(words) + 1) for i in range(j - 1, -1, -1) if re.fullmatch(pattern, text[2 * i:2 * j])]
+        shortest = {j: i for i, j in reversed(want)}
+        assert {j: i for i, j in license_templates.compile_template(" ".join(parts)).matches(words)} == shortest, (parts, words)
+
+
+def test_long_repeated_phrases_take_linear_time():
+    scan = license_templates.Scanner(license_templates.PHRASES, license_templates.TEMPLATES).scan
+    begun = time.process_time()
+    assert scan(b"under the mit license permission to use neither the name of " * 60_000)[:2] == (660_000, 60_000)
+    assert time.process_time() - begun < 60
+
+
 def test_pages_lose_furniture_and_shared_lines(spark):
     page = "<body><header>Site</header><div class='cookie-notice'>ok?</div><p>Shared line<p>{}<b>bold</b> &amp; more<br>end<form>q</form><section class=comments>hi</section>"
     rows = [(1, "http://a.example/x/1", page.format("One ")), (2, "http://a.example/x/2", page.format("Two other ")), (3, None, None), (4, "odd", "plain")]
@@ -218,7 +256,27 @@ def test_only_whole_names_mark_furniture_and_never_around_the_text():
     for wrapper in ("layout has-sidebar", "no-comments content", "search-result-page", "search"):
         assert html_text.lines_of(f"<div class='{wrapper}'><nav>Menu</nav><article>Mine</article></div>") == [("Mine", True)]
     assert html_text.lines_of("<p>Mine<div class='box sidebar'>Other</div><div class=with-sidebar>Too</div>") == [("Mine", False), ("Too", False)]
-    assert html_text.lines_of(f"<form><select>One</select><p>{'x' * 2000}</form><p>End") == [("x" * 2000, False), ("End", False)]
+    assert html_text.lines_of(f"<form><h1>Title</h1><select>One</select><p>{'x' * 2000}</form><p>End") == [("Title", False), ("x" * 2000, False), ("End", False)]
+
+
+def test_furniture_goes_however_long_it_is():
+    comment = "<article class=comment><p>A reader's long comment</article><article><p>Another one</article>"
+    for begin, end in (("<section class=comments>", "</section>"), ("<footer>", "</footer>"), ("<form>", "</form>")):
+        more = comment * 100 if "comments" in begin else "<p>Small print" * 100
+        for mine in ("<article>Mine</article>", "<p>Mine</p>"):
+            assert [t for t, _ in html_text.lines_of(f"<body>{mine}{begin}{more}{end}<p>End")] == ["Mine", "End"]
+
+
+def test_stray_quotes_in_tags_hide_no_text():
+    for attributes in ("data-x=don't", "title=\"it's > this\"", "don't", "a='>' b=\"<p>\""):
+        assert html_text.lines_of(f"<p {attributes}>Text here. It's fine.</p><p>'More'") == [("Text here. It's fine.", False), ("'More'", False)]
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<! ", "<div class=ad>", "<div class=ad>x</div>", "<p a='", "<p a=\"<b c='", "</div>", "<form><h1>", "<nav><b>", "<!--", "&amp"])
+def test_time_grows_with_the_length_of_a_page(piece):
+    begun = time.process_time()
+    html_text.lines_of("<p>Mine" + piece * (2_000_000 // len(piece)) + "</div></nav></form>")
+    assert time.process_time() - begun < 60  # seconds where a quadratic way takes hours
 
 
 def test_text_outside_an_article_stays_unless_it_is_shared():
