@@ -69,7 +69,7 @@ def scan_dump_files(dump_lines: DataFrame, glob: str = "2014/*/pagecounts-*") ->
     return distinct_lines(matched.select("file_name", "line_no", "line"))
 
 
-def parse_lines(selected: DataFrame) -> DataFrame:
+def parse_lines(selected: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Accepted lines as observations: key, hits, month and name time.
 
     Keeps the line identity so that callers can drop copies; field four is
@@ -80,7 +80,7 @@ def parse_lines(selected: DataFrame) -> DataFrame:
         selected.where(F.col("line").isNotNull())
         .select(
             "file_name", "line_no", "month", "ts",
-            parts.alias("f"),
+            parts.alias("f"), *keep,
         )
         .where(F.size("f") == 4)
         .select(
@@ -88,7 +88,7 @@ def parse_lines(selected: DataFrame) -> DataFrame:
             F.get("f", 0).alias("project"),
             F.get("f", 1).alias("page"),
             fields.int64_or_null(F.get("f", 2)).alias("hits"),
-            "month", "ts",
+            "month", "ts", *keep,
         )
         .where(F.col("hits").isNotNull())
     )
