@@ -55,7 +55,8 @@ def covered_hour_start(ts: Column) -> Column:
 
 def name_hour(ts: Column) -> Column:
     """The full hour of a wall-clock time, without a detour through the session time zone."""
-    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+    origin = F.make_timestamp_ntz(*map(F.lit, (1, 1, 1, 0, 0, 0)))
+    return F.timestamp_add("HOUR", F.timestamp_diff("HOUR", origin, ts), origin)  # names ts once, as it costs most
 
 
 def base_name(file_name: Column) -> Column:

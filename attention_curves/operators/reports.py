@@ -203,19 +203,17 @@ def _total_levels(totals: DataFrame) -> DataFrame:
 
 
 def page_share_in_project(totals: DataFrame) -> DataFrame:
-    """Rank (1 + pages with a larger total) and share of each page in its project."""
-    levels = _total_levels(totals)
-    proj = totals.groupBy("project").agg(F.sum("total").alias("project_total"))
-    return (
-        totals.join(levels.select("project", "total", "pages_above"), ["project", "total"])
-        .join(proj, "project")
-        .select(
-            *KEY, "total",
-            (F.col("pages_above") + 1).cast("bigint").alias("rank"),
-            F.when(F.col("project_total") != 0,
-                   F.col("total") / F.col("project_total")).alias("share"),
-        )
-    )
+    """Rank (1 + pages with a larger total) and share of each page in its project.
+
+    Rank and share depend on project and total only, so they are found once for
+    each total of a project, and pages are dealt out by both.
+    """
+    whole = F.sum(F.col("n") * F.col("total")).over(Window.partitionBy("project"))
+    levels = _total_levels(totals).withColumn("project_total", whole).select(
+        "project", "total",
+        (F.col("pages_above") + 1).cast("bigint").alias("rank"),
+        F.when(F.col("project_total") != 0, F.col("total") / F.col("project_total")).alias("share"))
+    return totals.join(levels, ["project", "total"]).select(*KEY, "total", "rank", "share")
 
 
 def pareto_pages(totals: DataFrame) -> DataFrame:

@@ -221,7 +221,7 @@ def first_curves(labelled: DataFrame) -> DataFrame:
 
 
 def similar_pages(labelled: DataFrame, requests: DataFrame, k: int = 5,
-                  requested_block: int = 256, candidate_block: int = 4096) -> DataFrame:
+                  requested_block: int = 8192, candidate_block: int = 4096) -> DataFrame:
     """For each requested exported page, the ``k`` other pages nearest by DTW.
 
     Exact and without a table of pairs: requested pages and candidates are

@@ -55,11 +55,8 @@ class MonthTotalsTable:
     def merge(self, batch_lines: DataFrame) -> bool:
         """Add a batch's accepted lines that were not merged before; True if it wrote."""
         v = self.version()
-        lines = dumps.distinct_lines(dumps.select_year_dumps(batch_lines, self.year))
-        months = [r[0] for r in lines.select("month").distinct().collect()]
-        # Ids are sorted by month, so those of other months are skipped in the files.
-        seen = self._stored("ids", IDS_SCHEMA).where(F.col("month").isin(months)).drop("month")
-        fresh = lines.join(seen, ["file_name", "line_no"], "left_anti").persist()
+        selected = dumps.select_year_dumps(batch_lines, self.year)
+        fresh = dumps.new_lines(selected, self._stored("ids", IDS_SCHEMA)).persist()
         try:
             if fresh.isEmpty():
                 return False

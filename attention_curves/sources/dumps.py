@@ -8,6 +8,7 @@ arrived_at)``.  A file delivered twice repeats every row; rows equal in
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +52,19 @@ def select_year_dumps(dump_lines: DataFrame, year: int = 2014,
     )
 
 
+def new_lines(selected: DataFrame, stored_ids: DataFrame) -> DataFrame:
+    """Distinct lines of a batch of selected ones whose ids (``file_name, line_no, month``) are not stored yet.
+
+    Reads stored ids only of the batch's months and, within a month, between its
+    first and last file.  With ids sorted by file, Parquet skips the rest, so a small
+    batch costs little however much is stored.
+    """
+    spans = selected.groupBy("month").agg(F.min("file_name").alias("first"), F.max("file_name").alias("last")).collect()
+    near = [(F.col("month") == s["month"]) & F.col("file_name").between(s["first"], s["last"]) for s in spans]
+    seen = stored_ids.where(reduce(lambda a, b: a | b, near, F.lit(False))).select(*LINE_ID)
+    return distinct_lines(selected).join(seen, LINE_ID, "left_anti")
+
+
 def scan_months(dump_lines: DataFrame, year: int = 2014) -> DataFrame:
     """Distinct lines of the year's page-count files with their month and name time."""
     return distinct_lines(select_year_dumps(dump_lines, year)).select(

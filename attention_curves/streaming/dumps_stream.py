@@ -6,16 +6,15 @@ micro-batch keeps only lines not seen before (a redelivered file may arrive
 in a later batch), stores them with the ids of the lines it took, and then
 updates the results:
 
-* ``DumpIngest`` stores accepted observations by month and quarantines
-  rejected lines with their reason, then rebuilds the month series of the
-  months the batch touched.  No file is dropped for arriving late: a file
-  that shows up weeks later simply updates its month again.
+* ``DumpIngest`` adds the batch's share of the month series and quarantines
+  rejected lines with their reason; the shares are merged on reading.  No file is
+  dropped for arriving late: a file that shows up weeks later simply adds to its month.
 * ``HourlyHits`` adds per-batch partial sums of hits per project and covered
   hour.  A file is on time when it arrives at most a week after its hour
   ended; lines of other files go to a late table instead of the counts.
 
-Checking seen lines is an anti-join restricted to the files of the batch, so
-it reads only the ids of those files.
+A batch costs what its own lines cost: of the lines seen before, it reads only
+the ids in its months and range of files.
 """
 
 from __future__ import annotations
@@ -25,14 +24,12 @@ from pyspark.sql import functions as F
 
 from .. import KEY
 from ..functions import fields, paths, timefmt
-from ..operators import series
-from ..sources import dumps, storage
+from ..sources import dumps
 from ..sources.dumps import ACCEPTED_LINES_SQL
 from .batch_store import BatchStore
 
-IDS_SCHEMA = "file_name string, line_no bigint"
-OBS_SCHEMA = ("file_name string, line_no bigint, project string, page string, hits bigint, "
-              "ts timestamp_ntz, month int")
+IDS_SCHEMA = "file_name string, line_no bigint, month int"
+SHARES_SCHEMA = "project string, page string, seen array<struct<ts timestamp_ntz, hits bigint>>, month int"
 REJECTS_SCHEMA = "file_name string, line_no bigint, reason string, month int"
 FILES_SCHEMA = "file_name string, first_arrival timestamp_ntz"
 PARTIAL_SCHEMA = "project string, hour_start timestamp, lines bigint, hits bigint"
@@ -42,68 +39,45 @@ LATE_SCHEMA = ("file_name string, line_no bigint, line string, arrived_at timest
 
 def _new_lines(store: BatchStore, selected: DataFrame) -> DataFrame:
     """Distinct selected lines of the batch that no earlier batch stored."""
-    spark = selected.sparkSession
-    batch = dumps.distinct_lines(selected)
-    seen = store.read(spark, "ids", IDS_SCHEMA).join(
-        batch.select("file_name").distinct(), "file_name", "left_semi")
-    return batch.join(seen, ["file_name", "line_no"], "left_anti")
+    return dumps.new_lines(selected, store.read(selected.sparkSession, "ids", IDS_SCHEMA))
+
+
+def _ids(fresh: DataFrame) -> tuple[DataFrame, None]:
+    """Line ids in the order in which Parquet can skip them."""
+    return fresh.select("file_name", "line_no", "month").sortWithinPartitions("month", "file_name"), None
 
 
 class DumpIngest:
     """Month series kept current from a stream of dump lines."""
 
     def __init__(self, root: str, year: int = 2014):
-        self.root = root.rstrip("/")
         self.year = year
-        self.store = BatchStore(f"{self.root}/lines")
-
-    @property
-    def series_path(self) -> str:
-        return f"{self.root}/month_series"
+        self.store = BatchStore(root)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        selected = dumps.select_year_dumps(batch, self.year)
-        fresh = _new_lines(self.store, selected).persist()
+        if self.store.has_batch(spark, batch_id):
+            return
+        fresh = _new_lines(self.store, dumps.select_year_dumps(batch, self.year)).persist()
         try:
-            months = [r[0] for r in fresh.select("month").distinct().collect()]
-            obs = dumps.parse_lines(fresh).select(
-                "file_name", "line_no", *KEY, "hits", "ts", "month")
+            shares = dumps.parse_lines(fresh).groupBy(*KEY, "month").agg(
+                F.collect_list(F.struct("ts", "hits")).alias("seen"))
             rejects = fresh.select("file_name", "line_no",
                                    fields.reject_reason(F.col("line")).alias("reason"), "month") \
                 .where(F.col("reason").isNotNull())
             self.store.write_batch(spark, batch_id, {
-                "ids": (fresh.select("file_name", "line_no"), None),
-                "obs": (obs, None),
-                "rejects": (rejects, None),
-            })
+                "ids": _ids(fresh), "shares": (shares.sortWithinPartitions("month"), None), "rejects": (rejects, None)})
         finally:
             fresh.unpersist()
-        # Touched months of this batch (also when it was stored by an earlier attempt).
-        touched = sorted(set(months) | self._batch_months(spark, batch_id))
-        if touched:
-            self._rebuild(spark, touched)
-
-    def _batch_months(self, spark: SparkSession, batch_id: int) -> set[int]:
-        path = f"{self.store.batch_path(batch_id)}/obs"
-        df = spark.read.schema(OBS_SCHEMA).parquet(path)
-        return {r[0] for r in df.select("month").distinct().collect()}
-
-    def _rebuild(self, spark: SparkSession, months: list[int]) -> None:
-        obs = self.observations(spark).where(F.col("month").isin(months))
-        storage.replace_months(series.month_series(obs), self.series_path, months)
-
-    def observations(self, spark: SparkSession) -> DataFrame:
-        return self.store.read(spark, "obs", OBS_SCHEMA)
 
     def rejects(self, spark: SparkSession) -> DataFrame:
         return self.store.read(spark, "rejects", REJECTS_SCHEMA)
 
     def month_series(self, spark: SparkSession) -> DataFrame:
-        if not self.store.any_batch(spark):
-            return spark.createDataFrame([], storage.MONTH_SERIES_SCHEMA).select(
-                *KEY, "month", "counts")
-        return storage.read_month_series(spark, self.series_path)
+        """``project, page, month, counts`` of all that has arrived.  A filter on ``month`` skips the others."""
+        merged = self.store.read(spark, "shares", SHARES_SCHEMA).groupBy(*KEY, "month").agg(
+            F.array_sort(F.flatten(F.collect_list("seen"))).alias("seen"))
+        return merged.select(*KEY, "month", F.col("seen.hits").alias("counts"))
 
 
 class HourlyHits:
@@ -141,7 +115,7 @@ class HourlyHits:
                 "file_name", "line_no", "line", F.col("arrived_utc").alias("arrived_at"),
                 "hour_start")
             self.store.write_batch(spark, batch_id, {
-                "ids": (fresh.select("file_name", "line_no"), None),
+                "ids": _ids(fresh),
                 "files": (first, None),
                 "partial": (partial, None),
                 "late": (late, None),
