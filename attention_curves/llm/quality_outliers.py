@@ -3,9 +3,10 @@
 Each text is described by four statistics.  For every language and source the
 minimum-covariance-determinant estimate finds the centre and spread of the
 ordinary texts: it looks for the three quarters of them with the tightest
-covariance, by repeatedly keeping those nearest to the last estimate.  Texts too
-far from their centre by Mahalanobis distance are rejected.  All steps are
-DataFrame functions.
+covariance, by repeatedly keeping those nearest to the last estimate.  As this
+only improves on where it starts, it runs from three first estimates at once, and
+the result with the least determinant stands.  Texts too far from their centre by
+Mahalanobis distance are rejected.  All steps are DataFrame functions.
 """
 
 from __future__ import annotations
@@ -67,12 +68,13 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def _with_groups(rows: DataFrame, groups: DataFrame, n_groups: int) -> DataFrame:
-    """Every row beside what is known of its group.  However many rows a group has, they stay spread over tasks."""
+    """Every row beside what is known of its group, once for each estimate.  However many rows a group has, they stay spread over tasks."""
+    keys = [*GROUP, "start"] if "start" in rows.columns else GROUP
     if n_groups <= SMALL:
-        return rows.join(F.broadcast(groups), GROUP)
+        return rows.join(F.broadcast(groups), keys)
     salted = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salt = F.pmod(F.xxhash64(*[c for c in rows.columns if c not in GROUP]), F.lit(SALTS)).cast("int")
-    return rows.withColumn("salt", salt).join(salted, [*GROUP, "salt"]).drop("salt")
+    salt = F.pmod(F.xxhash64(*[c for c in rows.columns if c not in keys]), F.lit(SALTS)).cast("int")
+    return rows.withColumn("salt", salt).join(salted, [*keys, "salt"]).drop("salt")
 
 
 def _distance(rows: DataFrame, groups: DataFrame, n_groups: int) -> DataFrame:
@@ -81,7 +83,8 @@ def _distance(rows: DataFrame, groups: DataFrame, n_groups: int) -> DataFrame:
     for i, x in enumerate(NAMES):
         below = sum((F.col(f"f{i}{j}") * F.col(f"z{j}") for j in range(i)), F.lit(0.0))
         out = out.withColumn(f"z{i}", (F.col(x) - F.col(f"m{i}") - below) / F.col(f"f{i}{i}"))
-    return out.select(*rows.columns, sum(F.col(f"z{i}") ** 2 for i in range(len(NAMES))).alias("distance"))
+    start = ["start"] if "start" in groups.columns else []
+    return out.select(*rows.columns, *start, sum(F.col(f"z{i}") ** 2 for i in range(len(NAMES))).alias("distance"))
 
 
 def _factor(groups: DataFrame) -> DataFrame:
@@ -95,26 +98,49 @@ def _factor(groups: DataFrame) -> DataFrame:
     return groups
 
 
+def _spread() -> list[Column]:
+    """Aggregates for centre ``m`` and covariance ``c`` of a group's statistics."""
+    return [*[F.avg(x).alias(f"m{i}") for i, x in enumerate(NAMES)],
+            *[F.covar_pop(NAMES[i], NAMES[j]).alias(f"c{i}{j}") for i in range(len(NAMES)) for j in range(i + 1)]]
+
+
+def first_estimates(rows: DataFrame) -> DataFrame:
+    """Three estimates per group to start from, told apart by ``start``.
+
+    Medians and quartiles (0) ignore how the statistics depend on each other; the
+    covariance of all texts (1) doesn't, but outliers draw it to them; that of
+    values clipped near the medians (2) lies between the two.
+    """
+    size = range(len(NAMES))
+    quartiles = rows.groupBy(GROUP).agg(*[F.percentile_approx(x, [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i, x in enumerate(NAMES)])
+    scale = lambda i: (F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349
+    medians = cut_lineage(quartiles.select(*GROUP, F.lit(0).alias("start"), *[F.col(f"q{i}")[1].alias(f"m{i}") for i in size],
+                                           *[(scale(i) ** 2 if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i in size for j in range(i + 1)]))
+    reach = lambda i: 2 * F.sqrt(F.col(f"c{i}{i}") + FEATURES[NAMES[i]][1] ** 2)
+    clipped = _with_groups(rows, medians.drop("start"), medians.count()).select(
+        *GROUP, *[F.greatest(F.col(f"m{i}") - reach(i), F.least(F.col(f"m{i}") + reach(i), F.col(x))).alias(x) for i, x in enumerate(NAMES)])
+    others = [x.groupBy(GROUP).agg(*_spread()).withColumn("start", F.lit(n)) for n, x in enumerate((rows, clipped), 1)]
+    return medians.unionByName(others[0]).unionByName(others[1])
+
+
 def fit_groups(rows: DataFrame) -> DataFrame:
-    """Centre ``m``, spread ``f`` and typical distance of each group's tightest three quarters.
+    """Centre ``m``, spread ``f``, its ``determinant`` and typical distance of each group's tightest three quarters.
 
     One row per group; every step sums over all rows, however many a group has.
     """
-    size = range(len(NAMES))
-    start = rows.groupBy(GROUP).agg(*[F.percentile_approx(x, [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i, x in enumerate(NAMES)])
-    start = start.select(*GROUP, *[F.col(f"q{i}")[1].alias(f"m{i}") for i in size],
-                         *[(((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349) ** 2 if i == j else F.lit(0.0)).alias(f"c{i}{j}")
-                           for i in size for j in range(i + 1)])
-    groups = cut_lineage(_factor(start))
-    n_groups = groups.count()
+    estimates = cut_lineage(_factor(first_estimates(rows)))
+    n_estimates = estimates.count()
     for _ in range(ROUNDS):
-        near = _distance(rows, groups, n_groups)
-        nearest = near.groupBy(GROUP).agg(F.percentile_approx("distance", 0.75, 1000).alias("most"))
-        groups = _with_groups(near, nearest, n_groups).filter("distance <= most").groupBy(GROUP).agg(
-            *[F.avg(x).alias(f"m{i}") for i, x in enumerate(NAMES)],
-            *[F.covar_pop(NAMES[i], NAMES[j]).alias(f"c{i}{j}") for i in size for j in range(i + 1)])
-        groups = cut_lineage(_factor(groups))
-    typical = _distance(rows, groups, n_groups).groupBy(GROUP).agg(F.percentile_approx("distance", 0.5, 1000).alias("typical"))
+        near = _distance(rows, estimates, n_estimates)
+        nearest = near.groupBy(*GROUP, "start").agg(F.percentile_approx("distance", 0.75, 1000).alias("most"))
+        estimates = cut_lineage(_factor(_with_groups(near, nearest, n_estimates).filter("distance <= most").groupBy(*GROUP, "start").agg(*_spread())))
+    determinant = F.lit(1.0)
+    for i in range(len(NAMES)):
+        determinant *= F.col(f"f{i}{i}") ** 2
+    values = [c for c in estimates.columns if c[0] in "mf"] + ["determinant"]
+    best = F.min_by(F.struct(*values), F.struct("determinant", "start"))
+    groups = cut_lineage(estimates.withColumn("determinant", determinant).groupBy(GROUP).agg(best.alias("best")).select(*GROUP, "best.*"))
+    typical = _distance(rows, groups, n_estimates).groupBy(GROUP).agg(F.percentile_approx("distance", 0.5, 1000).alias("typical"))
     return cut_lineage(groups.join(typical, GROUP))
 
 

@@ -8,6 +8,7 @@ import random
 import re
 import time
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -157,6 +158,27 @@ def test_outliers_go_and_ordinary_texts_stay(spark):
     assert {r.doc_id for r in quality_outliers.judge_quality(docs).filter("NOT kept").collect()} == set(range(200, 210))
 
 
+def test_tightest_three_quarters_of_small_groups(spark):
+    """Against all subsets.  The statistics are made up: two that depend on each other, and outliers on one side."""
+    r, size = np.random.default_rng(5), len(quality_outliers.NAMES)
+    groups = {}
+    for g in range(30):
+        x = r.normal(size=(12, size))
+        x[:, 1] = x[:, 0] + 0.3 * x[:, 1]
+        x[:3] += r.uniform(0, 8, size)
+        groups[str(g)] = x
+    rows = [((g,), ("s",), *map(float, v)) for g, x in groups.items() for v in x]
+    names = ", ".join(f"{n} double" for n in quality_outliers.NAMES)
+    found = quality_outliers.fit_groups(spark.createDataFrame(rows, f"lang_key struct<lang: string>, source_key struct<source: string>, {names}"))
+    least = np.diag([quality_outliers.FEATURES[n][1] ** 2 for n in quality_outliers.NAMES])
+    ratios = []
+    for row in found.collect():
+        x = groups[row.lang_key.lang]
+        best = min(np.linalg.det(np.cov(x[list(c)].T, bias=True) + least) for c in combinations(range(12), 9))
+        ratios.append(row.determinant / best)
+    assert len(ratios) == 30 and min(ratios) > 0.8 and np.median(ratios) < 1.2
+
+
 def test_many_groups_are_judged_as_few_are(docs, monkeypatch):
     few = sorted(map(tuple, quality_outliers.judge_quality(docs).collect()))
     monkeypatch.setattr(quality_outliers, "SMALL", 0)
