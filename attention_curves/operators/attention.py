@@ -104,7 +104,7 @@ SELECT project, page, list_position(curve, list_max(curve))::INTEGER AS peak, li
 FROM rs WHERE 3 * list_max(curve) > list_sum(curve)
 """
 
-ATTENTION_BURSTS_SQL = _DENSE_SET_SQL + """
+DAILY_HITS_SQL = _DENSE_SET_SQL + """
 , daily AS (
   SELECT project, page, CAST(date_trunc('hour', ts) - INTERVAL 1 HOUR AS DATE) AS day, sum(hits) AS hits
   FROM accepted WHERE ts IS NOT NULL GROUP BY ALL
@@ -113,8 +113,11 @@ grid AS (
   SELECT rs.project, rs.page, d.day, coalesce(daily.hits, 0)::BIGINT AS hits
   FROM rs CROSS JOIN (SELECT CAST(range AS DATE) AS day FROM range(DATE '2014-01-01', DATE '2015-01-01', INTERVAL 1 DAY)) d
   LEFT JOIN daily ON daily.project = rs.project AND daily.page = rs.page AND daily.day = d.day
-),
-usual AS (SELECT project, page, quantile_disc(hits, 0.5) AS usual_day FROM grid GROUP BY project, page),
+)
+"""
+
+ATTENTION_BURSTS_SQL = DAILY_HITS_SQL + """
+, usual AS (SELECT project, page, quantile_disc(hits, 0.5) AS usual_day FROM grid GROUP BY project, page),
 busy AS (
   SELECT g.*, u.usual_day, g.day - row_number() OVER (PARTITION BY g.project, g.page ORDER BY g.day)::INTEGER AS run
   FROM grid g JOIN usual u ON g.project = u.project AND g.page = u.page WHERE g.hits > 3 * u.usual_day

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from .. import KEY
 from ..functions import dtw
-from ..operators import attention, clustering, levels, reports, sampling, series, viewer, warped
+from ..operators import attention, clustering, levels, reports, sampling, series, together, viewer, warped
 from ..session import cut_lineage, work_dir
 from ..sources import curves_csv, dumps, export_csv, storage
 from ..sources.tables import read_table
@@ -294,6 +294,11 @@ def forecast_attention(spark: SparkSession, folder: str, first_day: date = date(
     return levels.forecast(_dense_days(spark, folder), first_day)
 
 
+def pages_moving_together(spark: SparkSession, folder: str, min_correlation: float = 0.5) -> DataFrame:
+    """Pairs of sustained pages whose daily hits rise and fall together, a sign of a common topic or event."""
+    return together.moving_together(_dense_days(spark, folder), min_correlation)
+
+
 def regular_hourly_series(spark: SparkSession, folder: str) -> DataFrame:
     """Hits of every sustained page for each hour of the year, on one time axis."""
     return levels.hourly_series(read_table(spark, folder, "dense_lines"), LENGTH_OVER, TOTAL_OVER)
