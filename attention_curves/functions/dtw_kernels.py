@@ -68,32 +68,28 @@ def warp_pairs(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     return rows, places, values
 
 
-def nearest_k(queries: np.ndarray, candidates: np.ndarray, keys: list, k: int,
-              exclude_self: list | None = None, chunk: int = 65_536) -> list:
-    """For each query row, the ``k`` candidates of least DTW (ties by key).
+def nearest_k(queries: np.ndarray, candidates: np.ndarray, k: int, own: np.ndarray, rank: np.ndarray,
+              limits: np.ndarray, chunk: int = 65_536) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each query row, the ``k`` candidates of least DTW within its limit, ties by ``rank``.
 
-    Returns ``(query index, candidate index, distance)`` tuples.  Pairs are
-    evaluated in chunks of about ``chunk`` so memory stays bounded.
+    Returns query indexes in order, candidate indexes and distances.  A query's ``own`` candidate is left out.  Pairs
+    whose ends, peaks or lows alone lie further apart than the limit are not
+    evaluated, the others in chunks, so memory stays bounded.
     """
-    out = []
-    nc = len(candidates)
-    per = max(1, chunk // max(nc, 1))
-    order = sorted(range(nc), key=lambda c: keys[c])
-    rank_of = np.empty(nc, dtype=np.int64)
-    rank_of[order] = np.arange(nc)
+    out = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    per = max(1, 8 * chunk // max(len(candidates), 1))
     for start in range(0, len(queries), per):
         q = queries[start:start + per]
-        d = dtw_block(np.repeat(q, nc, axis=0), np.tile(candidates, (len(q), 1)))
-        d = d.reshape(len(q), nc)
-        for r in range(len(q)):
-            row = d[r].copy()
-            if exclude_self is not None and exclude_self[start + r] is not None:
-                row[exclude_self[start + r]] = np.inf
-            idx = np.lexsort((rank_of, row))
-            for c in idx[:k]:
-                if np.isfinite(row[c]):
-                    out.append((start + r, int(c), float(row[c])))
-    return out
+        gap = lambda of: np.abs(of(q)[:, None] - of(candidates))
+        least = np.maximum(gap(lambda x: x[:, 0]) + gap(lambda x: x[:, -1]), np.maximum(gap(lambda x: x.max(1)), gap(lambda x: x.min(1))))
+        near = least <= limits[start:start + per, None] * (1 + 1e-9)
+        near &= np.arange(len(candidates)) != own[start:start + per, None]
+        i, j = np.nonzero(near)
+        d = np.concatenate([np.empty(0), *(dtw_block(q[i[at:at + chunk]], candidates[j[at:at + chunk]]) for at in range(0, len(i), chunk))])
+        order = np.lexsort((rank[j], d, i))
+        order = order[np.arange(len(i)) - np.searchsorted(i, i) < k]  # i is in order already
+        out.append((start + i[order], j[order], d[order]))
+    return tuple(np.concatenate(x) for x in zip(*out))
 
 
 def _banded(x: np.ndarray, y: np.ndarray, first: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

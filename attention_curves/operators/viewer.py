@@ -7,10 +7,13 @@ cluster however large the export and the request log grow.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import timefmt
+from ..functions import dtw_kernels, timefmt
+from ..session import cut_lineage
 from ..sources.export_csv import LABELLED_ROWS_SQL, VALUES
 
 TITLE = ["project_name", "page_name"]
@@ -224,57 +227,65 @@ def similar_pages(labelled: DataFrame, requests: DataFrame, k: int = 5,
                   requested_block: int = 8192, candidate_block: int = 4096) -> DataFrame:
     """For each requested exported page, the ``k`` other pages nearest by DTW.
 
-    Exact and without a table of pairs: requested pages and candidates are
-    hashed into blocks, each (requested block, candidate block) pair is
-    cogrouped into one task that evaluates its distances vectorised and keeps
-    only its ``k`` best per requested page, and a final ranking merges those
-    (at most ``k`` per candidate block).
+    Exact, without comparing every pair: two curves are at least as far apart as
+    their peaks.  Pages are dealt into blocks by their peak, and a requested page
+    first looks for ``k`` near ones in its own block.  The farthest of them tells
+    which other blocks can hold a nearer page, and only those are searched.
+    Blocks that many pages share or search are split over tasks.
     """
-    from ..functions import dtw_kernels
-
-    curves = first_curves(labelled)
-    keys = request_counts(requests).select(F.col("project").alias("project_name"),
-                                           F.col("page").alias("page_name"))
-    asked = curves.join(keys, TITLE, "left_semi")
-    n_asked, n_all = asked.count(), curves.count()
-    if n_asked == 0:
-        return labelled.sparkSession.createDataFrame(
-            [], "project_name string, page_name string, rank int, similar_project string, "
-                "similar_page string, distance double")
-    rb = -(-n_asked // requested_block)
-    cb = -(-n_all // candidate_block)
-    h = F.xxhash64(*TITLE)
-    left = asked.withColumn("rb", F.pmod(h, F.lit(rb))).withColumn(
-        "cb", F.explode(F.sequence(F.lit(0), F.lit(cb - 1))))
-    right = curves.select(F.col("project_name").alias("cand_project"),
-                          F.col("page_name").alias("cand_page"),
-                          F.col("curve").alias("cand_curve"),
-                          F.pmod(h, F.lit(cb)).alias("cb")).withColumn(
-        "rb", F.explode(F.sequence(F.lit(0), F.lit(rb - 1))))
-
-    def best(lp, rp):
-        import numpy as np
-        import pandas as pd
-        if lp.empty or rp.empty:
-            return pd.DataFrame(columns=["project_name", "page_name", "similar_project",
-                                         "similar_page", "distance"])
-        q = np.array([np.asarray(c, dtype=float) for c in lp["curve"]])
-        c = np.array([np.asarray(v, dtype=float) for v in rp["cand_curve"]])
-        ckeys = list(zip(rp["cand_project"], rp["cand_page"]))
-        pos = {key: i for i, key in enumerate(ckeys)}
-        own = [pos.get(key) for key in zip(lp["project_name"], lp["page_name"])]
-        hits = dtw_kernels.nearest_k(q, c, ckeys, k, own)
-        return pd.DataFrame({
-            "project_name": [lp["project_name"].iloc[i] for i, _, _ in hits],
-            "page_name": [lp["page_name"].iloc[i] for i, _, _ in hits],
-            "similar_project": [ckeys[j][0] for _, j, _ in hits],
-            "similar_page": [ckeys[j][1] for _, j, _ in hits],
-            "distance": [d for _, _, d in hits],
-        })
-
-    local = left.groupBy("rb", "cb").cogroup(right.groupBy("rb", "cb")).applyInPandas(
-        best, "project_name string, page_name string, similar_project string, "
-              "similar_page string, distance double")
+    asked = request_counts(requests).select(F.col("project").alias("project_name"), F.col("page").alias("page_name"),
+                                            F.lit(True).alias("asked"))
+    curves = cut_lineage(first_curves(labelled).dropna(subset=TITLE).join(asked, TITLE, "left").withColumn("peak", F.array_max("curve")))
+    n_blocks = -(-curves.count() // candidate_block)
+    steps = [i / n_blocks for i in range(1, n_blocks)]
+    bounds = np.unique(curves.approxQuantile("peak", steps, 0.25 / n_blocks)) if steps else np.empty(0)
+
+    @F.pandas_udf("int")
+    def block_of(peak: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(bounds, peak).astype(np.int32))
+
+    # One row per block in ``parts`` and ``turns``: a few thousand times fewer than pages.
+    blocked = curves.withColumn("block", block_of("peak"))
+    parts = cut_lineage(blocked.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / candidate_block).cast("int").alias("parts")))
+    share = lambda n: F.pmod(F.xxhash64(*TITLE), F.col(n)).cast("int")
+    placed = cut_lineage(blocked.join(F.broadcast(parts), "block").withColumn("part", share("parts")).drop("parts"))
+
+    def nearest(queries: pd.DataFrame, candidates: pd.DataFrame, limits: np.ndarray):
+        titles = list(zip(*(candidates[c] for c in TITLE)))
+        rank = np.empty(len(titles), int)
+        rank[sorted(range(len(titles)), key=titles.__getitem__)] = np.arange(len(titles))
+        place = {title: i for i, title in enumerate(titles)}
+        own = np.array([place.get(title, -1) for title in zip(*(queries[c] for c in TITLE))])
+        return dtw_kernels.nearest_k(np.stack(queries["curve"]), np.stack(candidates["curve"]), k, own, rank, limits)
+
+    def search_own(group: pd.DataFrame) -> pd.DataFrame:
+        queries = group[group["asked"].notna()]
+        reach = np.full(len(queries), np.inf)
+        if len(queries):
+            i, _, d = nearest(queries, group, reach)
+            reach[i] = d  # the last and farthest of each
+            reach[np.bincount(i, minlength=len(queries)) < k] = np.inf
+        slack = reach * (1 + 1e-9)
+        return queries[[*TITLE, "curve"]].assign(reach=reach, first=np.searchsorted(bounds, queries["peak"] - slack),
+                                                 last=np.searchsorted(bounds, queries["peak"] + slack))
+
+    def search(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
+        if queries.empty or candidates.empty:
+            return pd.DataFrame(columns=[*TITLE, "similar_project", "similar_page", "distance"])
+        i, j, d = nearest(queries, candidates, queries["reach"].to_numpy())
+        found, near = queries[TITLE].iloc[i].reset_index(drop=True), candidates.iloc[j]
+        return found.assign(similar_project=near["project_name"].to_numpy(), similar_page=near["page_name"].to_numpy(), distance=d)
+
+    title = "project_name string, page_name string"
+    visits = cut_lineage(placed.groupBy("block", "part").applyInPandas(search_own, f"{title}, curve array<double>, reach double, first int, last int"))
+    visits = visits.withColumn("block", F.explode(F.sequence("first", "last")))
+    turns = cut_lineage(visits.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / requested_block).cast("int").alias("turns")))
+    left = (visits.join(F.broadcast(parts), "block").join(F.broadcast(turns), "block").withColumn("turn", share("turns"))
+            .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    right = placed.join(F.broadcast(turns), "block").withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("turns") - 1)))
+    spot = ["block", "part", "turn"]
+    local = left.select(*TITLE, "curve", "reach", *spot).groupBy(*spot).cogroup(right.select(*TITLE, "curve", *spot).groupBy(*spot)).applyInPandas(
+        search, f"{title}, similar_project string, similar_page string, distance double")
     w = Window.partitionBy(*TITLE).orderBy("distance", "similar_project", "similar_page")
     return (local.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select(*TITLE, F.col("rank").cast("int"), "similar_project", "similar_page",
