@@ -33,6 +33,7 @@ SHARES_SCHEMA = "project string, page string, seen array<struct<ts timestamp_ntz
 REJECTS_SCHEMA = "file_name string, line_no bigint, reason string, month int"
 FILES_SCHEMA = "file_name string, first_arrival timestamp_ntz"
 PARTIAL_SCHEMA = "project string, hour_start timestamp, lines bigint, hits bigint"
+ORDER = {"ids": ["month", "file_name", "line_no"], "shares": ["month", *KEY], "files": ["file_name"]}
 LATE_SCHEMA = ("file_name string, line_no bigint, line string, arrived_at timestamp_ntz, "
                "hour_start timestamp_ntz")
 
@@ -42,9 +43,8 @@ def _new_lines(store: BatchStore, selected: DataFrame) -> DataFrame:
     return dumps.new_lines(selected, store.read(selected.sparkSession, "ids", IDS_SCHEMA))
 
 
-def _ids(fresh: DataFrame) -> tuple[DataFrame, None]:
-    """Line ids in the order in which Parquet can skip them."""
-    return fresh.select("file_name", "line_no", "month").sortWithinPartitions("month", "file_name"), None
+def _ids(fresh: DataFrame) -> DataFrame:
+    return fresh.select("file_name", "line_no", "month")
 
 
 class DumpIngest:
@@ -52,7 +52,7 @@ class DumpIngest:
 
     def __init__(self, root: str, year: int = 2014):
         self.year = year
-        self.store = BatchStore(root)
+        self.store = BatchStore(root, ORDER)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -66,7 +66,7 @@ class DumpIngest:
                                    fields.reject_reason(F.col("line")).alias("reason"), "month") \
                 .where(F.col("reason").isNotNull())
             self.store.write_batch(spark, batch_id, {
-                "ids": _ids(fresh), "shares": (shares.sortWithinPartitions("month"), None), "rejects": (rejects, None)})
+                "ids": _ids(fresh), "shares": shares, "rejects": rejects})
         finally:
             fresh.unpersist()
 
@@ -87,7 +87,7 @@ class HourlyHits:
         self.root = root.rstrip("/")
         self.year = year
         self.on_time_days = on_time_days
-        self.store = BatchStore(self.root)
+        self.store = BatchStore(self.root, ORDER)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -116,9 +116,9 @@ class HourlyHits:
                 "hour_start")
             self.store.write_batch(spark, batch_id, {
                 "ids": _ids(fresh),
-                "files": (first, None),
-                "partial": (partial, None),
-                "late": (late, None),
+                "files": first,
+                "partial": partial,
+                "late": late,
             })
         finally:
             fresh.unpersist()

@@ -31,7 +31,7 @@ class RequestCounts:
         self.store = BatchStore(root)
 
     def handle(self, requests: DataFrame, batch_id: int) -> None:
-        self.store.write_batch(requests.sparkSession, batch_id, {"counts": (daily_counts(requests), None)})
+        self.store.write_batch(requests.sparkSession, batch_id, {"counts": daily_counts(requests)})
 
     def start(self, requests: DataFrame, checkpoint: str):
         """Run over what the source holds now, then stop; restartable from ``checkpoint``."""
