@@ -8,25 +8,33 @@ finished stages behind.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from attention_curves.llm import decontaminate, packing, quality_outliers, simhash_dedup, substring_dedup, token_counts
 from attention_curves.session import work_dir
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents but for the rejected ids.  Rows without an id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def _without(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Documents but for those that ``rejected`` returns of them.
+
+    Rows without an id are told apart by their text: for the while, its hash stands
+    in for the id, above all ids in use, so that of two copies the one with an id stays.
+    """
+    key = F.coalesce("doc_id", F.xxhash64("text").bitwiseOR(F.lit(1 << 62)).bitwiseAND(F.lit((1 << 63) - 1)))
+    gone = rejected(docs.withColumn("doc_id", key)).select(F.col("doc_id").alias("gone")).distinct()
+    return docs.join(gone, key == gone["gone"], "left_anti")
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that fail the quality rules or are outliers of their language and source."""
-    return _without(docs, quality_outliers.judge_quality(docs).filter("NOT kept"))
+    return _without(docs, lambda named: quality_outliers.judge_quality(named).filter("NOT kept"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    return _without(docs, simhash_dedup.near_duplicates(docs).filter("doc_id != component_id"))
+    return _without(docs, lambda named: simhash_dedup.near_duplicates(named).filter("doc_id != component_id"))
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +52,8 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    return _without(docs, decontaminate.contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return _without(docs, lambda named: decontaminate.contamination(named, benchmark))
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
