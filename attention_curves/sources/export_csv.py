@@ -21,8 +21,11 @@ SCHEMA = ("cluster_id int, project_name string, page_name string, "
 
 _INT = r"^[+-]?[0-9]+\z"
 
-# One CSV field after a separating comma: quoted (quotes doubled) or bare.
-_FIELD = r',("(?:[^"]|"")*"|[^,"][^,]*|)'
+# One CSV field after a separating comma: quoted (quotes doubled) or bare.  A quoted
+# field that never closes ends at its last doubled quote.  Possessive quantifiers
+# keep the matcher's stack flat however long a field is.
+_FIELD = (r',("[^"]*+(?:""[^"]*+)*+"|"(?:[^"]*+""(?=[^"]*+""))*+[^"]*+"(?=")'
+          r'|[^,"][^,]*|)')
 
 
 def csv_fields(line: Column) -> Column:
@@ -92,7 +95,7 @@ def read_labelled_csv(spark, path: str) -> DataFrame:
 
 
 # DuckDB statement of the parse, as a WITH list: ``labelled`` holds every
-# parsed row.  The field pattern is the one used above.
+# parsed row.  The field pattern finds the same fields as the one above.
 LABELLED_ROWS_SQL = r"""
 WITH raw AS (
   SELECT file_name, line_no,

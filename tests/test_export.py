@@ -56,3 +56,13 @@ def test_bare_format_and_smoothing(spark):
     got = [r["smoothed"] for r in viewer.smooth_curves(points).orderBy("month").collect()]
     assert got == [0.0, 6.0, 9.0, 0.0]
     assert viewer.curve_points(lab).count() == 12 * 6
+
+
+def test_sizes_of_clusters_with_very_long_quoted_titles(spark):
+    # made-up titles; the second line never closes its quotes
+    title = 'a""b,' * 60000
+    df = spark.createDataFrame([("f", 1, f'1,en,"{title}"' + ",2" * 12), ("f", 2, '1,en,"a""b""c')], "file_name string, line_no bigint, line string")
+    rows = {r["line_no"]: r for r in export_csv.parse_labelled(df).collect()}
+    assert rows[1]["page_name"] == title.replace('""', '"') and not rows[1]["corrupt"]
+    assert rows[2]["page_name"] == 'a"b' and rows[2]["corrupt"]
+    assert [tuple(r) for r in viewer.cluster_sizes(export_csv.parse_labelled(df)).collect()] == [(1, 2, 2, 1, 24)]
