@@ -66,3 +66,12 @@ def test_sizes_of_clusters_with_very_long_quoted_titles(spark):
     assert rows[1]["page_name"] == title.replace('""', '"') and not rows[1]["corrupt"]
     assert rows[2]["page_name"] == 'a"b' and rows[2]["corrupt"]
     assert [tuple(r) for r in viewer.cluster_sizes(export_csv.parse_labelled(df)).collect()] == [(1, 2, 2, 1, 24)]
+
+
+def test_requested_pages_are_found_among_very_long_titles(spark):
+    # made-up titles
+    title = "a,b " * 60000
+    lines = spark.createDataFrame([("f", 1, f'1,en,"{title}"' + ",2" * 12)], "file_name string, line_no bigint, line string")
+    requests = spark.createDataFrame([("en", title), ("en", title), ("en", "Other")], "project string, page string")
+    top = viewer.top_requested_pages(export_csv.parse_labelled(lines), requests).orderBy("rank").collect()
+    assert [tuple(r) for r in top] == [(1, "en", title, 2, True), (2, "en", "Other", 1, False)]
