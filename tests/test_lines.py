@@ -90,3 +90,11 @@ def test_odd_tables_parse_without_errors(spark, odd_dir):
     rej = dumps.rejected_lines(lines)
     distinct_selected = dumps.scan_months(lines).count()
     assert obs.count() + rej.count() == distinct_selected
+
+
+def test_lines_are_dealt_out_before_copies_are_looked_for(spark):
+    lines = _table(spark, LINES * 2).union(_table(spark, LINES * 2))
+    for found in (dumps.scan_months(lines), dumps.scan_dump_files(lines), dumps.accepted_observations(lines)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1 and "HashAggregate" not in plan.split("Exchange")[1]
+    assert dumps.scan_months(lines).count() == 2 * len(LINES)
