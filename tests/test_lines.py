@@ -98,3 +98,10 @@ def test_lines_are_dealt_out_before_copies_are_looked_for(spark):
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange") == 1 and "HashAggregate" not in plan.split("Exchange")[1]
     assert dumps.scan_months(lines).count() == 2 * len(LINES)
+
+
+def test_time_is_searched_for_once_per_name(spark):
+    names = spark.createDataFrame([(FILE,), ("2014/2014-02/pagecounts-20140230-010000",), ("x",), (None,)], "f string")
+    time = paths.name_time(F.col("f"))
+    assert [r[0] for r in names.select(time).collect()] == [datetime(2014, 1, 1, 1), None, None, None]
+    assert names.select(time.alias("t"))._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract") == 1
