@@ -18,6 +18,8 @@ import sys
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,6 +39,19 @@ def _as_list(s):
     return None if s is None else list(s)
 
 
+def _by_length(curves: pa.Array):
+    """Rows and values ``(B, n)`` of the curves of each length, without empty ones and those that hold a null."""
+    lengths = pc.list_value_length(curves).fill_null(0).to_numpy()
+    values = curves.flatten().to_numpy(zero_copy_only=False).astype(float)
+    starts = np.cumsum(lengths) - lengths
+    for n in np.unique(lengths[lengths > 0]):
+        rows = np.flatnonzero(lengths == n)
+        found = values[starts[rows][:, None] + np.arange(n)]
+        whole = ~np.isnan(found).any(axis=1)
+        if whole.any():
+            yield rows[whole], found[whole]
+
+
 def _kernel(method, radius: int):
     if callable(method):
         return method
@@ -75,13 +90,13 @@ def nearest_centroid(curve: Column, centroids: list[list[float]], method="dtw",
     kernel = _kernel(method, radius)
     cents = np.asarray(centroids, dtype=float)
 
-    @F.pandas_udf(NEAREST_TYPE)
-    def _nearest(curves: pd.Series) -> pd.DataFrame:
-        ids, best = dtw_kernels.nearest([_as_list(v) for v in curves], cents, kernel)
-        out = pd.DataFrame({"cluster_id": pd.array(ids, dtype="Int32"),
-                            "distance": best})
-        out.loc[ids < 0, "cluster_id"] = pd.NA
-        return out
+    @F.arrow_udf(NEAREST_TYPE)
+    def _nearest(curves: pa.Array) -> pa.Array:
+        ids, best = np.full(len(curves), -1, np.int32), np.full(len(curves), np.nan)
+        for rows, found in _by_length(curves):
+            ids[rows], best[rows] = dtw_kernels.nearest(found, cents, kernel)
+        return pa.StructArray.from_arrays([pa.array(ids, mask=ids < 0), pa.array(best, mask=np.isnan(best))],
+                                          ["cluster_id", "distance"])
 
     return _nearest(curve)
 

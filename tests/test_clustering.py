@@ -154,6 +154,24 @@ def test_fast_dtw_of_hourly_years_keeps_memory_low():
     assert fast >= dtw_kernels.dtw_block(x, y)[0]
 
 
+def test_distances_of_many_short_curves_keep_memory_low():
+    import tracemalloc
+    x, y = np.random.default_rng(5).random((2, 200_000, 12))
+    tracemalloc.start()
+    found = dtw_kernels.dtw_block(x, y)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 << 20  # three antidiagonals of all pairs take 60 MB
+    assert np.array_equal(found[-3:], dtw_kernels.dtw_block(x[-3:], y[-3:]))
+
+
+def test_curves_without_a_distance_have_no_cluster(spark):
+    curves = [[1.0, 2.0], None, [9.0], [], [1.0, None], [float("nan")], [8.0, 9.0, 9.0]]
+    df = spark.createDataFrame(list(enumerate(curves)), "id int, curve array<double>").coalesce(1)
+    got = clustering.assign(df, [[1.0, 2.0], [9.0, 9.0]]).orderBy("id").select("cluster_id", "distance").collect()
+    assert list(map(tuple, got)) == [(0, 0.0), (None, None), (1, 0.0), *[(None, None)] * 3, (1, 1.0)]
+
+
 def test_own_distance_ignores_volume(spark):
     curves = [("a", [9, 1, 1]), ("b", [1, 1, 9]), ("c", [90, 10, 10]), ("d", [10, 20, 90])]
     runs = []
