@@ -165,14 +165,60 @@ def _fast(x: np.ndarray, y: np.ndarray, radius: int) -> tuple[np.ndarray, np.nda
     return _banded(x, y, first, inside)
 
 
-def fast_dtw_block(x: np.ndarray, y: np.ndarray, radius: int = 1, cells: int = 1 << 22) -> np.ndarray:
+def _all_cells(x: np.ndarray, y: np.ndarray, band: np.ndarray | None = None) -> np.ndarray:
+    """Cost matrix of each pair of columns of ``x (n, B)`` and ``y (m, B)``, closed outside the ``band``."""
+    cost = np.full((len(x) + 1, len(y) + 1, x.shape[1]), np.inf)
+    cost[0, 0] = 0.0
+    inner = cost[1:, 1:]
+    np.abs(np.subtract(x[:, None], y, out=inner), out=inner)
+    if band is not None:
+        inner[~band] = np.inf
+    for i in range(1, len(x) + 1):
+        for j in range(1, len(y) + 1):
+            best = np.minimum(cost[i - 1, j - 1], cost[i - 1, j])
+            cost[i, j] += np.minimum(best, cost[i, j - 1], out=best)
+    return cost
+
+
+def _band(cost: np.ndarray, n: int, m: int, radius: int) -> np.ndarray:
+    """Cells ``(n, m, B)`` of the finer level within ``radius`` coarse cells of the cheapest path through ``cost``."""
+    rows, columns, pair = n // 2 + 1, m // 2 + 1, np.arange(cost.shape[2])
+    i, j = (np.full(len(pair), size - 1) for size in cost.shape[:2])
+    path = np.zeros((rows + 2 * radius, columns + 2 * radius, len(pair)), bool)
+    path[i - 1 + radius, j - 1 + radius, pair] = True
+    while (going := (i > 1) | (j > 1)).any():
+        up, left = cost[i - 1, j, pair], cost[i, j - 1, pair]
+        jump = cost[i - 1, j - 1, pair] <= np.minimum(up, left)
+        i, j = i - (going & (jump | (up <= left))), j - (going & (jump | (up > left)))
+        path[i - 1 + radius, j - 1 + radius, pair] = True
+    wide = np.logical_or.reduce([path[k:k + rows] for k in range(2 * radius + 1)])
+    wide = np.logical_or.reduce([wide[:, k:k + columns] for k in range(2 * radius + 1)])
+    return wide.repeat(2, axis=0)[:n].repeat(2, axis=1)[:, :m]
+
+
+def _fast_short(x: np.ndarray, y: np.ndarray, radius: int) -> np.ndarray:
+    """Cost matrices that FastDTW ends with, for columns ``x (n, B)`` and ``y (m, B)``.  Visits every cell, which is quicker for short series."""
+    if min(len(x), len(y)) < radius + 2:
+        return _all_cells(x, y)
+    coarse = _fast_short(*((v[0:len(v) // 2 * 2:2] + v[1::2][:len(v) // 2]) / 2 for v in (x, y)), radius)
+    return _all_cells(x, y, _band(coarse, len(x), len(y), radius))
+
+
+def fast_dtw_block(x: np.ndarray, y: np.ndarray, radius: int = 1, cells: int = 1 << 22, short: int = 1 << 10) -> np.ndarray:
     """FastDTW of each row pair of ``x (B, n)`` and ``y (B, m)``.
 
     Time and memory grow with ``n + m``; pairs go through in parts of about
-    ``cells`` band cells.
+    ``cells`` band cells.  Pairs with at most ``short`` cells in all are solved
+    without walking along the band, with the same result.
     """
-    part = max(1, cells // ((x.shape[1] + y.shape[1]) * (4 * radius + 8)))
-    return np.concatenate([_fast(x[at:at + part], y[at:at + part], radius)[0] for at in range(0, len(x), part)])
+    n, m = x.shape[1], y.shape[1]
+    if n * m <= short:
+        part = (1 << 19) // (n * m)
+        solve = lambda a, b: _fast_short(np.ascontiguousarray(a.T), np.ascontiguousarray(b.T), radius)[n, m]
+    else:
+        part = max(1, cells // ((n + m) * (4 * radius + 8)))
+        solve = lambda a, b: _fast(a, b, radius)[0]
+    return np.concatenate([np.empty(0), *(solve(x[at:at + part], y[at:at + part]) for at in range(0, len(x), part))])
 
 
 def shape_block(x: np.ndarray, y: np.ndarray) -> np.ndarray:

@@ -172,6 +172,15 @@ def test_curves_without_a_distance_have_no_cluster(spark):
     assert list(map(tuple, got)) == [(0, 0.0), (None, None), (1, 0.0), *[(None, None)] * 3, (1, 1.0)]
 
 
+def test_fast_dtw_of_short_curves_is_quick_and_the_same():
+    import timeit
+    # made-up curves with many equally cheap paths
+    x, y = np.random.default_rng(6).integers(0, 4, (2, 20_000, 12)).astype(float)
+    assert np.array_equal(dtw_kernels.fast_dtw_block(x, y), dtw_kernels._fast(x, y, 1)[0])
+    fast, exact = (min(timeit.repeat(lambda: f(x, y), number=1, repeat=3)) for f in (dtw_kernels.fast_dtw_block, dtw_kernels.dtw_block))
+    assert fast < 20 * exact  # 80 times when every pair walks along its band
+
+
 def test_own_distance_ignores_volume(spark):
     curves = [("a", [9, 1, 1]), ("b", [1, 1, 9]), ("c", [90, 10, 10]), ("d", [10, 20, 90])]
     runs = []
