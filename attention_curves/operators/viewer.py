@@ -223,19 +223,45 @@ def first_curves(labelled: DataFrame) -> DataFrame:
     return ok.groupBy(*TITLE).agg(first.alias("curve"))
 
 
+def _first_titles(pages: DataFrame, key: str, n: int) -> DataFrame:
+    """The first ``n`` titles of each ``key``, as arrays ``projects`` and ``titles``."""
+    w = Window.partitionBy(key).orderBy(*TITLE)
+    found = pages.withColumn("place", F.row_number().over(w)).where(F.col("place") <= n).groupBy(key).agg(
+        F.array_sort(F.collect_list(F.struct(*TITLE))).alias("found"))
+    return found.select(key, F.col("found.project_name").alias("projects"), F.col("found.page_name").alias("titles"))
+
+
+def _near(found: DataFrame, key: str) -> DataFrame:
+    """Per ``key``, the titles found and their distances in order, as ``near``."""
+    each = found.select(key, "distance", F.explode(F.arrays_zip("projects", "titles")).alias("t"))
+    return each.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(
+        "distance", F.col("t.projects").alias("similar_project"), F.col("t.titles").alias("similar_page")))).alias("near"))
+
+
 def similar_pages(labelled: DataFrame, requests: DataFrame, k: int = 5,
                   requested_block: int = 8192, candidate_block: int = 4096) -> DataFrame:
     """For each requested exported page, the ``k`` other pages nearest by DTW.
 
-    Exact, without comparing every pair: two curves are at least as far apart as
-    their peaks.  Pages are dealt into blocks by their peak, and a requested page
-    first looks for ``k`` near ones in its own block.  The farthest of them tells
-    which other blocks can hold a nearer page, and only those are searched.
-    Blocks that many pages share or search are split over tasks.
+    Exact, without comparing every pair.  Curves that differ only in how long they
+    stay at a value have distance 0, so a page that shares its ``shape`` with ``k``
+    others needs no search.  For the other pages, each different curve is searched
+    for and compared once.  Two curves are at least as far apart as their peaks:
+    curves are dealt into blocks by their peak, and a requested one first looks for
+    near ones in its own block.  The farthest that it needs of them tells which
+    other blocks can hold a nearer curve, and only those are searched.
+    Blocks that many curves share or search are split over tasks.
     """
     asked = request_counts(requests).select(F.col("project").alias("project_name"), F.col("page").alias("page_name"),
                                             F.lit(True).alias("asked"))
-    curves = cut_lineage(first_curves(labelled).dropna(subset=TITLE).join(asked, TITLE, "left").withColumn("peak", F.array_max("curve")))
+    shape = F.filter("curve", lambda x, i: (i == 0) | (x != F.get("curve", i - 1)))
+    pages = cut_lineage(first_curves(labelled).dropna(subset=TITLE).join(asked, TITLE, "left").withColumn("shape", shape))
+    wanted = pages.where("asked")
+    # One title more than needed, as a page is not near itself.
+    shared = cut_lineage(_first_titles(pages, "shape", k + 1).where(F.size("titles") > k).withColumn("distance", F.lit(0.0)))
+    searched = cut_lineage(wanted.join(shared, "shape", "left_anti"))
+
+    curves = cut_lineage(_first_titles(pages, "curve", k + 1).withColumn("peak", F.array_max("curve"))
+                         .join(searched.select("curve", "asked").distinct(), "curve", "left"))
     n_blocks = -(-curves.count() // candidate_block)
     steps = [i / n_blocks for i in range(1, n_blocks)]
     bounds = np.unique(curves.approxQuantile("peak", steps, 0.25 / n_blocks)) if steps else np.empty(0)
@@ -244,52 +270,55 @@ def similar_pages(labelled: DataFrame, requests: DataFrame, k: int = 5,
     def block_of(peak: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(bounds, peak).astype(np.int32))
 
-    # One row per block in ``parts`` and ``turns``: a few thousand times fewer than pages.
+    # One row per block in ``parts`` and ``turns``: a few thousand times fewer than curves.
     blocked = curves.withColumn("block", block_of("peak"))
     parts = cut_lineage(blocked.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / candidate_block).cast("int").alias("parts")))
-    share = lambda n: F.pmod(F.xxhash64(*TITLE), F.col(n)).cast("int")
+    share = lambda n: F.pmod(F.xxhash64("curve"), F.col(n)).cast("int")
     placed = cut_lineage(blocked.join(F.broadcast(parts), "block").withColumn("part", share("parts")).drop("parts"))
 
     def nearest(queries: pd.DataFrame, candidates: pd.DataFrame, limits: np.ndarray):
-        titles = list(zip(*(candidates[c] for c in TITLE)))
-        rank = np.empty(len(titles), int)
-        rank[sorted(range(len(titles)), key=titles.__getitem__)] = np.arange(len(titles))
-        place = {title: i for i, title in enumerate(titles)}
-        own = np.array([place.get(title, -1) for title in zip(*(queries[c] for c in TITLE))])
-        return dtw_kernels.nearest_k(np.stack(queries["curve"]), np.stack(candidates["curve"]), k, own, rank, limits)
+        firsts = [(p[0], t[0]) for p, t in zip(candidates["projects"], candidates["titles"])]
+        rank = np.empty(len(firsts), int)
+        rank[sorted(range(len(firsts)), key=firsts.__getitem__)] = np.arange(len(firsts))
+        return dtw_kernels.nearest_k(np.stack(queries["curve"]), np.stack(candidates["curve"]), k + 1, rank, limits)
 
     def search_own(group: pd.DataFrame) -> pd.DataFrame:
         queries = group[group["asked"].notna()]
         reach = np.full(len(queries), np.inf)
         if len(queries):
-            i, _, d = nearest(queries, group, reach)
-            reach[i] = d  # the last and farthest of each
-            reach[np.bincount(i, minlength=len(queries)) < k] = np.inf
+            i, j, d = nearest(queries, group, reach)
+            titles = np.concatenate([[0], np.cumsum(group["titles"].str.len().to_numpy()[j])])
+            enough = titles[1:] - titles[np.searchsorted(i, i)] > k
+            np.minimum.at(reach, i[enough], d[enough])
         slack = reach * (1 + 1e-9)
-        return queries[[*TITLE, "curve"]].assign(reach=reach, first=np.searchsorted(bounds, queries["peak"] - slack),
-                                                 last=np.searchsorted(bounds, queries["peak"] + slack))
+        return queries[["curve"]].assign(reach=reach, first=np.searchsorted(bounds, queries["peak"] - slack),
+                                         last=np.searchsorted(bounds, queries["peak"] + slack))
 
     def search(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or candidates.empty:
-            return pd.DataFrame(columns=[*TITLE, "similar_project", "similar_page", "distance"])
+            return pd.DataFrame(columns=["curve", "projects", "titles", "distance"])
         i, j, d = nearest(queries, candidates, queries["reach"].to_numpy())
-        found, near = queries[TITLE].iloc[i].reset_index(drop=True), candidates.iloc[j]
-        return found.assign(similar_project=near["project_name"].to_numpy(), similar_page=near["page_name"].to_numpy(), distance=d)
+        return candidates[["projects", "titles"]].iloc[j].assign(curve=queries["curve"].to_numpy()[i], distance=d)
 
-    title = "project_name string, page_name string"
-    visits = cut_lineage(placed.groupBy("block", "part").applyInPandas(search_own, f"{title}, curve array<double>, reach double, first int, last int"))
+    # With a set number of partitions, Spark doesn't join small but slow groups into one task.
+    tasks = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    visits = cut_lineage(placed.repartition(tasks, "block", "part").groupBy("block", "part").applyInPandas(
+        search_own, "curve array<double>, reach double, first int, last int"))
     visits = visits.withColumn("block", F.explode(F.sequence("first", "last")))
     turns = cut_lineage(visits.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / requested_block).cast("int").alias("turns")))
     left = (visits.join(F.broadcast(parts), "block").join(F.broadcast(turns), "block").withColumn("turn", share("turns"))
             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
     right = placed.join(F.broadcast(turns), "block").withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("turns") - 1)))
     spot = ["block", "part", "turn"]
-    local = left.select(*TITLE, "curve", "reach", *spot).groupBy(*spot).cogroup(right.select(*TITLE, "curve", *spot).groupBy(*spot)).applyInPandas(
-        search, f"{title}, similar_project string, similar_page string, distance double")
-    w = Window.partitionBy(*TITLE).orderBy("distance", "similar_project", "similar_page")
-    return (local.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select(*TITLE, F.col("rank").cast("int"), "similar_project", "similar_page",
-                    "distance"))
+    left, right = (side.select("curve", *columns, *spot).repartition(tasks, *spot).groupBy(*spot)
+                   for side, columns in ((left, ["reach"]), (right, ["projects", "titles"])))
+    local = left.cogroup(right).applyInPandas(search, "curve array<double>, projects array<string>, titles array<string>, distance double")
+
+    found = searched.join(_near(local, "curve"), "curve").select(*TITLE, "near").unionByName(
+        wanted.join(_near(shared, "shape"), "shape").select(*TITLE, "near"))
+    others = F.filter("near", lambda x: (x["similar_project"] != F.col("project_name")) | (x["similar_page"] != F.col("page_name")))
+    return (found.select(*TITLE, F.posexplode(F.slice(others, 1, k)).alias("place", "page"))
+            .select(*TITLE, (F.col("place") + 1).alias("rank"), "page.similar_project", "page.similar_page", "page.distance"))
 
 
 def _similar_pages_sql() -> str:

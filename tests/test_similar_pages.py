@@ -42,3 +42,13 @@ def test_nearest_pages_equal_all_pairs(tables, requested_block, candidate_block)
 def test_without_requests_or_pages(tables):
     _, _, labelled, requests = tables
     assert viewer.similar_pages(labelled, requests.limit(0)).count() == 0 == viewer.similar_pages(labelled.limit(0), requests).count()
+
+
+def test_pages_that_share_a_shape_need_no_comparison(spark, monkeypatch):
+    monkeypatch.setattr(dtw_kernels, "nearest_k", None)
+    rows = [("p", f"{i:02d}", "f", i, False, *([0] * (1 + i % 10) + [5] * (11 - i % 10))) for i in range(20)]
+    labelled = spark.createDataFrame(rows, f"project_name string, page_name string, file_name string, line_no bigint, corrupt boolean, "
+                                           f"{', '.join(f'{v} bigint' for v in viewer.VALUES)}")
+    requests = spark.createDataFrame([(1, "p", "02", datetime(2014, 1, 1))], "request_id bigint, project string, page string, requested_at timestamp")
+    assert [(r["rank"], r["similar_page"], r["distance"]) for r in viewer.similar_pages(labelled, requests).orderBy("rank").collect()] == [
+        (1, "00", 0), (2, "01", 0), (3, "03", 0), (4, "04", 0), (5, "05", 0)]
