@@ -75,7 +75,9 @@ def top_requested_pages(labelled: DataFrame, requests: DataFrame, n: int = 20) -
     # The global ranking keeps its limit inside each map partition first, so
     # only n rows per partition reach the single ranking task.
     top = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-    found = exported_keys(labelled).withColumn("found", F.lit(True))
+    # Only these few pages are looked for, so the export itself is neither shuffled nor broadcast.
+    asked = top.select(F.col("project").alias("project_name"), F.col("page").alias("page_name"))
+    found = exported_keys(labelled.join(F.broadcast(asked), TITLE, "left_semi")).withColumn("found", F.lit(True))
     return top.join(found, ["project", "page"], "left").select(
         F.col("rank").cast("int"), "project", "page", "requests",
         F.coalesce("found", F.lit(False)).alias("found"))

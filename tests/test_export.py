@@ -75,3 +75,11 @@ def test_requested_pages_are_found_among_very_long_titles(spark):
     requests = spark.createDataFrame([("en", title), ("en", title), ("en", "Other")], "project string, page string")
     top = viewer.top_requested_pages(export_csv.parse_labelled(lines), requests).orderBy("rank").collect()
     assert [tuple(r) for r in top] == [(1, "en", title, 2, True), (2, "en", "Other", 1, False)]
+
+
+def test_only_the_most_requested_pages_are_looked_for_in_the_export(spark):
+    labelled = spark.createDataFrame([("en", "A"), ("en", "A"), ("en", "B")], "project_name string, page_name string")
+    requests = spark.createDataFrame([("en", "C")] * 3 + [("en", "A")] * 2 + [("en", "B")], "project string, page string")
+    found = viewer.top_requested_pages(labelled, requests, 2)
+    assert sorted(map(tuple, found.collect())) == [(1, "en", "C", 3, False), (2, "en", "A", 2, True)]
+    assert "Join LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
