@@ -100,6 +100,13 @@ def test_lines_are_dealt_out_before_copies_are_looked_for(spark):
     assert dumps.scan_months(lines).count() == 2 * len(LINES)
 
 
+def test_partitions_grow_with_the_lines(spark, monkeypatch):
+    monkeypatch.setattr(dumps, "LINES_PER_TASK", 2)
+    lines = _table(spark, LINES * 2)
+    for found in (dumps.scan_months(lines), dumps.scan_dump_files(lines), dumps.accepted_observations(lines)):
+        assert found.rdd.getNumPartitions() == len(LINES)
+
+
 def test_time_is_searched_for_once_per_name(spark):
     names = spark.createDataFrame([(FILE,), ("2014/2014-02/pagecounts-20140230-010000",), ("x",), (None,)], "f string")
     time = paths.name_time(F.col("f"))
