@@ -96,14 +96,16 @@ class HourlyHits:
         batch = batch.withColumn("arrived_utc", timefmt.utc_wall_clock(batch, "arrived_at"))
         selected = dumps.select_year_dumps(batch, self.year, keep=["arrived_utc"])
         fresh = _new_lines(self.store, selected).persist()
+        first = None
         try:
             hour = paths.covered_hour_start(F.col("ts")).cast("timestamp_ntz")
             # The earliest delivery of a file decides; copies of a file share it.
-            known = self.store.read(spark, "files", FILES_SCHEMA).join(
-                fresh.select("file_name").distinct(), "file_name", "left_semi")
-            first = (fresh.select("file_name", F.col("arrived_utc").alias("first_arrival")).unionByName(known)
-                     .groupBy("file_name").agg(F.min("first_arrival").alias("first_arrival")))
-            lines = fresh.join(first, "file_name").withColumn("hour_start", hour)
+            known = self.store.read(spark, "files", FILES_SCHEMA).groupBy("file_name").agg(
+                F.min("first_arrival").alias("known"))
+            first = (fresh.groupBy("file_name").agg(F.min("arrived_utc").alias("first")).join(known, "file_name", "left")
+                     .select("file_name", F.least("first", "known").alias("first_arrival"))).persist()
+            # One row per file is little beside the files' lines, which then stay where they are.
+            lines = fresh.join(F.broadcast(first), "file_name").withColumn("hour_start", hour)
             deadline = (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")
                         + F.make_dt_interval(F.lit(self.on_time_days)))
             on_time = F.col("first_arrival") <= deadline
@@ -121,6 +123,8 @@ class HourlyHits:
                 "late": late,
             })
         finally:
+            if first is not None:
+                first.unpersist()
             fresh.unpersist()
 
     def counts(self, spark: SparkSession) -> DataFrame:

@@ -78,3 +78,16 @@ def test_page_estimates_of_small_groups_stay_within_five_percent(spark):
     pages = spark.range(36_000).selectExpr("CAST(id % 3000 AS STRING) AS project", "1 AS month", "CAST(id AS STRING) AS page")
     worst = reports.approx_distinct_pages(pages).agg(F.max(F.abs(F.col("pages_estimate") / 12 - 1)).alias("e")).first().e
     assert worst < 0.05
+
+
+def test_lines_stay_in_place_when_late_files_are_told_apart(spark, tmp_path, monkeypatch):
+    hits, plans = HourlyHits(str(tmp_path / "hits")), []
+    monkeypatch.setattr(hits.store, "write_batch", lambda _, __, tables: plans.extend(
+        tables[name]._jdf.queryExecution().sparkPlan().toString() for name in ("partial", "late")))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hits.handle(lines(spark, (FILE, 1, "en A 3 0", datetime(2014, 3, 6))), 0)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(plans) == 2 and all("BroadcastHashJoin [file_name" in plan.split("InMemoryTableScan")[0] for plan in plans)
